@@ -7,13 +7,18 @@ order.  Each partition reports, per group, how many rows (or how much weight) it
 that small table of blocks gets running offsets, and each row adds its offset to its
 position inside the block.  The only wide operations are the range exchange and a join
 with the block table, whose size is bounded by partitions plus groups.
+
+The tagged rows are checkpointed to the session's shared checkpoint folder before they
+are used twice (for the block table and for the join): partition ids must agree between
+the two uses, which neither adaptive partition coalescing nor a recomputation after a
+lost executor would otherwise guarantee.
 """
 
 from __future__ import annotations
 
 from pyspark.sql import Column, DataFrame, Window, functions as F
 
-from ..session import shuffle_partitions
+from ..session import shared_root, shuffle_partitions
 
 
 def _as_col(c: str | Column) -> Column:
@@ -36,6 +41,8 @@ def running_position(df: DataFrame, order: list[str | Column], groups: list[str]
     tagged = ranged.withColumns({"_pid": F.spark_partition_id(), "_mid": F.monotonically_increasing_id()})
     w_expr = F.col(weight) if weight else F.lit(1)
     tagged = tagged.withColumn("_w", w_expr.cast("long"))
+    shared_root(df.sparkSession)
+    tagged = tagged.checkpoint(eager=True)
     blocks = tagged.groupBy("_pid", *groups).agg(
         F.min("_mid").alias("_first"), F.sum("_w").alias("_block"))
     before = Window.partitionBy(*groups).orderBy("_pid").rowsBetween(Window.unboundedPreceding, -1)
