@@ -66,12 +66,19 @@ def consolidation_counts(landed: DataFrame) -> list[tuple[str, int, int]]:
             ("with_keys", 3, n_keys), ("distinct", 4, n_distinct)]
 
 
-def keep_last_per_key(rows: DataFrame, keys=("city", "timestamp"), precedence=("_src", "extracted_at")) -> DataFrame:
-    """One whole row per key: the highest ``precedence`` wins, then the row hash, so ties are reproducible."""
-    helpers = [p for p in precedence if p.startswith("_")]
+def keep_last_per_key(rows: DataFrame, keys=("city", "timestamp"), precedence=("_src", "extracted_at"),
+                      then=()) -> DataFrame:
+    """One whole row per key: the highest ``precedence`` wins.
+
+    Rows still tied are compared on their remaining values in column order (NULL lowest),
+    then on ``then``; the choice is reproducible and needs no ordering of the input.
+    Columns whose names start with '_' are helpers and are dropped.
+    """
+    helpers = [c for c in (*precedence, *then) if c.startswith("_")]
     cols = [c for c in rows.columns if c not in helpers]
     data = [c for c in cols if c not in keys]
-    rank = F.struct(*[F.col(p) for p in precedence], row_hash(rows, cols).alias("_h"))
+    rank = F.struct(*[F.col(p) for p in precedence], *[F.col(c) for c in data if c not in precedence],
+                    *[F.col(t) for t in then])
     best = rows.groupBy(*keys).agg(F.max_by(F.struct(*data), rank).alias("_best"))
     return best.select(*keys, *[F.col(f"_best.{c}").alias(c) for c in data]).select(*cols)
 

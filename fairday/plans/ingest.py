@@ -175,3 +175,39 @@ def fetch_forecasts(spark, root, api_key: str | None = None, service_url: str |
     places = read_table(spark, root, "places")
     fetch(places, http_transport(api_key, service_url), stamp).write.parquet(target)
     return spark.read.parquet(target)
+
+
+# ---------------------------------------------------------------------------
+# The same answers in SQL over the stored tables.
+
+SCORE_DAILY_READINGS_SQL = """
+WITH f AS (
+  SELECT *, coalesce(temp_C BETWEEN 22 AND 28, false) AS is_ideal_temp, coalesce(rain_1d = 0, false) AS is_low_rain,
+    coalesce(wind_speed < 5, false) AS is_low_wind, coalesce(humidity BETWEEN 30 AND 70, false) AS is_ideal_humidity
+  FROM daily_readings
+  WHERE temp_C IS NOT NULL AND rain_1d IS NOT NULL AND wind_speed IS NOT NULL AND humidity IS NOT NULL)
+SELECT *, (4 * is_ideal_temp::INTEGER + 3 * is_low_rain::INTEGER + 2 * is_low_wind::INTEGER
+           + is_ideal_humidity::INTEGER) / 10 AS comfort_score,
+  is_ideal_temp AND is_low_rain AND is_low_wind AS is_ideal_day,
+  strftime(timestamp, '%B') AS month, CAST(year(timestamp) AS INTEGER) AS year, strftime(timestamp, '%A') AS day_of_week
+FROM f"""
+
+LOCATE_CITIES_SQL = """
+WITH best AS (
+  SELECT name, arg_max(lat, (importance, -gazetteer_id)) AS lat, arg_max(lon, (importance, -gazetteer_id)) AS lon
+  FROM gazetteer GROUP BY name)
+SELECT n.name, round_even(best.lat, 4) AS lat, round_even(best.lon, 4) AS lon, best.name IS NOT NULL AS resolved
+FROM (SELECT DISTINCT name FROM places) n LEFT JOIN best USING (name)"""
+
+READ_LOCATIONS_SQL = """
+WITH f AS (SELECT path, content FROM landed_files
+           WHERE path LIKE '%/config/%' AND (path LIKE '%.json' OR path LIKE '%.jsonl')),
+arr AS (SELECT path, unnest(from_json(content, '[{"name":"VARCHAR","lat":"DOUBLE","lon":"DOUBLE"}]')) AS o
+        FROM f WHERE ltrim(content) LIKE '[%'),
+lines AS (SELECT path, unnest(string_split(replace(content, chr(13), ''), chr(10))) AS line
+          FROM f WHERE NOT ltrim(content) LIKE '[%'),
+obj AS (SELECT path, from_json(line, '{"name":"VARCHAR","lat":"DOUBLE","lon":"DOUBLE"}') AS o
+        FROM lines WHERE trim(line) <> '')
+SELECT path, o.name AS name, o.lat AS lat, o.lon AS lon FROM arr
+UNION ALL
+SELECT path, o.name, o.lat, o.lon FROM obj"""

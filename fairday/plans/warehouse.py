@@ -276,3 +276,96 @@ def daily_run(spark, root, first: str | None = None, last: str | None = None, ou
     star = StarStore(spark, f"{base}/star").load(history.current()[0].select(*SCORED_COLUMNS), "daily run")
     scored.unpersist()
     return S.facts_with_keys(star)
+
+
+# ---------------------------------------------------------------------------
+# The same answers in SQL over the stored tables.
+
+def _nan_null(c: str) -> str:
+    return f"CASE WHEN isnan({c}) THEN NULL ELSE {c} END"
+
+
+_WEATHER_LABEL_SQL = ("CASE weather_code WHEN 0 THEN 'Clear' WHEN 1 THEN 'Mainly clear' WHEN 2 THEN 'Partly cloudy' "
+                      "WHEN 3 THEN 'Overcast' WHEN 51 THEN 'Light drizzle' WHEN 53 THEN 'Moderate drizzle' "
+                      "WHEN 61 THEN 'Light rain' WHEN 71 THEN 'Light snow' WHEN 73 THEN 'Moderate snow' END")
+
+_ARCHIVE_MEASURES_SQL = f"""
+    {_nan_null('temperature_2m_mean')} AS temp_C, {_nan_null('temperature_2m_min')} AS temp_min_C,
+    {_nan_null('temperature_2m_max')} AS temp_max_C, {_nan_null('apparent_temperature_mean')} AS feels_like_C"""
+
+_CALENDAR_SQL = """strftime(timestamp, '%B') AS month, CAST(year(timestamp) AS INTEGER) AS year,
+    strftime(timestamp, '%A') AS day_of_week"""
+
+ARCHIVE_HISTORY_SQL = f"""
+WITH m AS (
+  SELECT p.name AS city, CAST(a.time AS TIMESTAMP) AS timestamp, a.sunrise, a.sunset,{_ARCHIVE_MEASURES_SQL},
+    0.0::DOUBLE AS pressure, 0.0::DOUBLE AS humidity,
+    {_nan_null('wind_speed_10m_max')} AS wind_speed, {_nan_null('wind_direction_10m_dominant')} AS wind_deg,
+    {_nan_null('wind_gusts_10m_max')} AS wind_gust, 0.0::DOUBLE AS cloudiness, 0.0::DOUBLE AS precipitation_prob,
+    {_nan_null('rain_sum')} AS rain_1d, {_WEATHER_LABEL_SQL} AS weather_main, lower({_WEATHER_LABEL_SQL}) AS weather_description,
+    CAST(NULL AS VARCHAR) AS summary, TIMESTAMP '2025-07-01 00:00:00' AS extracted_at
+  FROM archive_days a LEFT JOIN places p USING (location_id)),
+f AS (
+  SELECT *, coalesce(temp_C BETWEEN 22 AND 28, false) AS is_ideal_temp, coalesce(rain_1d = 0, false) AS is_low_rain,
+    coalesce(wind_speed < 5, false) AS is_low_wind, true AS is_ideal_humidity FROM m)
+SELECT *, (4 * is_ideal_temp::INTEGER + 3 * is_low_rain::INTEGER + 3 * is_low_wind::INTEGER) / 10 AS comfort_score,
+  (4 * is_ideal_temp::INTEGER + 3 * is_low_rain::INTEGER + 3 * is_low_wind::INTEGER) >= 8 AS is_ideal_day,
+  {_CALENDAR_SQL}
+FROM f"""
+
+HARMONIZE_ARCHIVE_SQL = ARCHIVE_HISTORY_SQL
+
+HARMONIZE_LEGACY_ARCHIVE_SQL = f"""
+WITH m AS (
+  SELECT replace(string_split(p.timezone, '/')[-1], '_', ' ') AS city, CAST(a.time AS TIMESTAMP) AS timestamp,
+    CAST(NULL AS TIMESTAMP) AS sunrise, CAST(NULL AS TIMESTAMP) AS sunset,{_ARCHIVE_MEASURES_SQL},
+    CAST(NULL AS DOUBLE) AS pressure, CAST(NULL AS DOUBLE) AS humidity,
+    {_nan_null('wind_speed_10m_max')} AS wind_speed, {_nan_null('wind_direction_10m_dominant')} AS wind_deg,
+    {_nan_null('wind_gusts_10m_max')} AS wind_gust, CAST(NULL AS DOUBLE) AS cloudiness,
+    CAST(NULL AS DOUBLE) AS precipitation_prob, {_nan_null('rain_sum')} AS rain_1d,
+    CAST(NULL AS VARCHAR) AS weather_main, CAST(NULL AS VARCHAR) AS weather_description,
+    CAST(NULL AS VARCHAR) AS summary, CAST(NULL AS TIMESTAMP) AS extracted_at
+  FROM archive_days a JOIN places p USING (location_id)),
+f AS (
+  SELECT *, coalesce(temp_C BETWEEN 22 AND 28, false) AS is_ideal_temp, coalesce(rain_1d = 0, false) AS is_low_rain,
+    coalesce(wind_speed < 5, false) AS is_low_wind, false AS is_ideal_humidity FROM m)
+SELECT *, (4 * is_ideal_temp::INTEGER + 3 * is_low_rain::INTEGER + 2 * is_low_wind::INTEGER) / 10 AS comfort_score,
+  is_ideal_temp AND is_low_rain AND is_low_wind AS is_ideal_day, {_CALENDAR_SQL}
+FROM f"""
+
+ARCHIVE_SUNSHINE_SERIES_SQL = f"""
+SELECT p.name AS city, a.time, avg({_nan_null('sunshine_duration')}) / 3600 AS sunshine_hours, count(*) AS rows
+FROM archive_days a JOIN places p USING (location_id) GROUP BY p.name, a.time"""
+
+ARCHIVE_BEST_MONTH_PER_CITY_SQL = f"""
+WITH h AS ({ARCHIVE_HISTORY_SQL}),
+s AS (SELECT city, month, sum(round(comfort_score * 10))::DOUBLE / (10 * count(*)) AS avg_comfort_score,
+        count(*) FILTER (WHERE is_ideal_day) / count(*)::DOUBLE AS ideal_day_pct, count(*) AS total_days
+      FROM h WHERE city IS NOT NULL GROUP BY city, month),
+r AS (SELECT *, rank() OVER (PARTITION BY city ORDER BY avg_comfort_score DESC)
+        + (count(*) OVER (PARTITION BY city, avg_comfort_score) - 1) / 2 AS score_rank FROM s)
+SELECT * FROM r WHERE score_rank = 1"""
+
+SCORED_DAILY_SQL = f"""
+WITH f AS (
+  SELECT *, coalesce(temp_C BETWEEN 22 AND 28, false) AS is_ideal_temp, coalesce(rain_1d = 0, false) AS is_low_rain,
+    coalesce(wind_speed < 5, false) AS is_low_wind, coalesce(humidity BETWEEN 30 AND 70, false) AS is_ideal_humidity
+  FROM daily_readings
+  WHERE temp_C IS NOT NULL AND rain_1d IS NOT NULL AND wind_speed IS NOT NULL AND humidity IS NOT NULL)
+SELECT *, (4 * is_ideal_temp::INTEGER + 3 * is_low_rain::INTEGER + 2 * is_low_wind::INTEGER
+           + is_ideal_humidity::INTEGER) / 10 AS comfort_score,
+  is_ideal_temp AND is_low_rain AND is_low_wind AS is_ideal_day, {_CALENDAR_SQL}
+FROM f"""
+
+_SCORED_COLS_SQL = ", ".join(SCORED_COLUMNS)
+
+MERGE_HISTORY_SQL = f"""
+WITH u AS (SELECT *, 0 AS src FROM ({ARCHIVE_HISTORY_SQL}) UNION ALL BY NAME SELECT *, 1 AS src FROM ({SCORED_DAILY_SQL})),
+k AS (SELECT * FROM u WHERE city IS NOT NULL AND timestamp IS NOT NULL
+      QUALIFY row_number() OVER (PARTITION BY city, timestamp ORDER BY src DESC, extracted_at DESC NULLS LAST,
+        """ + ", ".join(f"{c} DESC NULLS LAST" for c in SCORED_COLUMNS if c not in ("city", "timestamp", "extracted_at")) + f""") = 1)
+SELECT {_SCORED_COLS_SQL}, row_number() OVER (ORDER BY city, timestamp) AS seq FROM k"""
+
+LOAD_STAGING_SQL = "SELECT " + ", ".join(
+    f"CAST({c} AS FLOAT) AS {c}" if c in FLOAT_COLUMNS else c for c in SCORED_COLUMNS
+) + f" FROM ({MERGE_HISTORY_SQL})"

@@ -19,7 +19,7 @@ from .common import epoch_folder, read_epochs, run_available
 def latest_batch(out: str):
     def process(batch: DataFrame, epoch_id: int) -> None:
         rows = batch.select(*RAW_COLUMNS).where(F.col("city").isNotNull() & F.col("timestamp").isNotNull())
-        winners = keep_last_per_key(rows.withColumn("_src", F.lit(0)), precedence=("_src", "extracted_at"))
+        winners = keep_last_per_key(rows, precedence=("extracted_at",))
         (winners.withColumn("_day", F.to_date("timestamp")).write.mode("overwrite").partitionBy("_day")
          .parquet(epoch_folder(out, epoch_id)))
     return process
@@ -35,7 +35,7 @@ def current(spark: SparkSession, out: str) -> DataFrame:
     if log is None:
         return spark.createDataFrame([], RAW_SCHEMA)
     rows = log.select(*RAW_COLUMNS, F.col("epoch").alias("_epoch"))
-    return keep_last_per_key(rows, precedence=("extracted_at", "_epoch")).select(*RAW_COLUMNS)
+    return keep_last_per_key(rows, precedence=("extracted_at",), then=("_epoch",)).select(*RAW_COLUMNS)
 
 
 def compact(spark: SparkSession, out: str, target: str) -> DataFrame:
