@@ -83,10 +83,15 @@ def keep_last_per_key(rows: DataFrame, keys=("city", "timestamp"), precedence=("
     return best.select(*keys, *[F.col(f"_best.{c}").alias(c) for c in data]).select(*cols)
 
 
-def merge_history(history: DataFrame, new: DataFrame) -> DataFrame:
-    """Upsert: one row per (city, timestamp); a new row beats history, then the latest extraction wins."""
+def merge_history(history: DataFrame, new: DataFrame, with_seq: bool = True) -> DataFrame:
+    """Upsert: one row per (city, timestamp); a new row beats history, then the latest extraction wins.
+
+    ``seq`` (position by city and timestamp) is added unless ``with_seq`` is false.
+    """
     require_same_schema(history, new)
     both = (history.withColumn("_src", F.lit(0)).unionByName(new.withColumn("_src", F.lit(1)))
             .where(F.col("city").isNotNull() & F.col("timestamp").isNotNull()))
     merged = keep_last_per_key(both).select(*SCORED_COLUMNS)
+    if not with_seq:
+        return merged
     return running_position(merged, order=["city", "timestamp"], out="seq")

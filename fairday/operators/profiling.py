@@ -102,6 +102,22 @@ def histogram(daily: DataFrame, column: str = "temp_C", bins: int = 50, city: st
         F.coalesce("count", F.lit(0)).cast("long").alias("count"))
 
 
+def histogram_by_city(daily: DataFrame, column: str = "temp_C", bins: int = 30) -> DataFrame:
+    """Per-city counts on bin edges shared by all cities (edges from the whole column)."""
+    require_measure(column)
+    vals = daily.select("city", null_if_nan(column).alias("x")).where(F.col("x").isNotNull())
+    st = _one_row(vals.agg(F.min("x").alias("lo"), F.max("x").alias("hi")))
+    if st["lo"] is None:
+        return daily.sparkSession.createDataFrame([], "city string, bin int, lower double, upper double, count bigint")
+    lo, hi = float(st["lo"]), float(st["hi"])
+    w = (hi - lo) / bins if hi > lo else 0.0
+    b = (F.lit(1) if w == 0 else
+         F.least(F.greatest(F.floor((F.col("x") - F.lit(lo)) / F.lit(w)).cast("int") + 1, F.lit(1)), F.lit(bins)))
+    counted = vals.groupBy("city", b.alias("bin")).agg(F.count(F.lit(1)).alias("count"))
+    return counted.select("city", "bin", (F.lit(lo) + (F.col("bin") - 1) * F.lit(w)).alias("lower"),
+                          (F.lit(lo) + F.col("bin") * F.lit(w)).alias("upper"), "count")
+
+
 def density_curve(daily: DataFrame, column: str = "temp_C", points: int = 200, pad: float = 3.0) -> DataFrame:
     """Gaussian kernel density on a grid; bandwidth s * n^(-1/5) with the sample deviation."""
     require_measure(column)

@@ -12,7 +12,7 @@ from __future__ import annotations
 
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame, functions as F
+from pyspark.sql import DataFrame, Window, functions as F
 
 from ..functions.calendar import calendar_parts
 from ..functions.scoring import tenths_from_score
@@ -53,8 +53,16 @@ def _max_id(df: DataFrame, col: str) -> int:
     return int(df.agg(F.max(col)).first()[0] or 0)
 
 
+# New keys up to this many are numbered by one window in one task; more go distributed.
+SMALL_NUMBERING_ROWS = 200_000
+
+
 def _new_ids(candidates: DataFrame, order: list, id_col: str, start: int) -> DataFrame:
-    pos = running_position(candidates, order=order, out="_pos")
+    if candidates.count() <= SMALL_NUMBERING_ROWS:
+        cols = [F.col(c) if isinstance(c, str) else c for c in order]
+        pos = candidates.withColumn("_pos", F.row_number().over(Window.orderBy(*cols)))
+    else:
+        pos = running_position(candidates, order=order, out="_pos")
     return pos.withColumn(id_col, F.col("_pos") + F.lit(start)).drop("_pos")
 
 

@@ -107,7 +107,7 @@ def promote_history(spark, root, out: str | None = None):
     if current is None:
         store.promote(store.write_snapshot(archive_history(spark, root), 1), "bootstrap from archive")
         current, marker = store.current()
-    merged = M.merge_history(current.select(*SCORED_COLUMNS), scored_daily(spark, root)).drop("seq")
+    merged = M.merge_history(current.select(*SCORED_COLUMNS), scored_daily(spark, root), with_seq=False)
     store.promote(store.write_snapshot(merged, marker["version"] + 1), "merged daily readings")
     return store.current()[0].select(*SCORED_COLUMNS)
 
@@ -133,7 +133,7 @@ def load_staging(spark, root, out: str | None = None, jdbc_url: str | None = Non
     A JDBC export truncates and reloads the table; it commits per partition, so unlike the
     Parquet table it is not replaced atomically.
     """
-    rows = staging_rows(M.merge_history(archive_history(spark, root), scored_daily(spark, root)))
+    rows = staging_rows(M.merge_history(archive_history(spark, root), scored_daily(spark, root), with_seq=False))
     if jdbc_url:
         (rows.write.mode("overwrite").option("truncate", True)
          .jdbc(jdbc_url, table, properties=jdbc_properties or {}))
@@ -165,6 +165,13 @@ class StarStore:
         """Load ``rows``, audit the result and publish it as the next version."""
         star, marker = self.current()
         version = (marker["version"] + 1) if marker else 1
+        rows = rows.persist()
+        try:
+            return self._load(rows, star, marker, version, label)
+        finally:
+            rows.unpersist()
+
+    def _load(self, rows: DataFrame, star: S.Star, marker: dict | None, version: int, label: str) -> S.Star:
         paths: dict[str, list[str]] = {}
         dims = dict(zip(("dim_city", "dim_date", "dim_weather"), S.grow_dimensions(rows, star)))
         for name, df in dims.items():
@@ -186,7 +193,7 @@ class StarStore:
 
 
 def merged_rows(spark: SparkSession, root: str) -> DataFrame:
-    return M.merge_history(archive_history(spark, root), scored_daily(spark, root)).drop("seq")
+    return M.merge_history(archive_history(spark, root), scored_daily(spark, root), with_seq=False)
 
 
 def load_star_schema(spark, root, out: str | None = None):
@@ -270,7 +277,7 @@ def daily_run(spark, root, first: str | None = None, last: str | None = None, ou
     if current is None:
         history.promote(history.write_snapshot(archive_history(spark, root), 1), "bootstrap from archive")
         current, marker = history.current()
-    merged = M.merge_history(current.select(*SCORED_COLUMNS), scored).drop("seq")
+    merged = M.merge_history(current.select(*SCORED_COLUMNS), scored, with_seq=False)
     history.promote(history.write_snapshot(merged, marker["version"] + 1), f"run {first or 'all'}..{last or 'all'}")
 
     star = StarStore(spark, f"{base}/star").load(history.current()[0].select(*SCORED_COLUMNS), "daily run")

@@ -167,3 +167,19 @@ def location_rows(files: DataFrame) -> DataFrame:
     objects = F.when(F.startswith(text, F.lit("[")), as_array).otherwise(as_lines)
     return files.select("path", F.explode(objects).alias("o")).where(F.col("o").isNotNull()).select(
         "path", F.col("o.name").alias("name"), F.col("o.lat").alias("lat"), F.col("o.lon").alias("lon"))
+
+
+def files_from_folder(spark, root: str, pattern: str = "*") -> DataFrame:
+    """Files under ``root`` (recursively) as (path, content, modified_at) rows, like the landed table.
+
+    Each file is read whole, so every reader above works the same on a folder tree.  A
+    missing folder gives no rows.
+    """
+    from pyspark.errors import AnalysisException
+    try:
+        df = (spark.read.option("wholetext", True).option("recursiveFileLookup", True)
+              .option("pathGlobFilter", pattern).text(root))
+    except AnalysisException:
+        return spark.createDataFrame([], "path string, content string, modified_at timestamp_ntz")
+    return df.select(F.col("_metadata.file_path").alias("path"), F.col("value").alias("content"),
+                     F.col("_metadata.file_modification_time").cast("timestamp_ntz").alias("modified_at"))

@@ -3,8 +3,8 @@
 Each micro-batch parses its files by their own headers, keeps rows with keys, removes
 rows repeated within the batch and rows already written by an earlier batch (compared on
 a digest of the whole row, timestamp as text), and writes the rest into its epoch
-folder.  Rows are partitioned by the date of their timestamp, so the comparison with
-earlier batches only reads the dates present in the batch.  The union of all epochs is
+folder.  Rows are partitioned by the month of their timestamp, so the comparison with
+earlier batches only reads the months present in the batch.  The union of all epochs is
 the same table as the batch consolidation, whatever the batch boundaries.
 """
 
@@ -30,20 +30,20 @@ def consolidate_batch(out: str):
         rows = M.with_keys(M.landed_scored_rows(batch)).select(*_digest_columns()).dropDuplicates()
         rows = rows.withColumns({
             "_k": F.sha2(F.to_json(F.struct(*_digest_columns())), 256),
-            "_day": F.to_date(parse_iso_timestamp("timestamp_text")),
+            "_month": F.date_format(parse_iso_timestamp("timestamp_text"), "yyyy-MM"),
         }).persist()
         try:
             earlier = read_epochs(spark, out, before=epoch_id)
             fresh = rows
             if earlier is not None:
-                days = [r[0] for r in rows.select("_day").distinct().collect()]
-                known = [d for d in days if d is not None]
-                cond = F.col("_day").isin(known) if known else F.lit(False)
-                if len(known) < len(days):
-                    cond = cond | F.col("_day").isNull()
+                months = [r[0] for r in rows.select("_month").distinct().collect()]
+                known = [m for m in months if m is not None]
+                cond = F.col("_month").isin(known) if known else F.lit(False)
+                if len(known) < len(months):
+                    cond = cond | F.col("_month").isNull()
                 fresh = rows.join(earlier.where(cond).select("_k"), "_k", "left_anti")
             (fresh.withColumn("timestamp", parse_iso_timestamp("timestamp_text"))
-             .select(*SCORED_COLUMNS, "_k", "_day").write.mode("overwrite").partitionBy("_day")
+             .select(*SCORED_COLUMNS, "_k", "_month").write.mode("overwrite").partitionBy("_month")
              .parquet(epoch_folder(out, epoch_id)))
         finally:
             rows.unpersist()

@@ -5,7 +5,7 @@ earlier batch (copies of a record can land in different batches), scores the res
 writes raw rows, scored rows and quarantined fetches into the batch's own epoch folder.
 A replayed batch overwrites its folder, so a restart from the checkpoint neither loses
 nor duplicates a fetch.  The look-up of earlier fetches reads only the run dates present
-in the batch, thanks to run-date partitioning.
+in the batch, thanks to partitioning by run month.
 """
 
 from __future__ import annotations
@@ -22,27 +22,31 @@ PAYLOAD_STREAM_SCHEMA = ("fetch_id bigint, city string, run_ts timestamp_ntz, pa
                          "landed_at timestamp_ntz")
 
 
+def _run_month(ts: str):
+    return F.date_format(ts, "yyyy-MM")
+
+
 def ingest_batch(out: str):
     def process(batch: DataFrame, epoch_id: int) -> None:
         spark = batch.sparkSession
         classified = FC.classify_fetches(batch).persist()
         try:
-            dates = [r[0] for r in classified.select(F.to_date("run_ts")).distinct().collect()]
+            months = [r[0] for r in classified.select(_run_month("run_ts")).distinct().collect()]
             earlier = read_epochs(spark, f"{out}/fetched", before=epoch_id)
             fresh = classified
-            if earlier is not None and dates:
-                seen = earlier.where(F.col("run_date").isin(dates)).select("fetch_id")
+            if earlier is not None and months:
+                seen = earlier.where(F.col("run_month").isin(months)).select("fetch_id")
                 fresh = classified.join(seen, "fetch_id", "left_anti")
-            fresh = fresh.withColumn("run_date", F.to_date("run_ts")).persist()
-            fresh.select("fetch_id", "run_date").write.mode("overwrite").partitionBy("run_date").parquet(
+            fresh = fresh.withColumn("run_month", _run_month("run_ts")).persist()
+            fresh.select("fetch_id", "run_month").write.mode("overwrite").partitionBy("run_month").parquet(
                 epoch_folder(f"{out}/fetched", epoch_id))
-            raw = FC.daily_rows(fresh.drop("run_date"))
-            raw.withColumn("run_date", F.to_date("timestamp")).write.mode("overwrite").partitionBy(
-                "run_date").parquet(epoch_folder(f"{out}/raw", epoch_id))
+            raw = FC.daily_rows(fresh.drop("run_month"))
+            raw.withColumn("run_month", _run_month("timestamp")).write.mode("overwrite").partitionBy(
+                "run_month").parquet(epoch_folder(f"{out}/raw", epoch_id))
             scored = with_scores(raw.where(has_scoring_inputs())).select("fetch_id", *SCORED_COLUMNS)
-            scored.withColumn("run_date", F.to_date("timestamp")).write.mode("overwrite").partitionBy(
-                "run_date").parquet(epoch_folder(f"{out}/scored", epoch_id))
-            FC.rejected_fetches(fresh.drop("run_date")).write.mode("overwrite").parquet(
+            scored.withColumn("run_month", _run_month("timestamp")).write.mode("overwrite").partitionBy(
+                "run_month").parquet(epoch_folder(f"{out}/scored", epoch_id))
+            FC.rejected_fetches(fresh.drop("run_month")).write.mode("overwrite").parquet(
                 epoch_folder(f"{out}/quarantine", epoch_id))
             fresh.unpersist()
         finally:

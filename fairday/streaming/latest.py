@@ -20,8 +20,7 @@ def latest_batch(out: str):
     def process(batch: DataFrame, epoch_id: int) -> None:
         rows = batch.select(*RAW_COLUMNS).where(F.col("city").isNotNull() & F.col("timestamp").isNotNull())
         winners = keep_last_per_key(rows, precedence=("extracted_at",))
-        (winners.withColumn("_day", F.to_date("timestamp")).write.mode("overwrite").partitionBy("_day")
-         .parquet(epoch_folder(out, epoch_id)))
+        winners.write.mode("overwrite").parquet(epoch_folder(out, epoch_id))
     return process
 
 
