@@ -177,9 +177,10 @@ def files_from_folder(spark, root: str, pattern: str = "*") -> DataFrame:
     """
     from pyspark.errors import AnalysisException
     try:
-        df = (spark.read.option("wholetext", True).option("recursiveFileLookup", True)
-              .option("pathGlobFilter", pattern).text(root))
+        df = spark.read.text(root, wholetext=True, recursiveFileLookup=True, pathGlobFilter=pattern)
     except AnalysisException:
         return spark.createDataFrame([], "path string, content string, modified_at timestamp_ntz")
-    return df.select(F.col("_metadata.file_path").alias("path"), F.col("value").alias("content"),
+    # File paths come URL-encoded (a space is %20); '+' is literal in them, so protect it first.
+    path = F.try_url_decode(F.replace(F.col("_metadata.file_path"), F.lit("+"), F.lit("%2B")))
+    return df.select(path.alias("path"), F.col("value").alias("content"),
                      F.col("_metadata.file_modification_time").cast("timestamp_ntz").alias("modified_at"))
