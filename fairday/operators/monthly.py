@@ -110,3 +110,12 @@ def city_month_report(base: DataFrame) -> DataFrame:
     ranked = rank_months(monthly_comfort_stats(base))
     return ranked.select("city", "month", "avg_comfort_score", "ideal_day_pct", "total_days",
                          "ideal_days", "avg_temp_c", "avg_rain_1d", "score_rank")
+
+
+def city_weather_conditions(base: DataFrame) -> DataFrame:
+    """Days and share of days per city, month and dominant condition (NULL condition kept as its own group)."""
+    per = base.groupBy("city", "month_no", "weather_main").agg(F.count(F.lit(1)).alias("days"))
+    totals = base.groupBy("city", "month_no").agg(F.count(F.lit(1)).alias("_n"))
+    return per.join(totals, ["city", "month_no"]).select(
+        "city", month_name("month_no").alias("month"), "weather_main", "days",
+        ratio("days", "_n").alias("share"))

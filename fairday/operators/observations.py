@@ -2,10 +2,12 @@
 
 from __future__ import annotations
 
+import datetime as dt
+
 from pyspark.sql import DataFrame, Window, functions as F
 
 from ..functions.calendar import MONTH_NAMES
-from ..functions.values import clean_measures, null_if_nan, require_measure, seconds_between
+from ..functions.values import null_if_nan, require_measure, seconds_between
 from ..schemas import RAW_COLUMNS
 from .ordering import row_hash, running_position
 from .stats import exact_quantiles, value_counts
@@ -35,7 +37,7 @@ def temperature_category_counts(daily: DataFrame, city: str | None = None) -> Da
 
 
 def rainy_days_per_city(daily: DataFrame) -> DataFrame:
-    return (daily.where(null_if_nan("rain_1d") > 0).dropDuplicates()
+    return (daily.where(F.col("rain_1d") > 0).where(~F.isnan("rain_1d")).dropDuplicates()
             .groupBy("city").agg(F.count(F.lit(1)).alias("rainy_days")))
 
 
@@ -99,7 +101,10 @@ def slice_observations(daily: DataFrame, city: str | None = None, month: str | N
             raise ValueError(f"unknown month {month!r}")
         rows = rows.where(F.month("timestamp") == MONTH_NAMES.index(month) + 1)
     if year is not None:
-        rows = rows.where(F.year("timestamp") == int(year))
+        # A timestamp range rather than year(timestamp), so the bound reaches the scan.
+        start, end = dt.datetime(int(year), 1, 1), dt.datetime(int(year) + 1, 1, 1)
+        rows = rows.where((F.col("timestamp") >= F.lit(start).cast("timestamp_ntz"))
+                          & (F.col("timestamp") < F.lit(end).cast("timestamp_ntz")))
     return rows.dropDuplicates().select(*RAW_COLUMNS)
 
 
@@ -111,12 +116,13 @@ def daylight_vs_rain(daily: DataFrame) -> DataFrame:
 
 def negative_values(daily: DataFrame, column: str = "wind_speed") -> DataFrame:
     require_measure(column)
-    return daily.where(null_if_nan(column) < 0).select(*RAW_COLUMNS)
+    return daily.where(F.col(column) < 0).select(*RAW_COLUMNS)
 
 
 def extreme_temperature_days(daily: DataFrame, low: float = 0.0, high: float = 30.0) -> DataFrame:
-    t = null_if_nan("temp_C")
-    return daily.where((t > high) | (t < low)).select(*RAW_COLUMNS)
+    # Plain comparisons push into the scan; NaN (greater than any number in Spark) is excluded.
+    t = F.col("temp_C")
+    return daily.where((t > high) | (t < low)).where(~F.isnan(t)).select(*RAW_COLUMNS)
 
 
 def daily_metric_series(daily: DataFrame, column: str = "temp_C") -> DataFrame:

@@ -14,9 +14,8 @@ from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, Window, functions as F
 
-from ..functions.calendar import calendar_parts
 from ..functions.scoring import tenths_from_score
-from ..schemas import FACT_MEASURES
+from ..schemas import FACT_MEASURES, FIELD_TYPES
 from .ordering import row_hash, running_position
 
 # Dimensions at or below this many rows are broadcast to the fact join.
@@ -26,6 +25,10 @@ DIM_CITY_SCHEMA = "city_id bigint, city_name string"
 DIM_DATE_SCHEMA = "date_id bigint, date_value date, year int, month string, day_of_week string"
 DIM_WEATHER_SCHEMA = "weather_id bigint, weather_main string, weather_description string"
 FACT_KEYS = ["fact_id", "city_id", "date_id", "weather_id"]
+FACT_SCHEMA = ", ".join([f"{k} bigint" for k in FACT_KEYS]
+                        + [f"{c} {FIELD_TYPES[c].simpleString()}" for c in FACT_MEASURES] + ["_year int"])
+TABLE_SCHEMAS = {"dim_city": DIM_CITY_SCHEMA, "dim_date": DIM_DATE_SCHEMA, "dim_weather": DIM_WEATHER_SCHEMA,
+                 "weather_facts": FACT_SCHEMA}
 
 
 @dataclass
@@ -33,15 +36,12 @@ class Star:
     dim_city: DataFrame
     dim_date: DataFrame
     dim_weather: DataFrame
-    facts: DataFrame  # fact_id, city_id, date_id, weather_id and the measures
+    facts: DataFrame  # fact_id, city_id, date_id, weather_id, the measures and _year (partition of the date)
 
     @staticmethod
     def empty(spark) -> "Star":
-        from ..schemas import FIELD_TYPES
-        fact_schema = ", ".join(["fact_id bigint", "city_id bigint", "date_id bigint", "weather_id bigint"]
-                                + [f"{c} {FIELD_TYPES[c].simpleString()}" for c in FACT_MEASURES])
         return Star(spark.createDataFrame([], DIM_CITY_SCHEMA), spark.createDataFrame([], DIM_DATE_SCHEMA),
-                    spark.createDataFrame([], DIM_WEATHER_SCHEMA), spark.createDataFrame([], fact_schema))
+                    spark.createDataFrame([], DIM_WEATHER_SCHEMA), spark.createDataFrame([], FACT_SCHEMA))
 
 
 def maybe_broadcast(df: DataFrame, max_rows: int = BROADCAST_MAX_ROWS) -> DataFrame:
@@ -107,17 +107,20 @@ def new_fact_rows(rows: DataFrame, dim_city: DataFrame, dim_date: DataFrame, dim
 
     The weather id is joined with plain equality, so a row with a NULL label gets none.
     """
-    r = _dated(rows)
+    r = _dated(rows).withColumn("_year", F.year("date_value").cast("int"))
     cities = maybe_broadcast(dim_city.select(F.col("city_name").alias("city"), "city_id"))
     days = maybe_broadcast(dim_date.select("date_value", "date_id"))
     conds = maybe_broadcast(dim_weather)
     keyed = (r.join(cities, "city").join(days, "date_value")
              .join(conds, ["weather_main", "weather_description"], "left"))
-    fresh = keyed.join(facts.select("city_id", "date_id").distinct(), ["city_id", "date_id"], "left_anti")
+    # Only fact segments of the years being loaded can hold these city-days (partition pruning).
+    years = [row[0] for row in r.select("_year").distinct().collect()]
+    loaded = facts.where(F.col("_year").isin(years)).select("city_id", "date_id").distinct()
+    fresh = keyed.join(loaded, ["city_id", "date_id"], "left_anti")
     fresh = fresh.withColumn("_h", row_hash(fresh, ["city", "timestamp", *FACT_MEASURES, "weather_main",
                                                     "weather_description"]))
     fresh = _new_ids(fresh, ["date_value", "city", "timestamp", "_h"], "fact_id", _max_id(facts, "fact_id"))
-    return fresh.select(*FACT_KEYS, *FACT_MEASURES)
+    return fresh.select(*FACT_KEYS, *FACT_MEASURES, "_year")
 
 
 def load(rows: DataFrame, star: Star) -> tuple[Star, DataFrame]:
@@ -170,7 +173,7 @@ def integrity_violations(star: Star) -> DataFrame:
         missing = (star.facts.where(F.col(fk).isNotNull()).join(dim.select(fk), fk, "left_anti")
                    .groupBy(fk).agg(F.count(F.lit(1)).alias("rows"))
                    .select(F.lit("weather_facts").alias("table_name"), F.lit("missing_reference").alias("kind"),
-                           F.concat(F.lit(f"{fk}="), txt(fk)).alias("key"), "rows"))
+                           txt(fk).alias("key"), "rows"))
         parts.append(missing)
     out = parts[0]
     for p in parts[1:]:

@@ -62,6 +62,11 @@ def city_month_report(spark, root):
     return monthly.city_month_report(_base(spark, root))
 
 
+def city_weather_conditions(spark, root):
+    """What the weather is like: share of days per city and month by dominant condition."""
+    return monthly.city_weather_conditions(_base(spark, root))
+
+
 def rainy_days_per_city(spark, root):
     return observations.rainy_days_per_city(_daily(spark, root))
 
@@ -221,6 +226,11 @@ SELECT *, rank() OVER (PARTITION BY city ORDER BY avg_comfort_score DESC)
           + (count(*) OVER (PARTITION BY city, avg_comfort_score) - 1) / 2 AS score_rank
 FROM stats"""
 
+CITY_WEATHER_CONDITIONS_SQL = SCORED_BASE_SQL + """
+SELECT city, month, weather_main, count(*) AS days,
+       count(*) / (sum(count(*)) OVER (PARTITION BY city, month))::DOUBLE AS share
+FROM scored GROUP BY city, month, weather_main"""
+
 RAINY_DAYS_PER_CITY_SQL = """
 SELECT city, count(*) AS rainy_days FROM (SELECT DISTINCT * FROM daily_readings)
 WHERE rain_1d > 0 AND NOT isnan(rain_1d) GROUP BY city"""

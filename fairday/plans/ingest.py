@@ -7,6 +7,7 @@ the session's shared checkpoint folder) and return what they wrote, read back.
 from __future__ import annotations
 
 import datetime as dt
+import logging
 
 from pyspark.sql import DataFrame, SparkSession, functions as F, types as T
 
@@ -22,6 +23,9 @@ from ..sources.sinks import read_day_partitions, write_day_partitions, write_sna
 from ..sources.tables import read_table
 
 
+LOG = logging.getLogger("fairday")
+
+
 def _out(spark: SparkSession, out: str | None, label: str) -> str:
     return out.rstrip("/") if out else fresh_dir(spark, label)
 
@@ -84,11 +88,15 @@ def score_daily_readings(spark, root, out: str | None = None):
 def consolidate_live(spark, root, out: str | None = None):
     """All landed scored files in one clean, deduplicated table sorted by city and time."""
     target = _out(spark, out, "live")
-    live = M.consolidate_live(read_table(spark, root, "landed_files")).persist()
+    landed = read_table(spark, root, "landed_files")
+    live = M.consolidate_live(landed).persist()
     try:
         wrote = write_snapshot(live, target, skip_empty=True)
     finally:
         live.unpersist()
+    counts = M.consolidation_counts(landed)
+    LOG.info("consolidation: %s", counts)
+    spark.createDataFrame(counts, "stage string, seq int, rows bigint").write.json(f"{target}_audit")
     if not wrote:
         return spark.createDataFrame([], live.schema)
     return spark.read.parquet(target)
@@ -121,6 +129,7 @@ def scan_day_partition(spark, root, run_date: str = "2025-12-31"):
     """One run date's landed raw CSV files as typed 20-column rows with their path."""
     day = dt.date.fromisoformat(run_date)
     files = raw_files_of(read_table(spark, root, "landed_files"), day, day)
+    LOG.info("raw files skipped for %s: %d", run_date, skipped_raw_files(files).count())
     return _raw_rows(files)
 
 
@@ -146,6 +155,10 @@ def score_landed_raw_files(spark, root, first: str | None = None, last: str | No
 def scan_archive_export(spark, root):
     """Daily rows of landed archive exports, location preamble skipped whatever its length."""
     files = L.select_files(read_table(spark, root, "landed_files"), "archive", ("",))
+    audit = L.archive_line_audit(files).agg(
+        F.count(F.lit(1)).alias("files"), F.sum("preamble_lines").alias("preamble_lines"),
+        F.sum("malformed_lines").alias("malformed_lines")).first()
+    LOG.info("archive files: %s", audit.asDict() if audit else {})
     return L.archive_rows(files)
 
 

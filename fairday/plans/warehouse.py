@@ -14,7 +14,7 @@ from pyspark.sql import DataFrame, SparkSession, functions as F
 from ..functions.scoring import with_scores
 from ..operators import archive as AR, merge as M, monthly, star as S
 from ..operators.base import has_scoring_inputs
-from ..schemas import SCORED_COLUMNS
+from ..schemas import SCORED_COLUMNS, SCORED_SCHEMA
 from ..session import fresh_dir
 from ..sources.sinks import VersionedTables, write_day_partitions
 from ..sources.tables import read_table
@@ -61,7 +61,12 @@ def archive_best_month_per_city(spark, root):
 
 
 class HistoryStore:
-    """The current scored history as a versioned snapshot; older versions stay as backups."""
+    """The scored history as versioned per-year folders; older versions stay as backups.
+
+    A version lists one folder per year.  Merging new rows rewrites only the years those
+    rows touch and reuses the other years' folders, so a daily run reads and writes a
+    year of history, not all of it.
+    """
 
     def __init__(self, spark: SparkSession, root: str):
         self.spark = spark
@@ -69,47 +74,92 @@ class HistoryStore:
 
     def current(self) -> tuple[DataFrame | None, dict | None]:
         marker = self.versions.latest()
-        return (self.versions.read("history", marker), marker) if marker else (None, None)
+        if not marker:
+            return None, None
+        return self.read(marker["tables"]["history"]), marker
+
+    def read(self, paths: list[str]) -> DataFrame:
+        if not paths:
+            return self.spark.createDataFrame([], SCORED_SCHEMA)
+        return self.spark.read.schema(SCORED_SCHEMA).parquet(*paths).select(*SCORED_COLUMNS)
+
+    def write_years(self, rows: DataFrame, version: int) -> dict[int, str]:
+        """Write ``rows`` as one folder per year under a new version folder."""
+        folder = self.versions.new_folder(version, "history")
+        years = sorted(r[0] for r in rows.select("year").distinct().collect() if r[0] is not None)
+        rows.withColumn("_year", F.col("year")).write.mode("errorifexists").partitionBy("_year").parquet(folder)
+        return {y: f"{folder}/_year={y}" for y in years}
+
+    @staticmethod
+    def year_of(path: str) -> int:
+        return int(path.rsplit("_year=", 1)[1].strip("/"))
+
+    def bootstrap(self, rows: DataFrame, label: str = "bootstrap") -> int:
+        """Start the history from ``rows``, cleaned like a merge: keyed rows only, one per key."""
+        marker = self.versions.latest()
+        version = (marker["version"] + 1) if marker else 1
+        rows = rows.select(*SCORED_COLUMNS)
+        paths = self.write_years(M.merge_history(rows, rows.limit(0), with_seq=False), version)
+        self.versions.publish(version, {"history": sorted(paths.values())}, label)
+        return version
 
-    def write_snapshot(self, rows: DataFrame, version: int) -> str:
-        path = self.versions.new_folder(version, "history")
-        rows.write.mode("errorifexists").partitionBy("year").parquet(path)
-        return path
+    def merge(self, new_rows: DataFrame, label: str = "") -> set[int]:
+        """Upsert ``new_rows`` into the years they touch, publish a new version, return those years."""
+        marker = self.versions.latest()
+        if marker is None:
+            raise RuntimeError("history store is empty; bootstrap it first")
+        new_rows = new_rows.select(*SCORED_COLUMNS).persist()
+        try:
+            touched = {r[0] for r in new_rows.select("year").distinct().collect() if r[0] is not None}
+            if not touched:
+                return touched
+            old = marker["tables"]["history"]
+            keep = [p for p in old if self.year_of(p) not in touched]
+            current = self.read([p for p in old if self.year_of(p) in touched])
+            merged = M.merge_history(current, new_rows, with_seq=False)
+            version = marker["version"] + 1
+            written = self.write_years(merged, version)
+            self.versions.publish(version, {"history": sorted(keep + list(written.values()))}, label)
+            return touched
+        finally:
+            new_rows.unpersist()
 
-    def promote(self, snapshot: str, label: str = "") -> int:
-        """Make ``snapshot`` the current history; a no-op when it already is."""
+    def promote(self, paths: list[str], label: str = "") -> int:
+        """Make the given year folders the current history; a no-op when they already are."""
         marker = self.versions.latest()
-        if marker and marker["tables"]["history"] == [snapshot]:
+        if marker and sorted(marker["tables"]["history"]) == sorted(paths):
             return marker["version"]
         version = (marker["version"] + 1) if marker else 1
-        self.versions.publish(version, {"history": [snapshot]}, label)
+        self.versions.publish(version, {"history": sorted(paths)}, label)
         return version
 
 
 def merge_report(history: DataFrame, new: DataFrame, merged: DataFrame) -> dict:
-    """Rows read from each side, rows kept, and history rows replaced by new ones."""
+    """Rows read from each side, rows kept, and rows removed (replaced, repeated or without a key)."""
     n_hist, n_new, n_kept = history.count(), new.count(), merged.count()
-    return {"history_rows": n_hist, "new_rows": n_new, "kept": n_kept, "replaced": n_hist + n_new - n_kept}
+    return {"history_rows": n_hist, "new_rows": n_new, "kept": n_kept, "removed": n_hist + n_new - n_kept}
 
 
 def merge_history(spark, root, out: str | None = None):
     """Upsert the scored daily rows into the archive history; written as a new snapshot."""
     target = out or fresh_dir(spark, "merged")
-    merged = M.merge_history(archive_history(spark, root), scored_daily(spark, root))
+    history, new = archive_history(spark, root), scored_daily(spark, root)
+    merged = M.merge_history(history, new)
     merged.write.mode("errorifexists").partitionBy("year").parquet(target)
-    return spark.read.parquet(target).select(*SCORED_COLUMNS, "seq")
+    written = spark.read.parquet(target).select(*SCORED_COLUMNS, "seq")
+    report = merge_report(history, new, written)
+    spark.createDataFrame([report]).write.json(f"{target}_report")
+    return written
 
 
 def promote_history(spark, root, out: str | None = None):
-    """Bootstrap history from the archive, merge the daily rows and promote the result."""
+    """Bootstrap history from the archive, merge the daily rows into the years they touch and
+    make that the current history; the previous version stays readable as a backup."""
     store = HistoryStore(spark, out or fresh_dir(spark, "history-store"))
-    current, marker = store.current()
-    if current is None:
-        store.promote(store.write_snapshot(archive_history(spark, root), 1), "bootstrap from archive")
-        current, marker = store.current()
-    merged = M.merge_history(current.select(*SCORED_COLUMNS), scored_daily(spark, root), with_seq=False)
-    store.promote(store.write_snapshot(merged, marker["version"] + 1), "merged daily readings")
-    return store.current()[0].select(*SCORED_COLUMNS)
+    if store.current()[0] is None:
+        store.bootstrap(archive_history(spark, root), "bootstrap from archive")
+    store.merge(scored_daily(spark, root), "merged daily readings")
+    return store.current()[0]
 
 
 # ---------------------------------------------------------------------------
@@ -158,8 +208,20 @@ class StarStore:
         if marker is None:
             return S.Star.empty(self.spark), None
         v = self.versions
-        return S.Star(v.read("dim_city", marker), v.read("dim_date", marker), v.read("dim_weather", marker),
-                      v.read("weather_facts", marker)), marker
+        dims = [v.read(t, marker, S.TABLE_SCHEMAS[t]) for t in ("dim_city", "dim_date", "dim_weather")]
+        return S.Star(*dims, self.read_facts(marker["tables"]["weather_facts"])), marker
+
+    @property
+    def facts_root(self) -> str:
+        return f"{self.versions.root}/weather_facts"
+
+    def read_facts(self, segments: list[str]) -> DataFrame:
+        """Published fact segments; they share one root, so year partitions are discovered under it."""
+        if not segments:
+            return S.Star.empty(self.spark).facts
+        df = (self.spark.read.schema(S.TABLE_SCHEMAS["weather_facts"]).option("basePath", self.facts_root)
+              .parquet(*segments))
+        return df.drop("_segment") if "_segment" in df.columns else df
 
     def load(self, rows: DataFrame, label: str = "") -> S.Star:
         """Load ``rows``, audit the result and publish it as the next version."""
@@ -177,14 +239,20 @@ class StarStore:
         for name, df in dims.items():
             paths[name] = [self.versions.new_folder(version, name)]
             df.write.parquet(paths[name][0])
-        written = {n: self.spark.read.parquet(p[0]) for n, p in paths.items()}
+        written = {n: self.spark.read.schema(S.TABLE_SCHEMAS[n]).parquet(p[0]) for n, p in paths.items()}
         facts = S.new_fact_rows(rows, written["dim_city"], written["dim_date"], written["dim_weather"], star.facts)
-        segment = self.versions.new_folder(version, "weather_facts")
-        facts.write.parquet(segment)
+        # A segment of an unpublished attempt at this version is ours to replace.
+        segment = f"{self.facts_root}/_segment=v{version:08d}"
+        facts.write.mode("overwrite").partitionBy("_year").parquet(segment)
         paths["weather_facts"] = (marker["tables"]["weather_facts"] if marker else []) + [segment]
         loaded = S.Star(written["dim_city"], written["dim_date"], written["dim_weather"],
-                        self.spark.read.parquet(*paths["weather_facts"]))
-        blocking = S.blocking_violations(S.integrity_violations(loaded))
+                        self.read_facts(paths["weather_facts"]))
+        segment_facts = self.read_facts([segment])
+        blocking = S.blocking_violations(S.integrity_violations(
+            S.Star(loaded.dim_city, loaded.dim_date, loaded.dim_weather, segment_facts)))
+        floor = S._max_id(star.facts, "fact_id")
+        if segment_facts.where(F.col("fact_id") <= floor).limit(1).count():
+            raise StarIntegrityError(f"star version {version} not published: new fact ids overlap old ones")
         if not blocking.isEmpty():
             raise StarIntegrityError(f"star version {version} not published: "
                                      f"{[tuple(r) for r in blocking.limit(20).collect()]}")
@@ -273,14 +341,17 @@ def daily_run(spark, root, first: str | None = None, last: str | None = None, ou
     write_day_partitions(scored.withColumn("run_date", F.to_date("timestamp")), f"{base}/scored")
 
     history = HistoryStore(spark, f"{base}/history")
-    current, marker = history.current()
-    if current is None:
-        history.promote(history.write_snapshot(archive_history(spark, root), 1), "bootstrap from archive")
-        current, marker = history.current()
-    merged = M.merge_history(current.select(*SCORED_COLUMNS), scored, with_seq=False)
-    history.promote(history.write_snapshot(merged, marker["version"] + 1), f"run {first or 'all'}..{last or 'all'}")
-
-    star = StarStore(spark, f"{base}/star").load(history.current()[0].select(*SCORED_COLUMNS), "daily run")
+    if history.current()[0] is None:
+        history.bootstrap(archive_history(spark, root), "bootstrap from archive")
+    touched = history.merge(scored, f"run {first or 'all'}..{last or 'all'}")
+
+    # An empty star takes the whole history; afterwards only the years this run touched can
+    # hold city-days without a fact.
+    stars = StarStore(spark, f"{base}/star")
+    paths = history.versions.latest()["tables"]["history"]
+    if stars.versions.latest() is not None:
+        paths = [p for p in paths if history.year_of(p) in touched]
+    star = stars.load(history.read(paths), "daily run")
     scored.unpersist()
     return S.facts_with_keys(star)
 

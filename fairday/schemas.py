@@ -1,4 +1,4 @@
-"""Column contracts of the daily tables.
+"""Column layouts of the daily tables.
 
 The raw daily table has 20 columns; scoring adds 9 more.  History, the merged "ready"
 table and staging all share the 29 scored columns in this order.

@@ -184,3 +184,16 @@ def files_from_folder(spark, root: str, pattern: str = "*") -> DataFrame:
     path = F.try_url_decode(F.replace(F.col("_metadata.file_path"), F.lit("+"), F.lit("%2B")))
     return df.select(path.alias("path"), F.col("value").alias("content"),
                      F.col("_metadata.file_modification_time").cast("timestamp_ntz").alias("modified_at"))
+
+
+def read_csv_files(spark, paths: list[str] | str, fields: list[tuple[str, T.DataType]]) -> DataFrame:
+    """Large CSV files sharing one known header, read with Spark's splittable CSV reader.
+
+    Use this instead of the whole-file readers when single files are too large to hold as
+    one row.  Columns are matched by header name and typed like the landed-file readers;
+    a wanted column missing from the header is NULL.
+    """
+    raw = spark.read.option("header", True).option("multiLine", False).csv(paths)
+    present = set(raw.columns)
+    return raw.select(*[(_typed(F.nullif(F.col(f"`{n}`"), F.lit("")), t) if n in present
+                         else F.lit(None).cast(t)).alias(n) for n, t in fields])

@@ -75,7 +75,7 @@ class VersionedTables:
     def new_folder(self, version: int, table: str) -> str:
         return f"{self.root}/v{version:08d}/{table}-{uuid.uuid4().hex[:8]}"
 
-    def read(self, table: str, marker: dict | None = None, schema: T.StructType | None = None) -> DataFrame | None:
+    def read(self, table: str, marker: dict | None = None, schema: T.StructType | str | None = None) -> DataFrame | None:
         marker = marker if marker is not None else self.latest()
         if not marker or table not in marker["tables"]:
             return None

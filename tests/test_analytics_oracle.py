@@ -19,6 +19,7 @@ CASES = [
     (A.city_recommendation, A.CITY_RECOMMENDATION_SQL),
     (A.city_month_report, A.CITY_MONTH_REPORT_SQL),
     (A.rainy_days_per_city, A.RAINY_DAYS_PER_CITY_SQL),
+    (A.city_weather_conditions, A.CITY_WEATHER_CONDITIONS_SQL),
     (A.temperature_category_counts, A.TEMPERATURE_CATEGORY_COUNTS_SQL),
     (A.top_city_annual_comfort, A.TOP_CITY_ANNUAL_COMFORT_SQL),
     (A.total_ideal_days, A.TOTAL_IDEAL_DAYS_SQL),

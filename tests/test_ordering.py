@@ -5,7 +5,6 @@ from __future__ import annotations
 import random
 
 import numpy as np
-from pyspark.sql import functions as F
 
 from fairday.operators.ordering import running_position
 from fairday.operators.stats import exact_quantiles, value_counts

@@ -94,3 +94,34 @@ def test_daily_run_twice_is_stable(spark, scratch_dir):
     a = sorted(map(tuple, first.collect()), key=str)
     second = W.daily_run(spark, root, out=scratch_dir)
     assert sorted(map(tuple, second.collect()), key=str) == a
+
+
+def test_history_store_rewrites_only_touched_years(spark, scratch_dir):
+    root = data_dir("sf0.01")
+    store = W.HistoryStore(spark, scratch_dir + "/history")
+    archive = W.archive_history(spark, root)
+    store.bootstrap(archive)
+    before = store.versions.latest()["tables"]["history"]
+    new = W.scored_daily(spark, root).where(F.col("year") == 2024)
+    touched = store.merge(new)
+    after = store.versions.latest()["tables"]["history"]
+    assert touched == {2024}
+    assert [p for p in before if W.HistoryStore.year_of(p) != 2024] == \
+        [p for p in after if W.HistoryStore.year_of(p) != 2024]
+    from fairday.operators.merge import merge_history
+    want = merge_history(archive, new, with_seq=False)
+    got = store.current()[0]
+    key = lambda r: (r["city"] or "", r["timestamp"])
+    assert sorted(map(tuple, got.collect()), key=str) == sorted(map(tuple, want.collect()), key=str)
+
+
+def test_read_csv_files_by_known_header(spark, scratch_dir):
+    from fairday.schemas import RAW_FIELDS
+    from fairday.sources.landed import read_csv_files
+    path = scratch_dir + "/big.csv"
+    # Made-up rows for the test, with columns in another order and one column missing.
+    with open(path, "w") as f:
+        f.write("timestamp,city,temp_C\n2025-01-01 06:00,Oslo,-3.5\n2025-01-02T06:00:00,Oslo,\n")
+    rows = read_csv_files(spark, path, RAW_FIELDS).collect()
+    assert [(r["city"], r["timestamp"], r["temp_C"], r["humidity"]) for r in rows] == [
+        ("Oslo", dt.datetime(2025, 1, 1, 6, 0), -3.5, None), ("Oslo", dt.datetime(2025, 1, 2, 6, 0), None, None)]
