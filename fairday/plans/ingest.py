@@ -16,7 +16,7 @@ from ..operators import forecast as FC, merge as M
 from ..operators.base import has_scoring_inputs
 from ..operators.locations import geocode
 from ..schemas import RAW_COLUMNS, RAW_FIELDS, SCORED_COLUMNS
-from ..session import fresh_dir
+from ..session import fresh_dir, shared_root
 from ..sources import landed as L
 from ..sources.payloads import parse_payloads, slot_rows
 from ..sources.sinks import read_day_partitions, write_day_partitions, write_snapshot
@@ -35,23 +35,25 @@ RAW_TABLE_SCHEMA = T.StructType([T.StructField("fetch_id", T.LongType())]
                                 + [T.StructField("run_date", T.DateType())])
 
 
-def extract_and_land(payloads: DataFrame, out: str) -> tuple[str, str]:
+def extract_and_land(payloads: DataFrame, out: str) -> DataFrame:
     """Write raw daily rows and quarantined fetches as day partitions under ``out``.
 
     Whole run dates are recomputed from the landed payloads, so a rerun replaces a date's
-    partition with every city landed for it; other dates are kept.
+    partition with every city landed for it; other dates are kept.  Returns the raw rows
+    (fetch_id plus 20 columns), checkpointed so that callers do not parse payloads again.
     """
+    shared_root(payloads.sparkSession)
     classified = FC.classify_fetches(payloads).persist()
     try:
-        raw = FC.daily_rows(classified).withColumn("run_date", F.to_date("timestamp"))
-        write_day_partitions(raw, f"{out}/raw")
+        raw = FC.daily_rows(classified).checkpoint(eager=True)
+        write_day_partitions(raw.withColumn("run_date", F.to_date("timestamp")), f"{out}/raw")
         rejects = classified.where(F.col("reject_reason").isNotNull()).select(
             "fetch_id", "run_ts", F.col("reject_reason").alias("reason"), "payload", "error",
             F.to_date("run_ts").alias("run_date"), "city")
         write_day_partitions(rejects, f"{out}/quarantine")
     finally:
         classified.unpersist()
-    return f"{out}/raw", f"{out}/quarantine"
+    return raw
 
 
 def read_raw(spark: SparkSession, path: str) -> DataFrame:
@@ -61,9 +63,7 @@ def read_raw(spark: SparkSession, path: str) -> DataFrame:
 def extract_daily_forecasts(spark, root, out: str | None = None):
     """Each landed fetch reduced to one raw daily row for its run date (slot means, voted condition)."""
     target = _out(spark, out, "forecast-extract")
-    payloads = read_table(spark, root, "forecast_payloads")
-    extract_and_land(payloads, target)
-    return FC.extract_daily_forecasts(payloads)
+    return extract_and_land(read_table(spark, root, "forecast_payloads"), target)
 
 
 def reject_bad_payloads(spark, root):

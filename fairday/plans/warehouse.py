@@ -18,7 +18,6 @@ from ..schemas import SCORED_COLUMNS, SCORED_SCHEMA
 from ..session import fresh_dir
 from ..sources.sinks import VersionedTables, write_day_partitions
 from ..sources.tables import read_table
-from ..operators import forecast as FC
 from .ingest import extract_and_land
 
 
@@ -335,8 +334,7 @@ def daily_run(spark, root, first: str | None = None, last: str | None = None, ou
         payloads = payloads.where(run_date >= F.lit(dt.date.fromisoformat(first)))
     if last:
         payloads = payloads.where(run_date <= F.lit(dt.date.fromisoformat(last)))
-    extract_and_land(payloads, f"{base}/landing")
-    raw = FC.extract_daily_forecasts(payloads)
+    raw = extract_and_land(payloads, f"{base}/landing")
     scored = with_scores(raw.where(has_scoring_inputs())).select(*SCORED_COLUMNS).persist()
     write_day_partitions(scored.withColumn("run_date", F.to_date("timestamp")), f"{base}/scored")
 
