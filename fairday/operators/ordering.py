@@ -18,7 +18,7 @@ from __future__ import annotations
 
 from pyspark.sql import Column, DataFrame, Window, functions as F
 
-from ..session import shared_root, shuffle_partitions
+from ..session import shared_root
 
 
 def _as_col(c: str | Column) -> Column:
@@ -35,9 +35,10 @@ def running_position(df: DataFrame, order: list[str | Column], groups: list[str]
     positions are reproducible when a task is retried.
     """
     groups = list(groups)
-    n = num_partitions or shuffle_partitions(df.sparkSession)
     keys = [F.col(g) for g in groups] + [_as_col(c) for c in order]
-    ranged = df.repartitionByRange(n, *keys).sortWithinPartitions(*keys)
+    # Without a fixed count adaptive execution may merge adjacent ranges, which keeps the order.
+    ranged = (df.repartitionByRange(num_partitions, *keys) if num_partitions else df.repartitionByRange(*keys))
+    ranged = ranged.sortWithinPartitions(*keys)
     tagged = ranged.withColumns({"_pid": F.spark_partition_id(), "_mid": F.monotonically_increasing_id()})
     w_expr = F.col(weight) if weight else F.lit(1)
     tagged = tagged.withColumn("_w", w_expr.cast("long"))

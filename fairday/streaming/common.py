@@ -39,3 +39,4 @@ def run_available(stream: DataFrame, batch_fn: Callable[[DataFrame, int], None],
     q = writer.trigger(availableNow=True).start()
     q.awaitTermination()
     return q
+

@@ -1,9 +1,11 @@
 """Streaming monthly comfort statistics per city.
 
-Rows are deduplicated with state bounded by a watermark on ``extracted_at`` (repeats of a
-row carry the same extraction time, and rows arrive in extraction order), then scored and
-summed per (city, month) in a stateful aggregation.  Each micro-batch writes the groups
-it changed; the latest version of each group across batches is the current table.
+Each micro-batch keeps its complete, distinct rows, drops rows an earlier batch already
+counted (identified by a digest of the whole row and compared only within the same
+extraction month, thanks to partitioning), and appends per-(city, month) partial sums of
+the rest.  The current statistics are the sums over all committed batches.  No watermark
+is involved, so a row arriving late is counted when it arrives, and a repeat arriving in a
+later batch is still counted once.  A replayed batch overwrites its own epoch folders.
 """
 
 from __future__ import annotations
@@ -13,41 +15,54 @@ from pyspark.sql import DataFrame, SparkSession, functions as F
 from ..functions.calendar import month_name
 from ..functions.scoring import LIVE, comfort_flags, comfort_tenths, ideal_day
 from ..operators.base import has_scoring_inputs, mean_score, ratio
-from ..operators.merge import keep_last_per_key
 from ..schemas import RAW_COLUMNS
-from .common import epoch_folder, read_epochs
+from .common import epoch_folder, read_epochs, run_available
 
-DEDUP_DELAY = "2 days"
 
+def _digest() -> F.Column:
+    return F.sha2(F.to_json(F.struct(*RAW_COLUMNS)), 256)
 
-def monthly_updates(stream: DataFrame) -> DataFrame:
-    rows = stream.select(*RAW_COLUMNS).where(has_scoring_inputs())
-    rows = (rows.withColumn("_wm", F.col("extracted_at").cast("timestamp"))
-            .withWatermark("_wm", DEDUP_DELAY).dropDuplicatesWithinWatermark(RAW_COLUMNS))
-    scored = rows.withColumns(comfort_flags(profile=LIVE))
-    scored = scored.select("city", F.month("timestamp").cast("int").alias("month_no"),
-                           comfort_tenths(LIVE).alias("tenths"), ideal_day(LIVE).alias("ideal"))
-    return scored.groupBy("city", "month_no").agg(
-        F.sum("tenths").alias("tenths_sum"), F.count_if("ideal").alias("ideal_days"),
-        F.count(F.lit(1)).alias("total_days"))
 
-
-def run_monthly(stream: DataFrame, out: str, checkpoint: str) -> None:
+def monthly_batch(out: str):
     def process(batch: DataFrame, epoch_id: int) -> None:
-        batch.write.mode("overwrite").parquet(epoch_folder(out, epoch_id))
+        spark = batch.sparkSession
+        rows = batch.select(*RAW_COLUMNS).where(has_scoring_inputs()).dropDuplicates()
+        rows = rows.withColumns({"_k": _digest(), "_xm": F.date_format("extracted_at", "yyyy-MM")}).persist()
+        try:
+            fresh = rows
+            earlier = read_epochs(spark, f"{out}/seen", before=epoch_id)
+            if earlier is not None:
+                months = [r[0] for r in rows.select("_xm").distinct().collect()]
+                seen = earlier.where(F.col("_xm").isin(months)).select("_k", "_xm")
+                fresh = rows.join(seen, ["_k", "_xm"], "left_anti")
+            fresh = fresh.persist()
+            fresh.select("_k", "_xm").write.mode("overwrite").partitionBy("_xm").parquet(
+                epoch_folder(f"{out}/seen", epoch_id))
+            scored = fresh.withColumns(comfort_flags(profile=LIVE)).select(
+                "city", F.month("timestamp").cast("int").alias("month_no"),
+                comfort_tenths(LIVE).alias("tenths"), ideal_day(LIVE).alias("ideal"))
+            sums = scored.groupBy("city", "month_no").agg(
+                F.sum("tenths").alias("tenths_sum"), F.count_if("ideal").alias("ideal_days"),
+                F.count(F.lit(1)).alias("total_days"))
+            sums.write.mode("overwrite").parquet(epoch_folder(f"{out}/sums", epoch_id))
+            fresh.unpersist()
+        finally:
+            rows.unpersist()
+    return process
 
-    q = (monthly_updates(stream).writeStream.outputMode("update").foreachBatch(process)
-         .option("checkpointLocation", checkpoint).trigger(availableNow=True).start())
-    q.awaitTermination()
+
+def run_monthly(stream: DataFrame, out: str, checkpoint: str) -> None:
+    run_available(stream, monthly_batch(out), checkpoint)
 
 
 def current(spark: SparkSession, out: str) -> DataFrame:
-    log = read_epochs(spark, out)
-    if log is None:
+    sums = read_epochs(spark, f"{out}/sums")
+    if sums is None:
         return spark.createDataFrame([], "city string, month string, avg_comfort_score double, "
                                          "ideal_day_pct double, total_days bigint")
-    latest = keep_last_per_key(log.withColumnRenamed("epoch", "_epoch"), keys=("city", "month_no"),
-                               precedence=("_epoch",))
-    return latest.select("city", month_name("month_no").alias("month"),
-                         mean_score("tenths_sum", "total_days").alias("avg_comfort_score"),
-                         ratio("ideal_days", "total_days").alias("ideal_day_pct"), "total_days")
+    total = sums.groupBy("city", "month_no").agg(
+        F.sum("tenths_sum").alias("tenths_sum"), F.sum("ideal_days").alias("ideal_days"),
+        F.sum("total_days").alias("total_days"))
+    return total.select("city", month_name("month_no").alias("month"),
+                        mean_score("tenths_sum", "total_days").alias("avg_comfort_score"),
+                        ratio("ideal_days", "total_days").alias("ideal_day_pct"), "total_days")
