@@ -41,7 +41,11 @@ def total_ideal_days(rows: DataFrame) -> DataFrame:
 
 
 def _positions(df: DataFrame, order) -> DataFrame:
-    """Positions over an already aggregated, small table (one row per city or month)."""
+    """Positions over an already aggregated table of one row per city or month.
+
+    The window has no partition key, so it runs in one task; that is bounded by the number
+    of cities, never by the number of readings.
+    """
     return df.withColumn("position", F.row_number().over(Window.orderBy(*order)).cast("int"))
 
 

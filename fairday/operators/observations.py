@@ -80,6 +80,11 @@ def impute_city_median(daily: DataFrame, columns=IMPUTED_COLUMNS) -> DataFrame:
 
 
 def list_cities(daily: DataFrame) -> DataFrame:
+    """Distinct city names with their code-point rank.
+
+    The ranking window runs over the distinct names only (one row per configured city),
+    after the distinct has been computed in parallel.
+    """
     cities = daily.select("city").distinct()
     return cities.withColumn("position", F.row_number().over(Window.orderBy("city")).cast("int"))
 
