@@ -11,6 +11,8 @@ from fairday.operators.base import scoring_base
 from fairday.operators.observations import rolling_ideal_days, temperature_category
 from fairday.schemas import RAW_SCHEMA
 
+from .conftest import assert_same_rows
+
 
 def _daily(spark, measures, start=dt.datetime(2024, 7, 1, 6)):
     rows = []
@@ -85,3 +87,15 @@ def test_monthly_grid_has_twelve_months(spark):
     base = scoring_base(_daily(spark, [(24, 0, 3, 50)]))
     rows = monthly.monthly_comfort_profile(base).collect()
     assert len(rows) == 12 and sum(r["avg_comfort_score"] is not None for r in rows) == 1
+
+
+def test_results_do_not_depend_on_partitioning(spark):
+    import os
+    from pyspark.sql import functions as F
+    root = os.path.join(os.environ["TEST_DATA_DIR"], "sf0.01")
+    daily = spark.read.parquet(f"{root}/daily_readings.parquet")
+    shuffled = daily.repartition(7, F.rand(seed=3)).union(daily.limit(0))
+    for make in (lambda d: monthly.rank_months(monthly.monthly_comfort_stats(scoring_base(d))),
+                 lambda d: rolling_ideal_days(scoring_base(d))):
+        # Comfort means are exact; plain means of measures may differ in the last bit.
+        assert_same_rows([tuple(r) for r in make(daily).collect()], [tuple(r) for r in make(shuffled).collect()])
