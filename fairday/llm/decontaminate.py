@@ -22,14 +22,15 @@ import pandas as pd
 from pyspark import SparkContext
 from pyspark.sql import DataFrame, functions as F
 
-BLOCK = 16             # words; windows of 2 and of 4 blocks are compared, one at every block
+BLOCK = 16             # words; windows of 2 and of 4 blocks are compared, each half over the one before
 CHUNK_WORDS = 400_000
 MEMO_ENTRIES = 1_000_000
 _EDGES = re.compile(r"^[\W_]+|[\W_]+$")
 
 
 def normal(word: str) -> str:
-    return _EDGES.sub("", word.lower())
+    word = word.lower()
+    return word if word[:1].isalnum() and word[-1:].isalnum() else _EDGES.sub("", word)
 
 
 class Columns(dict):
@@ -232,7 +233,7 @@ def _search(texts: DataFrame, items: list[Item], rank: int, least_cosine: float,
                     if step == 2:
                         continue
                     length = np.linalg.norm(sums, axis=1)
-                    some = np.flatnonzero(length > 1e-6)
+                    some = np.flatnonzero((length > 1e-6) & (at % ((step + 1) // 2) == 0))
                     for part in np.array_split(some, len(some) // 20_000 + 1):
                         hits = np.argwhere(sums[part] @ wanted.T >= least_cosine * length[part][:, None])
                         near.update((int(owner[b]), int(i), int(b)) for b, i in zip(part[hits[:, 0]], hits[:, 1]))
@@ -254,8 +255,8 @@ def _search(texts: DataFrame, items: list[Item], rank: int, least_cosine: float,
     return texts.mapInPandas(search, f"doc_id long, item_id {id_type}, common_share double, answer_share double")
 
 
-def find_leaks(docs: DataFrame, benchmark: DataFrame, rank: int = 64, least_cosine: float = 0.45,
-               least_common: float = 0.6, least_answer: float = 0.5, most_common_share: float = 0.03,
+def find_leaks(docs: DataFrame, benchmark: DataFrame, rank: int = 128, least_cosine: float = 0.6,
+               least_common: float = 0.6, least_answer: float = 0.5, most_common_share: float = 0.003,
                block_items: int = 5_000) -> DataFrame:
     """Documents that hold a benchmark item, word for word or retold.
 
