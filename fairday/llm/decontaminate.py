@@ -16,6 +16,7 @@ from __future__ import annotations
 import re
 from collections.abc import Iterator
 from dataclasses import dataclass
+from itertools import repeat
 
 import numpy as np
 import pandas as pd
@@ -24,27 +25,15 @@ from pyspark.sql import DataFrame, functions as F
 
 BLOCK = 16             # words; windows of 2 and of 4 blocks are compared, each half over the one before
 CHUNK_WORDS = 400_000
-MEMO_ENTRIES = 1_000_000
-_EDGES = re.compile(r"^[\W_]+|[\W_]+$")
+MARKS = ".,;:!?\"'()[]{}<>*#$%&|_…“”„‘’«»¿¡"
 
 
-def normal(word: str) -> str:
-    word = word.lower()
-    return word if word[:1].isalnum() and word[-1:].isalnum() else _EDGES.sub("", word)
-
-
-class Columns(dict):
-    """Vocabulary column of a raw word, or -1; remembers what it has looked up."""
-
-    def __init__(self, vocabulary: dict[str, int]):
-        super().__init__()
-        self.vocabulary = vocabulary
-
-    def __missing__(self, word: str) -> int:
-        column = self.vocabulary.get(normal(word), -1)
-        if len(self) < MEMO_ENTRIES:
-            self[word] = column
-        return column
+def normal_words(text: str) -> list[str]:
+    """The words in lower case and without marks."""
+    text = text.lower()
+    for mark in MARKS:
+        text = text.replace(mark, "")
+    return text.split()
 
 
 @dataclass
@@ -57,7 +46,7 @@ class Chunk:
     column: np.ndarray
 
 
-def chunks(texts: pd.Series, columns: Columns) -> Iterator[Chunk]:
+def chunks(texts: pd.Series, vocabulary: dict[str, int]) -> Iterator[Chunk]:
     rows, first, found, at, held = [], [], [], 0, 0
 
     def chunk() -> Chunk:
@@ -65,10 +54,10 @@ def chunks(texts: pd.Series, columns: Columns) -> Iterator[Chunk]:
         return Chunk(list(rows), np.array(first), at, both[0], both[1])
 
     for row, text in enumerate(texts):
-        words = (text or "").split()
+        words = normal_words(text or "")
         if not words:
             continue
-        ids = np.fromiter(map(columns.__getitem__, words), np.int64, len(words))
+        ids = np.fromiter(map(vocabulary.get, words, repeat(-1)), np.int64, len(words))
         known = np.flatnonzero(ids >= 0)
         rows.append(row)
         first.append(at)
@@ -112,10 +101,9 @@ def word_weights(texts: DataFrame, vocabulary: dict[str, int]) -> tuple[np.ndarr
     shared = SparkContext.getOrCreate().broadcast(vocabulary)
 
     def count(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        columns = Columns(shared.value)
         total = np.zeros(len(shared.value) + 1)
         for batch in batches:
-            for c in chunks(batch["text"], columns):
+            for c in chunks(batch["text"], shared.value):
                 once = np.unique(c.block // 2 * len(total) + c.column)
                 total += np.bincount(once % len(total), minlength=len(total))
                 total[-1] += c.n_blocks / 2
@@ -138,9 +126,9 @@ def latent_basis(texts: DataFrame, vocabulary: dict[str, int], idf: np.ndarray,
 
     def multiply(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         words, weight, test = shared.value
-        columns, total = Columns(words), np.zeros((size, width))
+        total = np.zeros((size, width))
         for batch in batches:
-            for c in chunks(batch["text"], columns):
+            for c in chunks(batch["text"], words):
                 passage, value = c.block // 2, weight[c.column]
                 n = c.n_blocks // 2 + 1
                 length = np.sqrt(np.bincount(passage, weights=value * value, minlength=n))
@@ -187,13 +175,13 @@ def common_words(places: dict[str, int], n: int, words: list[str]) -> int:
 
 def make_item(item_id: object, text: str, answer: str | None) -> Item | None:
     """Without a given answer, the item's last sentence of two words or more stands for it."""
-    words = [w for w in map(normal, text.split()) if w]
+    words = normal_words(text)
     if not words:
         return None
     if not (answer or "").strip():
         sentences = [s for s in re.split(r"(?<=[.!?])\s+|\n", text) if len(s.split()) > 1]
         answer = sentences[-1] if sentences else text
-    last = [w for w in map(normal, answer.split()) if w] or words
+    last = normal_words(answer) or words
     return Item(item_id, _places(words), len(words), _places(last), len(last))
 
 
@@ -219,10 +207,9 @@ def _search(texts: DataFrame, items: list[Item], rank: int, least_cosine: float,
 
     def search(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         words_of, latent, wanted, own_items = shared.value
-        columns = Columns(words_of)
         for batch in batches:
             found: dict[tuple[int, int], tuple[float, float]] = {}
-            for c in chunks(batch["text"], columns):
+            for c in chunks(batch["text"], words_of):
                 z = _sum_by(c.block, latent[c.column], c.n_blocks + 4)
                 owner = np.repeat(np.arange(len(c.rows)), np.diff(np.r_[c.first_block, c.n_blocks]))
                 owner = np.r_[owner, [-1] * 4]
@@ -240,9 +227,9 @@ def _search(texts: DataFrame, items: list[Item], rank: int, least_cosine: float,
                 last, words = -1, []
                 for doc, i, b in sorted(near):
                     if doc != last:
-                        last, words = doc, batch["text"].iat[c.rows[doc]].split()
+                        last, words = doc, normal_words(batch["text"].iat[c.rows[doc]])
                     it, start = own_items[i], (b - int(c.first_block[doc])) * BLOCK
-                    around = [normal(w) for w in words[max(0, start - it.n_words):start + 4 * BLOCK + it.n_words]]
+                    around = words[max(0, start - it.n_words):start + 4 * BLOCK + it.n_words]
                     common = common_words(it.places, it.n_words, around) / it.n_words
                     key = (c.rows[doc], i)
                     if common >= least_common and common > found.get(key, (0,))[0]:
@@ -262,7 +249,7 @@ def find_leaks(docs: DataFrame, benchmark: DataFrame, rank: int = 128, least_cos
 
     ``benchmark`` has ``item_id, text`` and may have ``answer``.  Returns a row for each document
     and item: ``doc_id, item_id, common_share`` (of the item's words, found in order) and
-    ``answer_share``.  Words are compared in lower case without marks around them.  Null and empty
+    ``answer_share``.  Words are compared in lower case and without marks.  Null and empty
     texts hold nothing and leak nowhere; without items the result is empty.  Repeated documents
     each get their rows.  Other columns are ignored.
     """
