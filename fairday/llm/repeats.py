@@ -35,7 +35,7 @@ from .suffix_order import blind_trie, common_prefix, sort_strings
 WINDOW = 256
 PIECE = 1 << 20
 TILE = 32_768
-KEY = ["k", "f1", "f2"]
+KEY = ["k", "f"]
 
 
 def anchors(data: bytes, length: int) -> np.ndarray:
@@ -77,12 +77,11 @@ def _find_anchors(length: int):
                 for p in at.tolist():
                     left = min(p, WINDOW - 1)
                     keys.append(xxhash.xxh64_intdigest(data[p:p + base]))
-                    around.append(xxhash.xxh3_128_digest(data[p - left:p + length], left))
+                    around.append(xxhash.xxh3_64_intdigest(data[p - left:p + length], left))
             if ids:
-                both = np.frombuffer(b"".join(around), np.int64).reshape(-1, 2)
                 yield pd.DataFrame({"doc_id": np.concatenate(ids), "pos": np.concatenate(places),
                                     "end": np.concatenate(ends), "k": np.array(keys, np.uint64).view(np.int64),
-                                    "f1": both[:, 0], "f2": both[:, 1]})
+                                    "f": np.array(around, np.uint64).view(np.int64)})
 
     return find
 
@@ -159,7 +158,7 @@ def repeated_spans(docs: DataFrame, length: int = 400) -> DataFrame:
     spark = docs.sparkSession
     texts = docs.select("doc_id", "text").where(F.col("doc_id").isNotNull() & (F.octet_length("text") >= length))
     place = fresh_dir(spark, "anchors")
-    texts.mapInPandas(_find_anchors(length), "doc_id long, pos int, end int, k long, f1 long, f2 long").write.parquet(place)
+    texts.mapInPandas(_find_anchors(length), "doc_id long, pos int, end int, k long, f long").write.parquet(place)
     every = spark.read.parquet(place)
     again = every.groupBy("k").count().where("count > 1").select("k")
     shared = every.join(again, "k", "left_semi").checkpoint()
