@@ -23,9 +23,11 @@ def parse_bool_text(text: str | Column) -> Column:
 
 
 def parse_double_text(text: str | Column) -> Column:
-    return F.trim(col_of(text)).try_cast("double")
+    """Decimal text to a double; a trailing type letter, as in '12d', is not a number."""
+    t = F.trim(col_of(text))
+    return F.when(~t.rlike(r"(?i)[\d.][df]$"), t.try_cast("double"))
 
 
 def parse_int_text(text: str | Column) -> Column:
     """Integers, also when written as '2025.0'."""
-    return F.trim(col_of(text)).try_cast("double").try_cast("int")
+    return parse_double_text(text).try_cast("int")

@@ -110,14 +110,18 @@ def city_ideal_days_by_month(rows: DataFrame, city: str | None = None, year: int
         "ideal_days", "change")
 
 
+#: Yearly means are sums of tenths; smaller slopes than this come from rounding alone.
+FLAT_SLOPE = 1e-9
+
+
 def city_comfort_trend(rows: DataFrame, city: str | None = None) -> DataFrame:
     """Least-squares slope of yearly mean score on year; NULL with a single year."""
     yearly = city_comfort_by_year(rows, city)
     trend = yearly.groupBy("city").agg(
         F.regr_slope(F.col("avg_comfort_score"), F.col("year").cast("double")).alias("slope"),
         F.count(F.lit(1)).alias("years"))
-    direction = (F.when(F.col("slope") > 0, "rising").when(F.col("slope") < 0, "falling")
-                 .when(F.col("slope") == 0, "flat"))
+    direction = (F.when(F.abs("slope") < FLAT_SLOPE, "flat").when(F.col("slope") > 0, "rising")
+                 .when(F.col("slope") < 0, "falling"))
     return trend.select("city", "slope", direction.alias("direction"), "years")
 
 

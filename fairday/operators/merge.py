@@ -29,7 +29,7 @@ def landed_scored_rows(landed: DataFrame) -> DataFrame:
 
 def with_keys(rows: DataFrame) -> DataFrame:
     city_ok = F.col("city").isNotNull() & (F.col("city") != "")
-    ts_ok = F.col("timestamp_text").isNotNull() & (F.trim("timestamp_text") != "")
+    ts_ok = F.col("timestamp_text").isNotNull() & (F.col("timestamp_text") != "")
     return rows.where(F.col("_has_keys") & city_ok & ts_ok)
 
 

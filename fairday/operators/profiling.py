@@ -135,6 +135,10 @@ def density_curve(daily: DataFrame, column: str = "temp_C", points: int = 200, p
     return kernel_density(vc, stats, ["_g"], points, pad).drop("_g")
 
 
+#: A value on a fence is inside, also where the fence is off by rounding.
+FENCE_ROUNDING = 1e-9
+
+
 def box_statistics(daily: DataFrame, metrics=("rain_1d", "comfort_score")) -> DataFrame:
     """Per city and metric: quartiles, whiskers within 1.5 IQR and outlier counts."""
     base = scoring_base(daily)
@@ -143,7 +147,8 @@ def box_statistics(daily: DataFrame, metrics=("rain_1d", "comfort_score")) -> Da
     vc = value_counts(long, ["city", "metric"], "value")
     q = exact_quantiles(vc, ["city", "metric"], {"q1": 0.25, "median": 0.5, "q3": 0.75})
     q = q.withColumn("iqr", F.col("q3") - F.col("q1")).withColumns({
-        "_lo": F.col("q1") - 1.5 * F.col("iqr"), "_hi": F.col("q3") + 1.5 * F.col("iqr")})
+        "_lo": F.col("q1") - 1.5 * F.col("iqr") - FENCE_ROUNDING,
+        "_hi": F.col("q3") + 1.5 * F.col("iqr") + FENCE_ROUNDING})
     j = vc.join(q.select("city", "metric", "_lo", "_hi"), ["city", "metric"])
     inside = (F.col("value") >= F.col("_lo")) & (F.col("value") <= F.col("_hi"))
     w = j.groupBy("city", "metric").agg(

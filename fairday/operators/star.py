@@ -5,22 +5,19 @@ fresh ids above the current maximum, existing ids never change, and a fact is ad
 for a (city, date) that has none yet.  Two rows of one load on the same city-day both
 load (the integrity audit reports them as a warning).  New ids are positions in natural
 key order computed by :func:`running_position`, so no table passes through one task.
-Dimension joins broadcast a dimension only after checking its row count.
+Whether a dimension is broadcast to a join is left to adaptive execution.
 """
 
 from __future__ import annotations
 
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame, Window, functions as F
+from pyspark.sql import DataFrame, functions as F
 
 from ..functions.scoring import tenths_from_score
 from ..schemas import FACT_MEASURES, FIELD_TYPES
 from .ordering import row_hash, running_position
 
-# Dimensions at or below this many rows are broadcast to the fact join.
-BROADCAST_MAX_ROWS = 2_000_000
-
 DIM_CITY_SCHEMA = "city_id bigint, city_name string"
 DIM_DATE_SCHEMA = "date_id bigint, date_value date, year int, month string, day_of_week string"
 DIM_WEATHER_SCHEMA = "weather_id bigint, weather_main string, weather_description string"
@@ -44,25 +41,12 @@ class Star:
                     spark.createDataFrame([], DIM_WEATHER_SCHEMA), spark.createDataFrame([], FACT_SCHEMA))
 
 
-def maybe_broadcast(df: DataFrame, max_rows: int = BROADCAST_MAX_ROWS) -> DataFrame:
-    """Broadcast hint only when the table is proven small; otherwise a shuffled join."""
-    return F.broadcast(df) if df.count() <= max_rows else df
-
-
 def _max_id(df: DataFrame, col: str) -> int:
     return int(df.agg(F.max(col)).first()[0] or 0)
 
 
-# New keys up to this many are numbered by one window in one task; more go distributed.
-SMALL_NUMBERING_ROWS = 200_000
-
-
 def _new_ids(candidates: DataFrame, order: list, id_col: str, start: int) -> DataFrame:
-    if candidates.count() <= SMALL_NUMBERING_ROWS:
-        cols = [F.col(c) if isinstance(c, str) else c for c in order]
-        pos = candidates.withColumn("_pos", F.row_number().over(Window.orderBy(*cols)))
-    else:
-        pos = running_position(candidates, order=order, out="_pos")
+    pos = running_position(candidates, order=order, out="_pos")
     return pos.withColumn(id_col, F.col("_pos") + F.lit(start)).drop("_pos")
 
 
@@ -108,9 +92,9 @@ def new_fact_rows(rows: DataFrame, dim_city: DataFrame, dim_date: DataFrame, dim
     The weather id is joined with plain equality, so a row with a NULL label gets none.
     """
     r = _dated(rows).withColumn("_year", F.year("date_value").cast("int"))
-    cities = maybe_broadcast(dim_city.select(F.col("city_name").alias("city"), "city_id"))
-    days = maybe_broadcast(dim_date.select("date_value", "date_id"))
-    conds = maybe_broadcast(dim_weather)
+    cities = dim_city.select(F.col("city_name").alias("city"), "city_id")
+    days = dim_date.select("date_value", "date_id")
+    conds = dim_weather
     keyed = (r.join(cities, "city").join(days, "date_value")
              .join(conds, ["weather_main", "weather_description"], "left"))
     # Only fact segments of the years being loaded can hold these city-days (partition pruning).

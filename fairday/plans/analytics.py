@@ -299,8 +299,8 @@ FROM full_grid"""
 CITY_COMFORT_TREND_SQL = SCORED_BASE_SQL + """,
 per AS (SELECT city, yr, sum(tenths)::DOUBLE / (10 * count(*)) AS a FROM scored GROUP BY city, yr)
 SELECT city, regr_slope(a, yr) AS slope,
-  CASE WHEN regr_slope(a, yr) > 0 THEN 'rising' WHEN regr_slope(a, yr) < 0 THEN 'falling'
-       WHEN regr_slope(a, yr) = 0 THEN 'flat' END AS direction,
+  CASE WHEN abs(regr_slope(a, yr)) < 1e-9 THEN 'flat' WHEN regr_slope(a, yr) > 0 THEN 'rising'
+       WHEN regr_slope(a, yr) < 0 THEN 'falling' END AS direction,
   count(*) AS years
 FROM per GROUP BY city"""
 

@@ -109,9 +109,9 @@ long AS (
 q AS (SELECT city, metric, count(*) AS n, quantile_cont(value, 0.25) AS q1, quantile_cont(value, 0.5) AS median,
              quantile_cont(value, 0.75) AS q3 FROM long GROUP BY city, metric)
 SELECT q.city, q.metric, n, q1, median, q3,
-  min(value) FILTER (WHERE value >= q1 - 1.5 * (q3 - q1) AND value <= q3 + 1.5 * (q3 - q1)) AS whisker_low,
-  max(value) FILTER (WHERE value >= q1 - 1.5 * (q3 - q1) AND value <= q3 + 1.5 * (q3 - q1)) AS whisker_high,
-  count(*) FILTER (WHERE value < q1 - 1.5 * (q3 - q1) OR value > q3 + 1.5 * (q3 - q1)) AS outliers
+  min(value) FILTER (WHERE value >= q1 - 1.5 * (q3 - q1) - 1e-9 AND value <= q3 + 1.5 * (q3 - q1) + 1e-9) AS whisker_low,
+  max(value) FILTER (WHERE value >= q1 - 1.5 * (q3 - q1) - 1e-9 AND value <= q3 + 1.5 * (q3 - q1) + 1e-9) AS whisker_high,
+  count(*) FILTER (WHERE value < q1 - 1.5 * (q3 - q1) - 1e-9 OR value > q3 + 1.5 * (q3 - q1) + 1e-9) AS outliers
 FROM q JOIN long USING (city, metric) GROUP BY q.city, q.metric, n, q1, median, q3"""
 
 WIND_DISTRIBUTION_SQL = """

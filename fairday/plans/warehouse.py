@@ -116,9 +116,8 @@ class HistoryStore:
             keep = [p for p in old if self.year_of(p) not in touched]
             current = self.read([p for p in old if self.year_of(p) in touched])
             merged = M.merge_history(current, new_rows, with_seq=False)
-            version = marker["version"] + 1
-            written = self.write_years(merged, version)
-            self.versions.publish(version, {"history": sorted(keep + list(written.values()))}, label)
+            written = self.write_years(merged, marker["version"] + 1)
+            self.promote(keep + list(written.values()), label)
             return touched
         finally:
             new_rows.unpersist()

@@ -10,6 +10,7 @@ written out before they are read twice, because recomputing this step fetches ag
 from __future__ import annotations
 
 import datetime as dt
+import hashlib
 import json
 import urllib.error
 import urllib.parse
@@ -20,7 +21,8 @@ import pandas as pd
 from pyspark.sql import DataFrame
 
 REQUEST_TIMEOUT_S = 10
-PAYLOAD_SCHEMA = "city string, run_ts timestamp_ntz, payload string, error string"
+PAYLOAD_SCHEMA = ("fetch_id long, city string, run_ts timestamp_ntz, payload string, error string, "
+                  "landed_at timestamp_ntz")
 
 Transport = Callable[[str, float, float], str]
 
@@ -38,6 +40,12 @@ def http_transport(api_key: str | None, base_url: str | None, units: str = "metr
     return fetch
 
 
+def fetch_number(name: str, lat: float, lon: float, run_ts: dt.datetime) -> int:
+    """The same positive number for each fetch of one location and run."""
+    text = f"{name}|{lat}|{lon}|{run_ts.isoformat()}"
+    return int.from_bytes(hashlib.sha256(text.encode()).digest()[:8]) >> 1
+
+
 def _fetch_partitions(transport: Transport, run_ts: dt.datetime) -> Callable[[Iterator[pd.DataFrame]], Iterator[pd.DataFrame]]:
     def run(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for batch in batches:
@@ -51,13 +59,14 @@ def _fetch_partitions(transport: Transport, run_ts: dt.datetime) -> Callable[[It
                         payload = transport(name, float(lat), float(lon))
                     except Exception as exc:  # each failure is recorded as data for its location
                         error = f"{type(exc).__name__}: {exc}"
-                out.append((name, run_ts, payload, error))
-            yield pd.DataFrame(out, columns=["city", "run_ts", "payload", "error"])
+                landed = dt.datetime.now(dt.timezone.utc).replace(tzinfo=None)
+                out.append((fetch_number(name, lat, lon, run_ts), name, run_ts, payload, error, landed))
+            yield pd.DataFrame(out, columns=["fetch_id", "city", "run_ts", "payload", "error", "landed_at"])
     return run
 
 
 def fetch_forecasts(locations: DataFrame, transport: Transport, run_ts: dt.datetime,
                     sessions: int = 4) -> DataFrame:
-    """One landed row per location: ``city, run_ts, payload, error``."""
+    """One landed row per location: ``fetch_id, city, run_ts, payload, error, landed_at``."""
     spread = locations.select("name", "lat", "lon").repartition(sessions)
     return spread.mapInPandas(_fetch_partitions(transport, run_ts), PAYLOAD_SCHEMA)

@@ -16,6 +16,15 @@ from ..functions.timestamps import parse_bool_text, parse_double_text, parse_int
 LINE_BREAK = r"\r?\n"
 
 
+# A CSV record ends at a line break outside double quotes.
+CSV_RECORD = r'(?:[^"\r\n]++|"[^"]*+"|"|\r(?!\n))++'
+
+
+def csv_records(content: Column) -> Column:
+    """The non-empty records of a CSV text, quoted line breaks included."""
+    return F.regexp_extract_all(content, F.lit(CSV_RECORD), F.lit(0))
+
+
 def select_files(landed: DataFrame, folder: str, suffixes=(".csv",)) -> DataFrame:
     """Landed files under a ``/<folder>/`` path segment with one of the suffixes."""
     cond = F.col("path").contains(f"/{folder}/")
@@ -36,14 +45,14 @@ def csv_fields(line: Column) -> Column:
 
     def unquote(t: Column) -> Column:
         quoted = t.startswith('"') & t.endswith('"') & (F.length(t) >= 2)
-        inner = F.regexp_replace(F.regexp_extract(t, r'^"(.*)"$', 1), '""', '"')
+        inner = F.regexp_replace(F.regexp_extract(t, r'(?s)^"(.*)"$', 1), '""', '"')
         return F.nullif(F.when(quoted, inner).otherwise(t), F.lit(""))
 
     return F.transform(tokens, unquote)
 
 
 def _header_names(lines: Column) -> Column:
-    header = F.regexp_replace(F.element_at(lines, 1), "^\\ufeff", "")
+    header = F.regexp_replace(F.coalesce(F.get(lines, F.lit(0)), F.lit("")), "^\\ufeff", "")
     return F.transform(csv_fields(header), lambda x: F.trim(x))
 
 
@@ -68,7 +77,7 @@ def csv_rows(files: DataFrame, fields: list[tuple[str, T.DataType]], keep_text:
     in ``fields`` typed (NULL when the file lacks it) and ``<name>_text`` for names in
     ``keep_text``.  Blank lines are skipped; unknown columns are ignored.
     """
-    per_file = files.select("path", *carry, F.split(F.col("content"), LINE_BREAK).alias("_lines"))
+    per_file = files.select("path", *carry, csv_records(F.col("content")).alias("_lines"))
     per_file = per_file.withColumn("_names", _header_names(F.col("_lines")))
     per_file = per_file.withColumns({f"_i_{n}": F.array_position("_names", n).cast("int") for n, _ in fields})
     has_city = F.array_contains("_names", "city")
@@ -89,7 +98,7 @@ def csv_rows(files: DataFrame, fields: list[tuple[str, T.DataType]], keep_text:
 
 def csv_file_summary(files: DataFrame) -> DataFrame:
     """Per file: data line count and whether the header names city and timestamp."""
-    f = files.select("path", F.split(F.col("content"), LINE_BREAK).alias("_lines"))
+    f = files.select("path", csv_records(F.col("content")).alias("_lines"))
     f = f.withColumn("_names", _header_names(F.col("_lines")))
     data = F.filter(F.expr("slice(_lines, 2, size(_lines))"), lambda l: F.length(F.trim(l)) > 0)
     return f.select("path", F.size(data).alias("data_lines"),

@@ -1,8 +1,7 @@
 """Writing tables: day partitions, snapshots and versioned, all-or-nothing publishing.
 
-* Day partitions are written with dynamic partition overwrite on the run date.  Jobs
-  always recompute whole run dates from the landed inputs, so replacing a date partition
-  never loses a city that the rerun did not fetch again.
+* Day partitions are written with dynamic partition overwrite on the run date.  A rerun
+  replaces only the cities that it produced; a date's other cities are carried over.
 * A snapshot is a whole table written to a new folder; inputs are never overwritten in
   place, because a job that reads what it replaces would lose data on a retry.
 * A versioned table set (the star schema, the history) is published by writing every
@@ -13,18 +12,44 @@
 from __future__ import annotations
 
 import uuid
+from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession, functions as F, types as T
 from pyspark.errors import AnalysisException
 
+from ..session import shared_root
 
-def write_day_partitions(df: DataFrame, path: str, date_col: str = "run_date") -> None:
-    """Replace the date partitions present in ``df`` and keep every other date.
+
+def read_if_written(read: Callable[[], DataFrame]) -> DataFrame | None:
+    """What ``read`` returns, or None if nothing was written there yet; other errors are raised."""
+    try:
+        return read()
+    except AnalysisException as exc:
+        if exc.getCondition() in ("PATH_NOT_FOUND", "UNABLE_TO_INFER_SCHEMA"):
+            return None
+        raise
+
+
+def _carried_over(df: DataFrame, path: str, date_col: str, key: str) -> DataFrame:
+    """``df`` with the stored rows of its dates whose ``key`` it does not produce."""
+    spark = df.sparkSession
+    stored = read_if_written(lambda: spark.read.schema(df.schema).option("basePath", path).parquet(path))
+    if stored is None:
+        return df
+    made = df.select(date_col, key).distinct()
+    others = (stored.join(made.select(date_col).distinct(), date_col, "left_semi")
+              .join(made, (stored[date_col] == made[date_col]) & stored[key].eqNullSafe(made[key]), "left_anti"))
+    shared_root(spark)
+    return df.unionByName(others.select(*df.columns).checkpoint())  # read in full before it is replaced
+
+
+def write_day_partitions(df: DataFrame, path: str, date_col: str = "run_date", key: str = "city") -> None:
+    """Replace the rows of each date and ``key`` present in ``df`` and keep all others.
 
     The rebalance hint clusters rows by date (few files per date) while adaptive execution
     splits a date that holds a large share of the rows over several tasks.
     """
-    (df.hint("rebalance", date_col).write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
+    (_carried_over(df, path, date_col, key).hint("rebalance", date_col).write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
      .partitionBy(date_col).parquet(path))
 
 
@@ -65,9 +90,8 @@ class VersionedTables:
         self.markers = f"{self.root}/_published"
 
     def latest(self) -> dict | None:
-        try:
-            m = self.spark.read.schema(MARKER_SCHEMA).json(self.markers)
-        except AnalysisException:
+        m = read_if_written(lambda: self.spark.read.schema(MARKER_SCHEMA).json(self.markers))
+        if m is None:
             return None
         row = m.orderBy(F.col("version").desc()).limit(1).collect()
         return row[0].asDict(recursive=True) if row else None

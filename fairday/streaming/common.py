@@ -4,10 +4,11 @@ from __future__ import annotations
 
 from collections.abc import Callable
 
-from pyspark.errors import AnalysisException
-from pyspark.sql import DataFrame, SparkSession, functions as F, types as T
+from pyspark.sql import Column, DataFrame, SparkSession, functions as F, types as T
 from pyspark.sql.streaming import StreamingQuery
 
+from ..sources.sinks import read_if_written
+
 
 def read_landed(spark: SparkSession, path: str, schema: T.StructType, files_per_batch: int = 1) -> DataFrame:
     """Stream Parquet files as they land in ``path``, oldest first."""
@@ -15,17 +16,20 @@ def read_landed(spark: SparkSession, path: str, schema: T.StructType, files_per_
             .option("latestFirst", False).parquet(path))
 
 
+def row_digest(columns: list) -> Column:
+    """A digest of whole rows in which timestamps keep their microseconds."""
+    exact = "yyyy-MM-dd'T'HH:mm:ss.SSSSSS"
+    return F.sha2(F.to_json(F.struct(*columns), {"timestampNTZFormat": exact, "timestampFormat": exact}), 256)
+
+
 def epoch_folder(root: str, epoch_id: int) -> str:
     return f"{root.rstrip('/')}/epoch={epoch_id:012d}"
 
 
 def read_epochs(spark: SparkSession, root: str, before: int | None = None) -> DataFrame | None:
     """Everything committed under ``root`` (epochs below ``before`` when given), or None."""
-    try:
-        df = spark.read.option("basePath", root).parquet(root)
-    except AnalysisException:
-        return None
-    if "epoch" not in df.columns:
+    df = read_if_written(lambda: spark.read.option("basePath", root).parquet(root))
+    if df is None or "epoch" not in df.columns:
         return None
     return df if before is None else df.where(F.col("epoch") < before)
 

@@ -15,7 +15,7 @@ from pyspark.sql import DataFrame, SparkSession, functions as F
 from ..functions.timestamps import parse_iso_timestamp
 from ..operators import merge as M
 from ..schemas import SCORED_COLUMNS, SCORED_SCHEMA
-from .common import epoch_folder, read_epochs, run_available
+from .common import epoch_folder, read_epochs, row_digest, run_available
 
 LANDED_SCHEMA = "path string, content string, modified_at timestamp_ntz"
 
@@ -29,7 +29,7 @@ def consolidate_batch(out: str):
         spark = batch.sparkSession
         rows = M.with_keys(M.landed_scored_rows(batch)).select(*_digest_columns()).dropDuplicates()
         rows = rows.withColumns({
-            "_k": F.sha2(F.to_json(F.struct(*_digest_columns())), 256),
+            "_k": row_digest(_digest_columns()),
             "_month": F.date_format(parse_iso_timestamp("timestamp_text"), "yyyy-MM"),
         }).persist()
         try:

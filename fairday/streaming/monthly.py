@@ -16,18 +16,14 @@ from ..functions.calendar import month_name
 from ..functions.scoring import LIVE, comfort_flags, comfort_tenths, ideal_day
 from ..operators.base import has_scoring_inputs, mean_score, ratio
 from ..schemas import RAW_COLUMNS
-from .common import epoch_folder, read_epochs, run_available
-
-
-def _digest() -> F.Column:
-    return F.sha2(F.to_json(F.struct(*RAW_COLUMNS)), 256)
+from .common import epoch_folder, read_epochs, row_digest, run_available
 
 
 def monthly_batch(out: str):
     def process(batch: DataFrame, epoch_id: int) -> None:
         spark = batch.sparkSession
         rows = batch.select(*RAW_COLUMNS).where(has_scoring_inputs()).dropDuplicates()
-        rows = rows.withColumns({"_k": _digest(), "_xm": F.date_format("extracted_at", "yyyy-MM")}).persist()
+        rows = rows.withColumns({"_k": row_digest(RAW_COLUMNS), "_xm": F.date_format("extracted_at", "yyyy-MM")}).persist()
         try:
             fresh = rows
             earlier = read_epochs(spark, f"{out}/seen", before=epoch_id)

@@ -26,3 +26,20 @@ def test_each_location_lands_once(spark):
     assert rows["Brokenville"]["payload"] is None and "TimeoutError" in rows["Brokenville"]["error"]
     assert rows["Nowhere"]["error"] == "location has no coordinates"
     assert all(r["run_ts"] == stamp for r in rows.values())
+
+
+def test_fetched_rows_become_daily_rows(spark):
+    from fairday.operators.forecast import extract_daily_forecasts
+
+    def forecast(name: str, lat: float, lon: float) -> str:  # made up for the test
+        slot = {"dt": 1748768400, "dt_txt": "2025-06-01 09:00:00", "main": {
+            "temp": 20.0, "temp_min": 18.0, "temp_max": 22.0, "feels_like": 20.0, "pressure": 1010, "humidity": 50},
+            "weather": [{"id": 800, "main": "Clear", "description": "clear sky"}], "clouds": {"all": 0},
+            "wind": {"speed": 2.0, "deg": 10}, "pop": 0}
+        return json.dumps({"cod": "200", "list": [slot], "city": {
+            "id": 1, "name": name, "timezone": 0, "sunrise": 1748750000, "sunset": 1748810000}})
+
+    places = spark.createDataFrame([("Oslo", 59.91, 10.75)], "name string, lat double, lon double")
+    landed = fetch_forecasts(places, forecast, dt.datetime(2025, 6, 1, 6, 0))
+    rows = extract_daily_forecasts(landed).collect()
+    assert [(r["city"], r["temp_C"]) for r in rows] == [("Oslo", 20.0)]
