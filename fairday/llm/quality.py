@@ -52,12 +52,11 @@ def fit_grades(features: list[np.ndarray], grades: np.ndarray, levels: int, step
                penalty: float = 2e-4, least_documents: int = 4) -> GradeModel:
     """Fits by proximal gradient steps; the L1 penalty leaves most weights at zero."""
     sizes = np.array([len(f) for f in features])
-    ids, column = np.unique(np.concatenate(features), return_inverse=True)
-    row = np.repeat(np.arange(len(features)), sizes)
-    common = np.bincount(column) >= least_documents
-    renumber = np.cumsum(common) - 1
-    held = common[column]
-    row, column, ids = row[held], renumber[column[held]], ids[common]
+    column = np.concatenate(features).astype(np.int32)
+    row = np.repeat(np.arange(len(features), dtype=np.int32), sizes)
+    common = np.bincount(column, minlength=DIMENSIONS) >= least_documents
+    held, ids = common[column], np.flatnonzero(common)
+    row, column = row[held], (np.cumsum(common, dtype=np.int32) - 1)[column[held]]
     w, seen = np.zeros(len(ids)), np.full(len(ids), 1e-8)
     share = np.cumsum(np.bincount(grades, minlength=levels)[:-1]) / len(grades)
     share = np.clip(share, 1e-3, 1 - 1e-3)
