@@ -26,21 +26,6 @@ def month_name(month_no: str | Column) -> Column:
     return F.try_element_at(F.array(*[F.lit(m) for m in MONTH_NAMES]), col_of(month_no).cast("int"))
 
 
-def month_number(name: str | Column) -> Column:
-    """Full English month name to 1-12; an unknown name gives NULL."""
-    pos = F.array_position(F.array(*[F.lit(m) for m in MONTH_NAMES]), col_of(name))
-    return F.nullif(pos, F.lit(0)).cast("int")
-
-
-def season_of(month_no: str | Column) -> Column:
-    m = col_of(month_no)
-    expr = None
-    for season, months in SEASON_MONTHS.items():
-        cond = m.isin(*months)
-        expr = F.when(cond, F.lit(season)) if expr is None else expr.when(cond, F.lit(season))
-    return expr
-
-
 def calendar_parts(ts: str | Column = "timestamp") -> dict[str, Column]:
     """month, year and day_of_week of a zone-less timestamp."""
     t = col_of(ts)

@@ -29,12 +29,6 @@ def null_if_nan(c: str | Column) -> Column:
     return F.nanvl(col_of(c), F.lit(None).cast("double"))
 
 
-def clean_measures(df, columns=MEASURES):
-    """Replace NaN by NULL in the given double columns present in ``df``."""
-    present = [c for c in columns if c in df.columns]
-    return df.withColumns({c: null_if_nan(c) for c in present})
-
-
 def require_measure(name: str, allowed=MEASURES) -> str:
     """Validate a measure name before any work is planned."""
     if name not in allowed:

@@ -7,6 +7,8 @@ so that means are exact ratios of integers, independent of partitioning.
 
 from __future__ import annotations
 
+import datetime as dt
+
 from pyspark.sql import DataFrame, functions as F
 
 from ..functions.scoring import LIVE, ScoreProfile, comfort_flags, comfort_tenths, ideal_day
@@ -21,6 +23,14 @@ def has_scoring_inputs(columns=SCORING_INPUTS):
     return cond
 
 
+def in_year(rows: DataFrame, year: int | None) -> DataFrame:
+    """Rows of one year (all if None), by a range of timestamps so that the bound reaches the scan."""
+    if year is None:
+        return rows
+    start, end = (F.lit(dt.datetime(int(y), 1, 1)).cast("timestamp_ntz") for y in (year, int(year) + 1))
+    return rows.where((F.col("timestamp") >= start) & (F.col("timestamp") < end))
+
+
 def scoring_base(daily: DataFrame, profile: ScoreProfile = LIVE) -> DataFrame:
     """Distinct complete rows plus flags, ``tenths``, ``comfort_score``, ``is_ideal_day``,
     ``month_no`` and ``year``."""

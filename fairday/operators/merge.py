@@ -1,16 +1,16 @@
 """Consolidating landed scored files and merging new rows into history.
 
 Both end in "one row per key": duplicates and corrections are resolved with an
-aggregate (``max_by`` over an explicit precedence), which combines map-side, so a key or
+aggregate (the maximum of whole rows, precedence first), which combines map-side, so a key or
 a group of copies holding a large share of the rows never lands whole in one task.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, functions as F
+from pyspark.sql import Column, DataFrame, functions as F
 
 from ..schemas import SCORED_COLUMNS, SCORED_FIELDS
-from ..sources.landed import csv_file_summary, csv_rows, select_files
+from ..sources.landed import csv_rows, select_files
 from ..functions.timestamps import parse_iso_timestamp
 from .ordering import row_hash, running_position
 
@@ -27,10 +27,14 @@ def landed_scored_rows(landed: DataFrame) -> DataFrame:
     return csv_rows(files, SCORED_FIELDS, keep_text=("timestamp",))
 
 
+def has_keys() -> Column:
+    """Whether a landed row carries a city and a timestamp; never NULL."""
+    filled = [F.coalesce(F.col(c) != "", F.lit(False)) for c in ("city", "timestamp_text")]
+    return F.col("_has_keys") & filled[0] & filled[1]
+
+
 def with_keys(rows: DataFrame) -> DataFrame:
-    city_ok = F.col("city").isNotNull() & (F.col("city") != "")
-    ts_ok = F.col("timestamp_text").isNotNull() & (F.col("timestamp_text") != "")
-    return rows.where(F.col("_has_keys") & city_ok & ts_ok)
+    return rows.where(has_keys())
 
 
 def distinct_landed(keyed: DataFrame) -> DataFrame:
@@ -55,31 +59,27 @@ def consolidate_live(landed: DataFrame) -> DataFrame:
 def consolidation_counts(landed: DataFrame) -> list[tuple[str, int, int]]:
     """(stage, seq, rows) for files read, rows read, rows with keys and distinct rows."""
     files = select_files(landed, "processed", (".csv",))
-    summary = csv_file_summary(files).agg(
-        F.count(F.lit(1)).alias("files"),
-        F.sum(F.when(F.col("has_city") & F.col("has_timestamp"), F.col("data_lines")).otherwise(0)).alias("read"),
-    ).first()
-    keyed = with_keys(landed_scored_rows(landed))
-    n_keys = keyed.count()
-    n_distinct = distinct_landed(keyed).count()
-    return [("files", 1, int(summary["files"])), ("read", 2, int(summary["read"] or 0)),
-            ("with_keys", 3, n_keys), ("distinct", 4, n_distinct)]
-
-
-def keep_last_per_key(rows: DataFrame, keys=("city", "timestamp"), precedence=("_src", "extracted_at"),
-                      then=()) -> DataFrame:
+    cols = [c for c in SCORED_COLUMNS if c != "timestamp"] + ["timestamp_text"]
+    rows = landed_scored_rows(landed).where("_has_keys").withColumn("_keyed", has_keys())
+    n = rows.groupBy("_keyed", *cols).count().agg(
+        F.sum("count").alias("read"), F.sum(F.when(F.col("_keyed"), F.col("count"))).alias("with_keys"),
+        F.count_if("_keyed").alias("distinct")).first()
+    return [("files", 1, files.count()), ("read", 2, n["read"] or 0), ("with_keys", 3, n["with_keys"] or 0),
+            ("distinct", 4, n["distinct"])]
+
+
+def keep_last_per_key(rows: DataFrame, keys=("city", "timestamp"), precedence=("_src", "extracted_at")) -> DataFrame:
     """One whole row per key: the highest ``precedence`` wins.
 
-    Rows still tied are compared on their remaining values in column order (NULL lowest),
-    then on ``then``; the choice is reproducible and needs no ordering of the input.
+    Rows still tied are compared on their remaining values in column order (NULL lowest); the
+    choice is reproducible and needs no ordering of the input.
     Columns whose names start with '_' are helpers and are dropped.
     """
-    helpers = [c for c in (*precedence, *then) if c.startswith("_")]
+    helpers = [c for c in precedence if c.startswith("_")]
     cols = [c for c in rows.columns if c not in helpers]
     data = [c for c in cols if c not in keys]
-    rank = F.struct(*[F.col(p) for p in precedence], *[F.col(c) for c in data if c not in precedence],
-                    *[F.col(t) for t in then])
-    best = rows.groupBy(*keys).agg(F.max_by(F.struct(*data), rank).alias("_best"))
+    best = rows.groupBy(*keys).agg(
+        F.max(F.struct(*precedence, *[c for c in data if c not in precedence])).alias("_best"))
     return best.select(*keys, *[F.col(f"_best.{c}").alias(c) for c in data]).select(*cols)
 
 

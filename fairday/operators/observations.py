@@ -2,13 +2,12 @@
 
 from __future__ import annotations
 
-import datetime as dt
-
 from pyspark.sql import DataFrame, Window, functions as F
 
 from ..functions.calendar import MONTH_NAMES
 from ..functions.values import null_if_nan, require_measure, seconds_between
 from ..schemas import RAW_COLUMNS
+from .base import in_year
 from .ordering import row_hash, running_position
 from .stats import exact_quantiles, value_counts
 
@@ -105,12 +104,7 @@ def slice_observations(daily: DataFrame, city: str | None = None, month: str | N
         if month not in MONTH_NAMES:
             raise ValueError(f"unknown month {month!r}")
         rows = rows.where(F.month("timestamp") == MONTH_NAMES.index(month) + 1)
-    if year is not None:
-        # A timestamp range rather than year(timestamp), so the bound reaches the scan.
-        start, end = dt.datetime(int(year), 1, 1), dt.datetime(int(year) + 1, 1, 1)
-        rows = rows.where((F.col("timestamp") >= F.lit(start).cast("timestamp_ntz"))
-                          & (F.col("timestamp") < F.lit(end).cast("timestamp_ntz")))
-    return rows.dropDuplicates().select(*RAW_COLUMNS)
+    return in_year(rows, year).dropDuplicates().select(*RAW_COLUMNS)
 
 
 def daylight_vs_rain(daily: DataFrame) -> DataFrame:

@@ -107,11 +107,19 @@ def new_fact_rows(rows: DataFrame, dim_city: DataFrame, dim_date: DataFrame, dim
     return fresh.select(*FACT_KEYS, *FACT_MEASURES, "_year")
 
 
-def load(rows: DataFrame, star: Star) -> tuple[Star, DataFrame]:
-    """Load scored rows into ``star``; returns the updated star and the new fact rows."""
-    dim_city, dim_date, dim_weather = grow_dimensions(rows, star)
-    new_facts = new_fact_rows(rows, dim_city, dim_date, dim_weather, star.facts)
-    return Star(dim_city, dim_date, dim_weather, star.facts.unionByName(new_facts)), new_facts
+def ids_by_date(rows: DataFrame, star: Star) -> DataFrame:
+    """Per date of ``star``'s facts, the highest id of each table that was first needed on that date."""
+    r = _dated(rows)
+    first = F.min("date_value").alias("day")
+    cities = r.groupBy(F.col("city").alias("city_name")).agg(first).join(star.dim_city, "city_name")
+    pairs = r.groupBy(F.col("weather_main").alias("_m"), F.col("weather_description").alias("_s")).agg(first)
+    pairs = pairs.join(star.dim_weather, F.col("weather_main").eqNullSafe(F.col("_m"))
+                       & F.col("weather_description").eqNullSafe(F.col("_s")))
+    facts = star.facts.join(star.dim_date.withColumnRenamed("date_value", "day"), "date_id")
+    parts = facts.select("day", "fact_id", "date_id").unionByName(
+        cities.select("day", "city_id"), allowMissingColumns=True).unionByName(
+        pairs.select("day", "weather_id"), allowMissingColumns=True)
+    return parts.groupBy("day").agg(*[F.max(c).alias(c) for c in FACT_KEYS]).orderBy("day")
 
 
 def facts_with_keys(star: Star, facts: DataFrame | None = None) -> DataFrame:

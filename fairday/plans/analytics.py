@@ -10,12 +10,12 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from ..operators import dashboard, monthly, observations
-from ..operators.base import scoring_base
+from ..operators.base import in_year, scoring_base
 from ..sources.tables import read_table
 
 
-def _base(spark: SparkSession, root: str) -> DataFrame:
-    return scoring_base(read_table(spark, root, "daily_readings"))
+def _base(spark: SparkSession, root: str, year: int | None = None) -> DataFrame:
+    return scoring_base(in_year(read_table(spark, root, "daily_readings"), year))
 
 
 def _daily(spark: SparkSession, root: str) -> DataFrame:
@@ -96,15 +96,15 @@ def seasonal_comfort(spark, root):
 
 
 def city_most_ideal_month(spark, root, city=None, year=None):
-    return dashboard.city_most_ideal_month(_base(spark, root), city, year)
+    return dashboard.city_most_ideal_month(_base(spark, root, year), city)
 
 
 def city_ideal_days_in_year(spark, root, city=None, year=None):
-    return dashboard.city_ideal_days_in_year(_base(spark, root), city, year)
+    return dashboard.city_ideal_days_in_year(_base(spark, root, year), city)
 
 
 def city_ideal_share(spark, root, city=None, year=None):
-    return dashboard.city_ideal_share(_base(spark, root), city, year)
+    return dashboard.city_ideal_share(_base(spark, root, year), city)
 
 
 def city_comfort_by_year(spark, root, city=None):
@@ -112,7 +112,7 @@ def city_comfort_by_year(spark, root, city=None):
 
 
 def city_ideal_days_by_month(spark, root, city=None, year=None):
-    return dashboard.city_ideal_days_by_month(_base(spark, root), city, year)
+    return dashboard.city_ideal_days_by_month(_base(spark, root, year), city)
 
 
 def city_comfort_trend(spark, root, city=None):

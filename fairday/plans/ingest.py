@@ -35,9 +35,15 @@ RAW_TABLE_SCHEMA = T.StructType([T.StructField("fetch_id", T.LongType())]
                                 + [T.StructField("run_date", T.DateType())])
 
 
+OUTCOME_SCHEMA = ("fetch_id bigint, run_ts timestamp_ntz, reason string, payload string, error string, "
+                  "city string, run_date date")
+
+
 def extract_and_land(payloads: DataFrame, out: str) -> DataFrame:
-    """Write raw daily rows and quarantined fetches as day partitions under ``out``.
+    """Write raw daily rows and the outcome of every fetch as day partitions under ``out``.
 
+    ``outcomes`` has a row for usable fetches too (without a reason), so that a rerun clears
+    the rejects of a city whose fetches are now fine; see :func:`read_quarantine`.
     Whole run dates are recomputed from the landed payloads, so a rerun replaces a date's
     partition with every city landed for it; other dates are kept.  Returns the raw rows
     (fetch_id plus 20 columns), checkpointed so that callers do not parse payloads again.
@@ -47,15 +53,19 @@ def extract_and_land(payloads: DataFrame, out: str) -> DataFrame:
     try:
         raw = FC.daily_rows(classified).checkpoint(eager=True)
         write_day_partitions(raw.withColumn("run_date", F.to_date("timestamp")), f"{out}/raw")
-        rejects = classified.where(F.col("reject_reason").isNotNull()).select(
-            "fetch_id", "run_ts", F.col("reject_reason").alias("reason"), "payload", "error",
-            F.to_date("run_ts").alias("run_date"), "city")
-        write_day_partitions(rejects, f"{out}/quarantine")
+        outcomes = classified.select("fetch_id", "run_ts", F.col("reject_reason").alias("reason"), "payload", "error",
+                                     F.to_date("run_ts").alias("run_date"), "city")
+        write_day_partitions(outcomes, f"{out}/outcomes")
     finally:
         classified.unpersist()
     return raw
 
 
+def read_quarantine(spark: SparkSession, out: str) -> DataFrame:
+    """Rejected fetches with their reason, payload and error."""
+    return read_day_partitions(spark, f"{out}/outcomes", OUTCOME_SCHEMA).where(F.col("reason").isNotNull())
+
+
 def read_raw(spark: SparkSession, path: str) -> DataFrame:
     return read_day_partitions(spark, path, RAW_TABLE_SCHEMA).select("fetch_id", *RAW_COLUMNS)
 
@@ -152,13 +162,13 @@ def score_landed_raw_files(spark, root, first: str | None = None, last: str | No
     return scored.select(*SCORED_COLUMNS)
 
 
-def scan_archive_export(spark, root):
-    """Daily rows of landed archive exports, location preamble skipped whatever its length."""
+def scan_archive_export(spark, root, out: str | None = None):
+    """Daily rows of landed archive exports, location preamble skipped whatever its length.
+
+    The skipped preamble lines and malformed lines of every file are written to ``out``.
+    """
     files = L.select_files(read_table(spark, root, "landed_files"), "archive", ("",))
-    audit = L.archive_line_audit(files).agg(
-        F.count(F.lit(1)).alias("files"), F.sum("preamble_lines").alias("preamble_lines"),
-        F.sum("malformed_lines").alias("malformed_lines")).first()
-    LOG.info("archive files: %s", audit.asDict() if audit else {})
+    L.archive_line_audit(files).write.parquet(_out(spark, out, "archive-audit"))
     return L.archive_rows(files)
 
 

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from ..operators import profiling as P
+from ..schemas import MEASURES
 from ..sources.tables import read_table
 
 
@@ -58,12 +59,9 @@ def approx_city_medians(spark, root):
 # ---------------------------------------------------------------------------
 # The same answers in SQL over the stored tables.
 
-_MEASURES = ["temp_C", "temp_min_C", "temp_max_C", "feels_like_C", "pressure", "humidity",
-             "wind_speed", "wind_deg", "wind_gust", "cloudiness", "precipitation_prob", "rain_1d"]
-
 _LONG_MEASURES_SQL = " UNION ALL ".join(
     f"SELECT '{c}' AS column_name, CASE WHEN isnan({c}) THEN NULL ELSE {c} END AS value FROM daily_readings"
-    for c in _MEASURES)
+    for c in MEASURES)
 
 DESCRIBE_COLUMNS_SQL = f"""
 WITH long AS ({_LONG_MEASURES_SQL})
@@ -137,15 +135,15 @@ SELECT '{c}' AS column_name, count(*) AS rows,
   count(CASE WHEN isnan({c}) THEN NULL ELSE {c} END) = 0 AS all_null
 FROM daily_readings, (SELECT avg(CASE WHEN isnan({c}) THEN NULL ELSE {c} END) AS m,
                              stddev_pop(CASE WHEN isnan({c}) THEN NULL ELSE {c} END) AS sd FROM daily_readings)"""
-                      for c in _MEASURES)
+                      for c in MEASURES)
 DATA_QUALITY_PROFILE_SQL = _DQ_PARTS
 
 ALL_NULL_COLUMNS_SQL = " UNION ALL ".join(
     [f"SELECT 'daily_readings' AS table_name, '{c}' AS column_name, count(*) FILTER (WHERE {c} IS NULL"
-     + (f" OR isnan({c})" if c in _MEASURES else "") + f") AS null_count, "
-     f"count(*) FILTER (WHERE {c} IS NULL" + (f" OR isnan({c})" if c in _MEASURES else "")
+     + (f" OR isnan({c})" if c in MEASURES else "") + f") AS null_count, "
+     f"count(*) FILTER (WHERE {c} IS NULL" + (f" OR isnan({c})" if c in MEASURES else "")
      + ") = count(*) AS all_null FROM daily_readings"
-     for c in ["city", "timestamp", "sunrise", "sunset"] + _MEASURES
+     for c in ["city", "timestamp", "sunrise", "sunset"] + MEASURES
      + ["weather_main", "weather_description", "summary", "extracted_at"]]
     + [f"SELECT 'archive_days', '{c}', count(*) FILTER (WHERE {c} IS NULL"
        + (f" OR isnan({c})" if c not in ("location_id", "time", "weather_code", "sunrise", "sunset") else "")

@@ -14,7 +14,7 @@ from pyspark.sql import DataFrame, SparkSession, functions as F
 from ..functions.scoring import with_scores
 from ..operators import archive as AR, merge as M, monthly, star as S
 from ..operators.base import has_scoring_inputs
-from ..schemas import SCORED_COLUMNS, SCORED_SCHEMA
+from ..schemas import MEASURES, SCORED_COLUMNS, SCORED_SCHEMA
 from ..session import fresh_dir
 from ..sources.sinks import VersionedTables, write_day_partitions
 from ..sources.tables import read_table
@@ -132,10 +132,25 @@ class HistoryStore:
         return version
 
 
-def merge_report(history: DataFrame, new: DataFrame, merged: DataFrame) -> dict:
-    """Rows read from each side, rows kept, and rows removed (replaced, repeated or without a key)."""
-    n_hist, n_new, n_kept = history.count(), new.count(), merged.count()
-    return {"history_rows": n_hist, "new_rows": n_new, "kept": n_kept, "removed": n_hist + n_new - n_kept}
+def merge_report(history: DataFrame, new: DataFrame) -> DataFrame:
+    """One row: rows read from each side, rows kept, and why the others were not.
+
+    ``replaced`` history rows have a new row under their key, ``repeated`` rows lost to another
+    row of their own side, and ``without_key`` rows lack a city or timestamp.
+    """
+    keys = ["city", "timestamp"]
+    both = history.select(*keys, F.lit(0).alias("new")).unionByName(new.select(*keys, F.lit(1).alias("new")))
+    per_key = both.groupBy(*keys).agg(F.count_if(F.col("new") == 0).alias("h"), F.count_if(F.col("new") == 1).alias("n"))
+    keyed = F.col("city").isNotNull() & F.col("timestamp").isNotNull()
+    own = F.when(F.col("n") > 0, F.col("n")).otherwise(F.col("h"))
+
+    def total(rows, when=F.lit(True)):
+        return F.coalesce(F.sum(F.when(when, rows)), F.lit(0))
+
+    return per_key.agg(
+        total(F.col("h")).alias("history_rows"), total(F.col("n")).alias("new_rows"),
+        F.count_if(keyed).alias("kept"), total(F.col("h"), keyed & (F.col("n") > 0)).alias("replaced"),
+        total(own - 1, keyed).alias("repeated"), total(F.col("h") + F.col("n"), ~keyed).alias("without_key"))
 
 
 def merge_history(spark, root, out: str | None = None):
@@ -144,10 +159,8 @@ def merge_history(spark, root, out: str | None = None):
     history, new = archive_history(spark, root), scored_daily(spark, root)
     merged = M.merge_history(history, new)
     merged.write.mode("errorifexists").partitionBy("year").parquet(target)
-    written = spark.read.parquet(target).select(*SCORED_COLUMNS, "seq")
-    report = merge_report(history, new, written)
-    spark.createDataFrame([report]).write.json(f"{target}_report")
-    return written
+    merge_report(history, new).write.json(f"{target}_report")
+    return spark.read.parquet(target).select(*SCORED_COLUMNS, "seq")
 
 
 def promote_history(spark, root, out: str | None = None):
@@ -163,9 +176,7 @@ def promote_history(spark, root, out: str | None = None):
 # ---------------------------------------------------------------------------
 # Staging
 
-FLOAT_COLUMNS = [c for c in SCORED_COLUMNS if c in ("comfort_score",) or c in
-                 ("temp_C", "temp_min_C", "temp_max_C", "feels_like_C", "pressure", "humidity", "wind_speed",
-                  "wind_deg", "wind_gust", "cloudiness", "precipitation_prob", "rain_1d")]
+FLOAT_COLUMNS = [*MEASURES, "comfort_score"]
 
 
 def staging_rows(merged: DataFrame) -> DataFrame:
@@ -201,13 +212,17 @@ class StarStore:
         self.spark = spark
         self.versions = VersionedTables(spark, root)
 
-    def current(self) -> tuple[S.Star, dict | None]:
-        marker = self.versions.latest()
+    def current(self, version: int | None = None) -> tuple[S.Star, dict | None]:
+        """The newest star (or that of ``version``) and its marker."""
+        marker = self.versions.latest(version)
         if marker is None:
             return S.Star.empty(self.spark), None
-        v = self.versions
-        dims = [v.read(t, marker, S.TABLE_SCHEMAS[t]) for t in ("dim_city", "dim_date", "dim_weather")]
-        return S.Star(*dims, self.read_facts(marker["tables"]["weather_facts"])), marker
+        dims = [self.versions.read(t, marker, S.TABLE_SCHEMAS[t]) for t in ("dim_city", "dim_date", "dim_weather")]
+        tables = dict(zip(("city_id", "date_id", "weather_id", "fact_id"),
+                          (*dims, self.read_facts(marker["tables"]["weather_facts"]))))
+        for key, last in (marker["upto"] or {}).items():
+            tables[key] = tables[key].where(F.col(key) <= last)
+        return S.Star(*tables.values()), marker
 
     @property
     def facts_root(self) -> str:
@@ -221,17 +236,21 @@ class StarStore:
               .parquet(*segments))
         return df.drop("_segment") if "_segment" in df.columns else df
 
-    def load(self, rows: DataFrame, label: str = "") -> S.Star:
-        """Load ``rows``, audit the result and publish it as the next version."""
+    def load(self, rows: DataFrame, label: str = "", each_date: bool = False) -> S.Star:
+        """Load ``rows``, audit the result and publish it as the next version.
+
+        With ``each_date`` every date of the new facts gets a version of its own, in date order.
+        """
         star, marker = self.current()
         version = (marker["version"] + 1) if marker else 1
         rows = rows.persist()
         try:
-            return self._load(rows, star, marker, version, label)
+            return self._load(rows, star, marker, version, label, each_date)
         finally:
             rows.unpersist()
 
-    def _load(self, rows: DataFrame, star: S.Star, marker: dict | None, version: int, label: str) -> S.Star:
+    def _load(self, rows: DataFrame, star: S.Star, marker: dict | None, version: int, label: str,
+              each_date: bool) -> S.Star:
         paths: dict[str, list[str]] = {}
         dims = dict(zip(("dim_city", "dim_date", "dim_weather"), S.grow_dimensions(rows, star)))
         for name, df in dims.items():
@@ -254,7 +273,21 @@ class StarStore:
         if not blocking.isEmpty():
             raise StarIntegrityError(f"star version {version} not published: "
                                      f"{[tuple(r) for r in blocking.limit(20).collect()]}")
-        self.versions.publish(version, paths, label)
+        if not each_date:
+            self.versions.publish(version, paths, label)
+            return loaded
+        held = dict.fromkeys(S.FACT_KEYS, 0)
+        if marker:
+            held = marker["upto"] or {
+                "fact_id": floor, "city_id": S._max_id(star.dim_city, "city_id"),
+                "date_id": S._max_id(star.dim_date, "date_id"), "weather_id": S._max_id(star.dim_weather, "weather_id")}
+        markers = []
+        new = S.Star(loaded.dim_city, loaded.dim_date, loaded.dim_weather, segment_facts)
+        for ends in S.ids_by_date(rows, new).collect():  # one row per calendar day
+            held = {key: max(last, ends[key] or 0) for key, last in held.items()}
+            markers.append((version + len(markers), f"through {ends['day']}", paths, held))
+        if markers:
+            self.versions.publish_all(markers)
         return loaded
 
 
@@ -286,36 +319,35 @@ def incremental_star_load(spark, root, split: str = "2024-01-01", out: str | Non
     return S.facts_with_keys(star)
 
 
-def backfill_star(store: StarStore, rows: DataFrame, dates_per_version: int = 366) -> S.Star:
-    """Load ``rows`` date block by date block in date order, publishing a version per block.
+def backfill_star(store: StarStore, rows: DataFrame, dates_per_load: int = 366) -> S.Star:
+    """Load ``rows`` in date order and publish a version for every date.
 
-    Ids come out exactly as if each date were loaded on its own (dimension keys are
-    numbered by first date, facts by date).  The marker label records the last date of
-    each block, so a restarted backfill resumes after the last published date.
+    Keys are numbered by the first date that needs them, and facts by date.  So many dates can be
+    loaded by one job and still get the ids that loading them one by one would give; each date's
+    version is then the rows up to its highest ids.  ``dates_per_load`` sets how many calendar days
+    one job loads, which is what a stop can cost.  A restart goes on after the last published date.
     """
-    _, marker = store.current()
-    done = dt.date.fromisoformat(marker["label"].split("through ")[-1]) if marker and "through " in (
-        marker["label"] or "") else None
+    star, marker = store.current()
     dated = rows.withColumn("_date", F.to_date("timestamp"))
-    pending = dated if done is None else dated.where(F.col("_date") > F.lit(done))
-    bounds = pending.groupBy().agg(F.min("_date").alias("lo"), F.max("_date").alias("hi")).first()
-    star = store.current()[0]
-    if bounds["lo"] is None:
-        return star
+    if marker and (marker["label"] or "").startswith("through "):
+        done = dt.date.fromisoformat(marker["label"].removeprefix("through "))
+        dated = dated.where(F.col("_date") > F.lit(done))
+    bounds = dated.agg(F.min("_date").alias("lo"), F.max("_date").alias("hi")).first()
     start = bounds["lo"]
-    while start <= bounds["hi"]:
-        end = start + dt.timedelta(days=dates_per_version - 1)
-        block = pending.where(F.col("_date").between(F.lit(start), F.lit(end))).drop("_date")
-        star = store.load(block, f"through {min(end, bounds['hi']).isoformat()}")
-        start = end + dt.timedelta(days=1)
+    while start is not None and start <= bounds["hi"]:
+        end = start + dt.timedelta(days=dates_per_load)
+        star = store.load(dated.where((F.col("_date") >= F.lit(start)) & (F.col("_date") < F.lit(end))).drop("_date"),
+                          each_date=True)
+        start = end
     return star
 
 
-def backfill_star_by_date(spark, root, dates_per_version: int = 366, out: str | None = None):
+def backfill_star_by_date(spark, root, dates_per_load: int = 366, out: str | None = None):
+    """The star as daily runs would have built it, with a version for every date."""
     store = StarStore(spark, out or fresh_dir(spark, "star"))
     rows = merged_rows(spark, root).persist()
     try:
-        star = backfill_star(store, rows, dates_per_version)
+        star = backfill_star(store, rows, dates_per_load)
     finally:
         rows.unpersist()
     return S.facts_with_keys(star)

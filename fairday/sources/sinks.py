@@ -49,8 +49,8 @@ def write_day_partitions(df: DataFrame, path: str, date_col: str = "run_date", k
     The rebalance hint clusters rows by date (few files per date) while adaptive execution
     splits a date that holds a large share of the rows over several tasks.
     """
-    (_carried_over(df, path, date_col, key).hint("rebalance", date_col).write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
-     .partitionBy(date_col).parquet(path))
+    (_carried_over(df, path, date_col, key).hint("rebalance", date_col).write.mode("overwrite")
+     .option("partitionOverwriteMode", "dynamic").partitionBy(date_col).parquet(path))
 
 
 def read_day_partitions(spark: SparkSession, path: str, schema: T.StructType) -> DataFrame:
@@ -73,6 +73,7 @@ MARKER_SCHEMA = T.StructType([
     T.StructField("version", T.LongType()),
     T.StructField("label", T.StringType()),
     T.StructField("tables", T.MapType(T.StringType(), T.ArrayType(T.StringType()))),
+    T.StructField("upto", T.MapType(T.StringType(), T.LongType())),
     T.StructField("published_at", T.TimestampType()),
 ])
 
@@ -81,7 +82,8 @@ class VersionedTables:
     """A set of tables published together under increasing version numbers.
 
     ``tables`` maps a table name to the list of folders (segments) that make it up, so a
-    new version can reuse unchanged tables and add only new fact segments.
+    new version can reuse unchanged tables and add only new fact segments.  ``upto`` maps id
+    columns to the highest id that a version holds, so that versions can also share folders.
     """
 
     def __init__(self, spark: SparkSession, root: str):
@@ -89,10 +91,13 @@ class VersionedTables:
         self.root = root.rstrip("/")
         self.markers = f"{self.root}/_published"
 
-    def latest(self) -> dict | None:
+    def latest(self, at: int | None = None) -> dict | None:
+        """The newest marker, or that of version ``at``."""
         m = read_if_written(lambda: self.spark.read.schema(MARKER_SCHEMA).json(self.markers))
         if m is None:
             return None
+        if at is not None:
+            m = m.where(F.col("version") == at)
         row = m.orderBy(F.col("version").desc()).limit(1).collect()
         return row[0].asDict(recursive=True) if row else None
 
@@ -109,6 +114,10 @@ class VersionedTables:
 
     def publish(self, version: int, tables: dict[str, list[str]], label: str = "") -> None:
         """Make ``version`` current; call only after every folder it names is written."""
-        row = self.spark.createDataFrame([(version, label, tables)], "version bigint, label string, "
-                                         "tables map<string, array<string>>")
-        row.withColumn("published_at", F.current_timestamp()).coalesce(1).write.mode("append").json(self.markers)
+        self.publish_all([(version, label, tables, None)])
+
+    def publish_all(self, markers: list[tuple[int, str, dict[str, list[str]], dict[str, int] | None]]) -> None:
+        """Publish several versions (version, label, tables, upto) in one write: all or none."""
+        rows = self.spark.createDataFrame(markers, "version bigint, label string, tables map<string, array<string>>, "
+                                                   "upto map<string, bigint>")
+        rows.withColumn("published_at", F.current_timestamp()).coalesce(1).write.mode("append").json(self.markers)

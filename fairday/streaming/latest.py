@@ -1,10 +1,9 @@
-"""Streaming upkeep of the latest version of each (city, timestamp) reading.
+"""Streaming upkeep of a table with the latest version of each (city, timestamp) reading.
 
-Every micro-batch resolves its own corrections and repeats (latest ``extracted_at`` wins,
-whole row) and appends the winners to a change log under its epoch folder.  The current
-table is the latest version per key across the log; :func:`compact` writes it as a
-snapshot.  Resolution is an aggregate with map-side combining, so a key or a run of
-repeats holding many rows never funnels into one task.
+The target table is kept in one folder per month of the timestamp.  Every micro-batch merges its
+rows into the months that they touch (latest ``extracted_at`` wins, whole row), writes those
+months anew and then publishes them together with the untouched ones.  Readers see the table
+before or after a batch, never between, and a replayed batch that was published is skipped.
 """
 
 from __future__ import annotations
@@ -13,14 +12,40 @@ from pyspark.sql import DataFrame, SparkSession, functions as F
 
 from ..operators.merge import keep_last_per_key
 from ..schemas import RAW_COLUMNS, RAW_SCHEMA
-from .common import epoch_folder, read_epochs, run_available
+from ..sources.sinks import VersionedTables
+from .common import run_available
+
+
+def _month_of(folder: str) -> str:
+    return folder.rsplit("_month=", 1)[1]
+
+
+def _read(spark: SparkSession, folders: list[str]) -> DataFrame:
+    return spark.read.schema(RAW_SCHEMA).parquet(*folders) if folders else spark.createDataFrame([], RAW_SCHEMA)
 
 
 def latest_batch(out: str):
     def process(batch: DataFrame, epoch_id: int) -> None:
-        rows = batch.select(*RAW_COLUMNS).where(F.col("city").isNotNull() & F.col("timestamp").isNotNull())
-        winners = keep_last_per_key(rows, precedence=("extracted_at",))
-        winners.write.mode("overwrite").parquet(epoch_folder(out, epoch_id))
+        spark, version = batch.sparkSession, epoch_id + 1
+        target = VersionedTables(spark, out)
+        marker = target.latest()
+        if marker and marker["version"] >= version:
+            return
+        month = F.date_format("timestamp", "yyyy-MM")
+        rows = batch.select(*RAW_COLUMNS).where(F.col("city").isNotNull() & F.col("timestamp").isNotNull()).persist()
+        try:
+            touched = {r[0] for r in rows.select(month).distinct().collect()}  # bounded by the calendar
+            if not touched:
+                return
+            held = marker["tables"]["readings"] if marker else []
+            merged = keep_last_per_key(rows.unionByName(_read(spark, [f for f in held if _month_of(f) in touched])),
+                                       precedence=("extracted_at",))
+            folder = target.new_folder(version, "readings")
+            merged.withColumn("_month", month).write.partitionBy("_month").parquet(folder)
+            target.publish(version, {"readings": [f for f in held if _month_of(f) not in touched]
+                                     + [f"{folder}/_month={m}" for m in sorted(touched)]})
+        finally:
+            rows.unpersist()
     return process
 
 
@@ -29,16 +54,6 @@ def run_latest(stream: DataFrame, out: str, checkpoint: str) -> None:
 
 
 def current(spark: SparkSession, out: str) -> DataFrame:
-    """Latest row per (city, timestamp) over every committed batch."""
-    log = read_epochs(spark, out)
-    if log is None:
-        return spark.createDataFrame([], RAW_SCHEMA)
-    rows = log.select(*RAW_COLUMNS, F.col("epoch").alias("_epoch"))
-    return keep_last_per_key(rows, precedence=("extracted_at",), then=("_epoch",)).select(*RAW_COLUMNS)
-
-
-def compact(spark: SparkSession, out: str, target: str) -> DataFrame:
-    """Write the current table as a snapshot partitioned by date."""
-    snap = current(spark, out).withColumn("_day", F.to_date("timestamp"))
-    snap.write.mode("errorifexists").partitionBy("_day").parquet(target)
-    return spark.read.parquet(target).select(*RAW_COLUMNS)
+    """The target table after the last published batch."""
+    marker = VersionedTables(spark, out).latest()
+    return _read(spark, marker["tables"]["readings"] if marker else []).select(*RAW_COLUMNS)

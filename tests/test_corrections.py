@@ -7,11 +7,14 @@ import datetime as dt
 from pyspark.sql import functions as F
 
 from fairday.functions.timestamps import parse_double_text
-from fairday.plans.warehouse import HistoryStore
-from fairday.schemas import SCORED_COLUMNS, SCORED_SCHEMA
+from fairday.operators.observations import preview_rows
+from fairday.plans.ingest import extract_and_land, read_quarantine
+from fairday.plans.warehouse import HistoryStore, merge_report
+from fairday.schemas import RAW_COLUMNS, RAW_SCHEMA, SCORED_COLUMNS, SCORED_SCHEMA
 from fairday.sources.landed import csv_fields, csv_records
 from fairday.sources.sinks import write_day_partitions
 from fairday.streaming.common import row_digest
+from fairday.streaming.latest import current, latest_batch
 
 
 def test_a_rerun_keeps_the_other_cities_of_its_day(spark, scratch_dir):
@@ -55,3 +58,50 @@ def test_equal_yearly_means_but_for_rounding_are_flat(spark):
     from fairday.operators.dashboard import FLAT_SLOPE
     years = spark.createDataFrame([(2020.0, 0.7), (2021.0, 0.6), (2022.0, 0.7)], "year double, mean double")
     assert abs(years.select(F.regr_slope("mean", "year")).first()[0]) < FLAT_SLOPE
+
+
+def _reading(city, at, temp, extracted_at):
+    row = dict.fromkeys(RAW_COLUMNS) | {"city": city, "timestamp": at, "temp_C": temp, "extracted_at": extracted_at}
+    return tuple(row[c] for c in RAW_COLUMNS)
+
+
+def test_latest_readings_are_updated_by_key(spark, scratch_dir):
+    june, july = dt.datetime(2025, 6, 1), dt.datetime(2025, 7, 1)
+    batches = [[_reading("Oslo", june, 1.0, june), _reading("Oslo", july, 2.0, july)],
+               [_reading("Oslo", june, 3.0, july), _reading("Rome", june, 4.0, june)],
+               [_reading("Oslo", june, 5.0, june)]]  # older than what is held
+    process = latest_batch(scratch_dir)
+    for epoch, rows in enumerate(batches):
+        for _ in range(2):  # the second time is a replay
+            process(spark.createDataFrame(rows, RAW_SCHEMA), epoch)
+    assert sorted((r["city"], r["timestamp"], r["temp_C"]) for r in current(spark, scratch_dir).collect()) == [
+        ("Oslo", june, 3.0), ("Oslo", july, 2.0), ("Rome", june, 4.0)]
+
+
+def test_merge_report_tells_why_rows_went(spark):
+    at, schema = dt.datetime(2025, 6, 1), "city string, timestamp timestamp_ntz"
+    history = spark.createDataFrame([("Oslo", at), ("Oslo", at), ("Rome", at), ("Rome", None)], schema)
+    new = spark.createDataFrame([("Oslo", at), ("Oslo", at), ("Lima", at)], schema)
+    assert merge_report(history, new).first().asDict() == {
+        "history_rows": 4, "new_rows": 3, "kept": 3, "replaced": 2, "repeated": 1, "without_key": 1}
+
+
+def test_a_rerun_clears_rejects_that_are_now_fine(spark, scratch_dir):
+    # Made-up payloads: the first fetch failed, and a later run has its document.
+    schema = "fetch_id bigint, city string, run_ts timestamp_ntz, payload string, error string"
+    at = dt.datetime(2024, 5, 1, 6)
+    fine = ('{"list": [{"dt_txt": "2024-05-01 09:00:00", "main": {"temp": 1, "temp_min": 1, "temp_max": 1, '
+            '"feels_like": 1, "pressure": 1, "humidity": 1}, "wind": {"speed": 1, "deg": 1}, "clouds": {"all": 1}, '
+            '"weather": [{"main": "Clear"}]}], "city": {"sunrise": 1, "sunset": 2}}')
+    extract_and_land(spark.createDataFrame([(1, "Oslo", at, None, "timeout")], schema), scratch_dir)
+    assert [tuple(r)[:5] for r in read_quarantine(spark, scratch_dir).collect()] == [
+        (1, at, "fetch_error", None, "timeout")]
+    extract_and_land(spark.createDataFrame([(1, "Oslo", at, fine, None)], schema), scratch_dir)
+    assert read_quarantine(spark, scratch_dir).count() == 0
+
+
+def test_preview_is_in_key_order(spark):
+    june, july = dt.datetime(2025, 6, 1), dt.datetime(2025, 7, 1)
+    rows = [_reading("Rome", june, 1.0, june), _reading("Oslo", july, 2.0, july), _reading("Oslo", june, 3.0, june)]
+    top = preview_rows(spark.createDataFrame(rows, RAW_SCHEMA), 2).orderBy("position").collect()
+    assert [(r["position"], r["temp_C"]) for r in top] == [(1, 3.0), (2, 2.0)]

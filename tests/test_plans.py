@@ -53,3 +53,15 @@ def test_rolling_count_has_no_window_over_all_rows_of_a_city(spark):
     assert "windowspecdefinition" in text
     assert not re.search(r"windowspecdefinition\(city#\d+, timestamp#\d+", text)
     assert all("_pid" in m for m in re.findall(r"windowspecdefinition\(([^)]*)", text))
+
+
+@pytest.mark.parametrize("job", [A.city_most_ideal_month, A.city_ideal_days_in_year, A.city_ideal_share,
+                                 A.city_ideal_days_by_month])
+def test_year_reaches_scan(spark, job):
+    assert "GreaterThanOrEqual(timestamp" in plan_of(job(spark, data_dir("sf0.001"), year=2024))
+
+
+def test_no_payload_is_shuffled_to_reject(spark):
+    text = plan_of(I.parse_forecast_slots(spark, data_dir("sf0.001")))
+    below = text[text.index("Exchange hashpartitioning(fetch_id"):]
+    assert "payload" not in below.splitlines()[1]

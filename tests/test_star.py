@@ -54,17 +54,63 @@ def test_incremental_equals_full_and_keeps_ids(spark, scratch_dir):
     rows.unpersist()
 
 
-def test_backfill_orders_facts_by_date(spark, scratch_dir):
+def test_backfill_publishes_every_date_and_resumes(spark, scratch_dir, monkeypatch):
     rows = W.merged_rows(spark, data_dir("sf0.001")).persist()
-    star = W.backfill_star(W.StarStore(spark, scratch_dir), rows, dates_per_version=200)
-    f = S.facts_with_keys(star).select("fact_id", "date_value").orderBy("fact_id").collect()
-    dates = [r["date_value"] for r in f]
-    assert dates == sorted(dates)
+    whole = W.StarStore(spark, scratch_dir + "/whole")
+    star = W.backfill_star(whole, rows, dates_per_load=5000)
+    facts = sorted(map(tuple, S.facts_with_keys(star).collect()), key=str)
+    dates = sorted({r[0] for r in rows.select(F.to_date("timestamp")).distinct().collect()})
     full = W.StarStore(spark, scratch_dir + "/full").load(rows, "full")
     assert _facts(S.facts_with_keys(star)) == _facts(S.facts_with_keys(full))
+
+    # A version holds the dates up to its own, with the dimension rows they need and no others.
+    assert whole.versions.latest()["version"] == len(dates)
+    middle = len(dates) // 2
+    then, marker = whole.current(middle)
+    assert marker["label"] == f"through {dates[middle - 1]}"
+    early = rows.where(F.to_date("timestamp") <= F.lit(dates[middle - 1]))
+    assert then.facts.count() == early.count()
+    assert {r[0] for r in then.dim_city.select("city_name").collect()} == {
+        r[0] for r in early.select("city").distinct().collect()}
+    assert then.dim_weather.count() == early.select("weather_main", "weather_description").distinct().count()
+
+    # Stopped in its third load, then started again.
+    stopped = W.StarStore(spark, scratch_dir + "/stopped")
+    load, calls = stopped.load, []
+
+    def failing_load(*args, **kwargs):
+        calls.append(1)
+        if len(calls) == 3:
+            raise RuntimeError("stopped")
+        return load(*args, **kwargs)
+
+    monkeypatch.setattr(stopped, "load", failing_load)
+    span = (dates[-1] - dates[0]).days // 4 + 1
+    with pytest.raises(RuntimeError, match="stopped"):
+        W.backfill_star(stopped, rows, dates_per_load=span)
+    done = stopped.versions.latest()["version"]
+    assert 0 < done < len(dates)
+    W.backfill_star(stopped, rows, dates_per_load=span)
+    assert sorted(map(tuple, S.facts_with_keys(stopped.current()[0]).collect()), key=str) == facts
+    assert stopped.versions.latest()["version"] == len(dates)
     rows.unpersist()
 
 
+def test_a_broken_star_is_not_published(spark, scratch_dir, monkeypatch):
+    rows = W.merged_rows(spark, data_dir("sf0.001"))
+    store = W.StarStore(spark, scratch_dir)
+    grow = S.grow_dimensions
+
+    def doubled_cities(*args):
+        city, date, weather = grow(*args)
+        return city.unionByName(city), date, weather
+
+    monkeypatch.setattr(S, "grow_dimensions", doubled_cities)
+    with pytest.raises(W.StarIntegrityError, match="duplicate_id"):
+        store.load(rows, "broken")
+    assert store.versions.latest() is None
+
+
 def test_integrity_finds_broken_keys(spark):
     star = S.Star(
         spark.createDataFrame([(1, "A"), (1, "B")], S.DIM_CITY_SCHEMA),
