@@ -61,7 +61,7 @@ def test_year_reaches_scan(spark, job):
     assert "GreaterThanOrEqual(timestamp" in plan_of(job(spark, data_dir("sf0.001"), year=2024))
 
 
-def test_no_payload_is_shuffled_to_reject(spark):
+def test_no_payload_text_is_shuffled(spark):
     text = plan_of(I.parse_forecast_slots(spark, data_dir("sf0.001")))
     below = text[text.index("Exchange hashpartitioning(fetch_id"):]
     assert "payload" not in below.splitlines()[1]
