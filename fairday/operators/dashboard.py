@@ -13,6 +13,7 @@ from pyspark.sql import DataFrame, Window, functions as F
 
 from ..functions.calendar import SEASON_MONTHS, month_name
 from .base import mean_score, ratio
+from .ordering import running_position
 
 
 def _filter(rows: DataFrame, city: str | None = None, year: int | None = None) -> DataFrame:
@@ -41,18 +42,15 @@ def total_ideal_days(rows: DataFrame) -> DataFrame:
 
 
 def _positions(df: DataFrame, order) -> DataFrame:
-    """Positions over an already aggregated table of one row per city or month.
-
-    The window has no partition key, so it runs in one task; that is bounded by the number
-    of cities, never by the number of readings.
-    """
+    """Positions over a few rows: the window has no partition key, so it runs in one task."""
     return df.withColumn("position", F.row_number().over(Window.orderBy(*order)).cast("int"))
 
 
 def best_cities_overall(rows: DataFrame, k: int = 10) -> DataFrame:
     per = _per(rows, "city").withColumn("avg_comfort_score", mean_score("tenths_sum", "total_days"))
-    ranked = _positions(per, [F.col("avg_comfort_score").desc(), F.col("city")])
-    return ranked.where(F.col("position") <= k).select("position", "city", "avg_comfort_score", "ideal_days")
+    order = [F.col("avg_comfort_score").desc(), F.col("city")]
+    return _positions(per.orderBy(*order).limit(k), order).select(
+        "position", "city", "avg_comfort_score", "ideal_days")
 
 
 def best_months_overall(rows: DataFrame) -> DataFrame:
@@ -131,5 +129,5 @@ def compare_cities_in_month(rows: DataFrame, month: str = "July") -> DataFrame:
         raise ValueError(f"unknown month {month!r}")
     per = _per(rows.where(F.col("month_no") == MONTH_NAMES.index(month) + 1), "city")
     per = per.withColumn("avg_comfort_score", mean_score("tenths_sum", "total_days"))
-    return _positions(per, [F.col("avg_comfort_score").desc(), F.col("city")]).select(
-        "city", "avg_comfort_score", "position")
+    ranked = running_position(per, order=[F.col("avg_comfort_score").desc(), F.col("city")], out="position")
+    return ranked.select("city", "avg_comfort_score", F.col("position").cast("int"))

@@ -83,6 +83,21 @@ def keep_last_per_key(rows: DataFrame, keys=("city", "timestamp"), precedence=("
     return best.select(*keys, *[F.col(f"_best.{c}").alias(c) for c in data]).select(*cols)
 
 
+def changed_rows(history: DataFrame, new: DataFrame) -> DataFrame:
+    """The rows that merging ``new`` would add to ``history`` or change in it.
+
+    ``history`` has one row per key.  A day's rows are few beside it, so the search for rows that it
+    already holds is an inner join, in which the small side can be broadcast.
+    """
+    keyed = new.where(F.col("city").isNotNull() & F.col("timestamp").isNotNull())
+    best = keep_last_per_key(keyed, precedence=("extracted_at",))
+    keys = ("city", "timestamp")
+    same = [F.col(f"n.{c}") == F.col(f"h.{c}") for c in keys]
+    same += [F.col(f"n.{c}").eqNullSafe(F.col(f"h.{c}")) for c in SCORED_COLUMNS if c not in keys]
+    held = best.alias("n").join(history.alias("h"), same)
+    return best.join(held.select("n.city", "n.timestamp"), list(keys), "left_anti")
+
+
 def merge_history(history: DataFrame, new: DataFrame, with_seq: bool = True) -> DataFrame:
     """Upsert: one row per (city, timestamp); a new row beats history, then the latest extraction wins.
 

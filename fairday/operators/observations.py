@@ -7,6 +7,7 @@ from pyspark.sql import DataFrame, Window, functions as F
 from ..functions.calendar import MONTH_NAMES
 from ..functions.values import null_if_nan, require_measure, seconds_between
 from ..schemas import RAW_COLUMNS
+from ..session import fresh_dir
 from .base import in_year
 from .ordering import row_hash, running_position
 from .stats import exact_quantiles, value_counts
@@ -68,24 +69,27 @@ def city_medians(rows: DataFrame, columns=IMPUTED_COLUMNS) -> DataFrame:
 
 
 def impute_city_median(daily: DataFrame, columns=IMPUTED_COLUMNS) -> DataFrame:
-    """Fill NULL/NaN in ``columns`` with the city's median, else 0; other values unchanged."""
+    """Fill NULL/NaN in ``columns`` with the city's median, else 0; other values unchanged.
+
+    The medians, one row per city, are written first.  Their size is then known, so they are
+    broadcast if they are small and joined by city if they are not.
+    """
+    spark = daily.sparkSession
     rows = daily.dropDuplicates()
     med = city_medians(rows, columns)
     wide = med.groupBy("city").pivot("column_name", list(columns)).agg(F.first("median"))
-    wide = wide.select("city", *[F.col(c).alias(f"_med_{c}") for c in columns])
+    place = fresh_dir(spark, "city-medians")
+    wide.select("city", *[F.col(c).alias(f"_med_{c}") for c in columns]).write.parquet(place)
+    wide = spark.read.parquet(place)
     filled = rows.join(wide, "city", "left").withColumns({
         c: F.coalesce(null_if_nan(c), F.col(f"_med_{c}"), F.lit(0.0)) for c in columns})
     return filled.select(*RAW_COLUMNS)
 
 
 def list_cities(daily: DataFrame) -> DataFrame:
-    """Distinct city names with their code-point rank.
-
-    The ranking window runs over the distinct names only (one row per configured city),
-    after the distinct has been computed in parallel.
-    """
-    cities = daily.select("city").distinct()
-    return cities.withColumn("position", F.row_number().over(Window.orderBy("city")).cast("int"))
+    """Distinct city names with their code-point rank."""
+    ranked = running_position(daily.select("city").distinct(), order=["city"], out="position")
+    return ranked.select("city", F.col("position").cast("int"))
 
 
 def preview_rows(daily: DataFrame, n: int = 5) -> DataFrame:

@@ -103,7 +103,11 @@ class HistoryStore:
         return version
 
     def merge(self, new_rows: DataFrame, label: str = "") -> set[int]:
-        """Upsert ``new_rows`` into the years they touch, publish a new version, return those years."""
+        """Upsert ``new_rows`` into the history and return the years they lie in.
+
+        Only years in which a row is new or differs are written.  If there is none, the history
+        already holds all rows and no version is published.
+        """
         marker = self.versions.latest()
         if marker is None:
             raise RuntimeError("history store is empty; bootstrap it first")
@@ -113,9 +117,14 @@ class HistoryStore:
             if not touched:
                 return touched
             old = marker["tables"]["history"]
-            keep = [p for p in old if self.year_of(p) not in touched]
             current = self.read([p for p in old if self.year_of(p) in touched])
-            merged = M.merge_history(current, new_rows, with_seq=False)
+            changed = {r[0] for r in M.changed_rows(current, new_rows).select("year").distinct().collect()
+                       if r[0] is not None}
+            if not changed:
+                return touched
+            keep = [p for p in old if self.year_of(p) not in changed]
+            current = self.read([p for p in old if self.year_of(p) in changed])
+            merged = M.merge_history(current, new_rows.where(F.col("year").isin(*changed)), with_seq=False)
             written = self.write_years(merged, marker["version"] + 1)
             self.promote(keep + list(written.values()), label)
             return touched
@@ -319,13 +328,14 @@ def incremental_star_load(spark, root, split: str = "2024-01-01", out: str | Non
     return S.facts_with_keys(star)
 
 
-def backfill_star(store: StarStore, rows: DataFrame, dates_per_load: int = 366) -> S.Star:
+def backfill_star(store: StarStore, rows: DataFrame, dates_per_load: int | None = None) -> S.Star:
     """Load ``rows`` in date order and publish a version for every date.
 
-    Keys are numbered by the first date that needs them, and facts by date.  So many dates can be
-    loaded by one job and still get the ids that loading them one by one would give; each date's
-    version is then the rows up to its highest ids.  ``dates_per_load`` sets how many calendar days
-    one job loads, which is what a stop can cost.  A restart goes on after the last published date.
+    Keys are numbered by the first date that needs them, and facts by date.  So one load of all
+    dates gives the ids that loading them one by one would give; each date's version is then the
+    rows up to its highest ids.  ``dates_per_load`` cuts the work into loads of so many calendar
+    days, so that a stop costs no more than one of them.  A restart goes on after the last
+    published date.
     """
     star, marker = store.current()
     dated = rows.withColumn("_date", F.to_date("timestamp"))
@@ -335,14 +345,14 @@ def backfill_star(store: StarStore, rows: DataFrame, dates_per_load: int = 366)
     bounds = dated.agg(F.min("_date").alias("lo"), F.max("_date").alias("hi")).first()
     start = bounds["lo"]
     while start is not None and start <= bounds["hi"]:
-        end = start + dt.timedelta(days=dates_per_load)
+        end = start + dt.timedelta(days=dates_per_load or (bounds["hi"] - start).days + 1)
         star = store.load(dated.where((F.col("_date") >= F.lit(start)) & (F.col("_date") < F.lit(end))).drop("_date"),
                           each_date=True)
         start = end
     return star
 
 
-def backfill_star_by_date(spark, root, dates_per_load: int = 366, out: str | None = None):
+def backfill_star_by_date(spark, root, dates_per_load: int | None = None, out: str | None = None):
     """The star as daily runs would have built it, with a version for every date."""
     store = StarStore(spark, out or fresh_dir(spark, "star"))
     rows = merged_rows(spark, root).persist()

@@ -160,6 +160,14 @@ def test_history_store_rewrites_only_touched_years(spark, scratch_dir):
     key = lambda r: (r["city"] or "", r["timestamp"])
     assert sorted(map(tuple, got.collect()), key=str) == sorted(map(tuple, want.collect()), key=str)
 
+    published = store.versions.latest()
+    assert store.merge(new) == {2024} and store.versions.latest() == published  # it holds them already
+    later = new.limit(1).withColumns({"extracted_at": F.col("extracted_at") + F.expr("interval 1 day"),
+                                      "summary": F.lit("corrected")})
+    store.merge(later)
+    assert store.versions.latest()["version"] == published["version"] + 1
+    assert store.current()[0].where("summary = 'corrected'").count() == 1
+
 
 def test_read_csv_files_by_known_header(spark, scratch_dir):
     from fairday.schemas import RAW_FIELDS
