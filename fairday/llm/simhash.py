@@ -185,7 +185,11 @@ def near_duplicates(docs: DataFrame, shingle: int = 3, distance: int = 3) -> Dat
 
 
 def drop_near_duplicates(docs: DataFrame, shingle: int = 3, distance: int = 3) -> DataFrame:
-    """The documents, with all their columns, less all but the first of each near-duplicate group."""
+    """The documents, with all their columns, less all but the first of each near-duplicate group.
+
+    First is the smallest ``doc_id``.  Rows that repeat an id count as one document and stay or go
+    together; rows without an id stay.
+    """
     groups = near_duplicates(docs, shingle, distance)
     later = groups.where("doc_id > component_id").select("doc_id").distinct()
     return docs.join(later, "doc_id", "left_anti")
