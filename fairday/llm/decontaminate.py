@@ -2,9 +2,11 @@
 
 Documents are read as passages of TF-IDF vectors over the benchmark's words.  A distributed
 randomised SVD of all passages gives a latent space of few dimensions, in which a passage that
-retells a benchmark item lies near it even if words were changed.  Near pairs are only
-candidates: they count as leaks if the item's words occur there in the same order (longest
-common subsequence) and if its answer does too.
+retells a benchmark item lies near it even if words were changed.  That space blurs short items
+and those whose rare words were changed, so stretches that hold enough of an item's rarest words
+are candidates too; no passage of up to one and a half times the item's length escapes both.
+Candidates count as leaks if the item's words occur there in the same order (longest common
+subsequence) and if its answer does too.
 
 The whole corpus is read three times: for word frequencies, for the SVD and for the search.  Only
 matrices of the size of the benchmark's vocabulary leave a task.  A large benchmark is searched
@@ -13,6 +15,7 @@ in blocks of items.
 
 from __future__ import annotations
 
+import math
 import re
 from collections.abc import Iterator
 from dataclasses import dataclass
@@ -185,10 +188,58 @@ def make_item(item_id: object, text: str, answer: str | None) -> Item | None:
     return Item(item_id, _places(words), len(words), _places(last), len(last))
 
 
+@dataclass
+class RareWords:
+    """Which items each vocabulary word is looked up for, and how many such words an item needs."""
+    first: np.ndarray    # of each word's entries in ``items``
+    number: np.ndarray
+    items: np.ndarray
+    needed: np.ndarray   # words of each item
+    span: np.ndarray     # blocks of each item's stretch
+
+
+def rare_words(items: list[Item], vocabulary: dict[str, int], share: np.ndarray, least_common: float,
+               looked_up: float = 0.6) -> RareWords:
+    """Each item's rarest words, ``looked_up`` of its length.
+
+    Of an item's n words, a leak lacks n - least_common * n at most.  So it holds all but that many
+    of any choice of them, and the rarest ones tell most.  The stretch searched holds any passage
+    of one and a half times the item's length.
+    """
+    pairs, needed, span = [], [], []
+    for i, it in enumerate(items):
+        lacking, held = it.n_words - math.ceil(least_common * it.n_words - 1e-9), 0
+        for w in sorted(it.places, key=lambda w: (share[vocabulary[w]], w)):
+            if held > lacking and held >= looked_up * it.n_words:
+                break
+            held += it.places[w].bit_count()
+            pairs.append((vocabulary[w], i))
+        needed.append(max(held - lacking, 1))
+        span.append(-(-3 * it.n_words // (2 * BLOCK)) + 1)
+    word, item = np.array(sorted(pairs)).T
+    number = np.bincount(word, minlength=len(vocabulary))
+    return RareWords(np.cumsum(number) - number, number, item, np.array(needed), np.array(span))
+
+
+def stretches(c: Chunk, rare: RareWords) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """Item, first block and end of every stretch of a document with enough of the item's rare words."""
+    number = rare.number[c.column]
+    entry = np.repeat(rare.first[c.column] - np.cumsum(number) + number, number) + np.arange(number.sum())
+    key = np.sort(rare.items[entry] * c.n_blocks + np.repeat(c.block, number))
+    at = np.flatnonzero(np.diff(key, prepend=-1))
+    item, block = np.divmod(key[at], c.n_blocks)
+    ends = np.r_[c.first_block[1:], c.n_blocks]
+    end = np.minimum(block + rare.span[item], ends[np.searchsorted(c.first_block, block, side="right") - 1])
+    last = at + rare.needed[item] - 1
+    enough = (last < len(key)) & (key[np.minimum(last, len(key) - 1)] < item * c.n_blocks + end)
+    return item[enough], block[enough], end[enough]
+
+
 def _search(texts: DataFrame, items: list[Item], rank: int, least_cosine: float, least_common: float,
             least_answer: float, most_common_share: float, id_type: str) -> DataFrame:
     vocabulary = {w: i for i, w in enumerate(sorted({w for it in items for w in it.places}))}
     idf, share = word_weights(texts, vocabulary)
+    lookup = rare_words(items, vocabulary, share, least_common)
     # Words found everywhere say nothing of a passage; an item with few others keeps all of its own.
     rare = share <= most_common_share
     for it in items:
@@ -197,24 +248,27 @@ def _search(texts: DataFrame, items: list[Item], rank: int, least_cosine: float,
             rare[own] = True
     kept = np.flatnonzero(rare)
     names = np.array(list(vocabulary), object)[kept]
-    vocabulary, idf = {w: i for i, w in enumerate(names)}, idf[kept]
-    basis = latent_basis(texts, vocabulary, idf, rank)
-    to_latent = (idf[:, None] * basis).astype(np.float32)
-    targets = np.stack([sum((to_latent[vocabulary[w]] * bits.bit_count() for w, bits in it.places.items()
-                             if w in vocabulary), np.zeros(basis.shape[1], np.float32)) for it in items])
+    telling = {w: i for i, w in enumerate(names)}
+    basis = latent_basis(texts, telling, idf[kept], rank)
+    to_latent = (idf[kept][:, None] * basis).astype(np.float32)
+    targets = np.stack([sum((to_latent[telling[w]] * bits.bit_count() for w, bits in it.places.items()
+                             if w in telling), np.zeros(basis.shape[1], np.float32)) for it in items])
     targets /= np.maximum(np.linalg.norm(targets, axis=1, keepdims=True), 1e-9)
-    shared = SparkContext.getOrCreate().broadcast((vocabulary, to_latent, targets, items))
+    latent_row = np.full(len(vocabulary), -1)
+    latent_row[kept] = np.arange(len(kept))
+    shared = SparkContext.getOrCreate().broadcast((vocabulary, latent_row, to_latent, targets, lookup, items))
 
     def search(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        words_of, latent, wanted, own_items = shared.value
+        words_of, row_of, latent, wanted, rare_of, own_items = shared.value
         for batch in batches:
             found: dict[tuple[int, int], tuple[float, float]] = {}
             for c in chunks(batch["text"], words_of):
-                z = _sum_by(c.block, latent[c.column], c.n_blocks + 4)
+                row = row_of[c.column]
+                z = _sum_by(c.block[row >= 0], latent[row[row >= 0]], c.n_blocks + 4)
                 owner = np.repeat(np.arange(len(c.rows)), np.diff(np.r_[c.first_block, c.n_blocks]))
                 owner = np.r_[owner, [-1] * 4]
                 sums, at = z[:c.n_blocks].copy(), np.arange(c.n_blocks)
-                near: set[tuple[int, int, int]] = set()
+                near: set[tuple[int, int, int, int]] = set()   # document, item, first word and end
                 for step in range(1, 4):
                     sums += np.where((owner[at + step] == owner[at])[:, None], z[at + step], 0)
                     if step == 2:
@@ -223,16 +277,22 @@ def _search(texts: DataFrame, items: list[Item], rank: int, least_cosine: float,
                     some = np.flatnonzero((length > 1e-6) & (at % ((step + 1) // 2) == 0))
                     for part in np.array_split(some, len(some) // 20_000 + 1):
                         hits = np.argwhere(sums[part] @ wanted.T >= least_cosine * length[part][:, None])
-                        near.update((int(owner[b]), int(i), int(b)) for b, i in zip(part[hits[:, 0]], hits[:, 1]))
+                        for b, i in zip(part[hits[:, 0]].tolist(), hits[:, 1].tolist()):
+                            start, n = (b - int(c.first_block[owner[b]])) * BLOCK, own_items[i].n_words
+                            near.add((int(owner[b]), i, max(0, start - n), start + 4 * BLOCK + n))
+                for i, b, end in zip(*(x.tolist() for x in stretches(c, rare_of))):
+                    # Common words of the item may stand before its first rare one.
+                    first, n = int(c.first_block[owner[b]]), own_items[i].n_words
+                    near.add((int(owner[b]), i, max(0, (b - first) * BLOCK - 3 * n // 2), (end - first) * BLOCK))
                 last, words = -1, []
-                for doc, i, b in sorted(near):
+                for doc, i, start, end in sorted(near):
                     if doc != last:
                         last, words = doc, normal_words(batch["text"].iat[c.rows[doc]])
-                    it, start = own_items[i], (b - int(c.first_block[doc])) * BLOCK
-                    around = words[max(0, start - it.n_words):start + 4 * BLOCK + it.n_words]
-                    common = common_words(it.places, it.n_words, around) / it.n_words
+                    it = own_items[i]
+                    common = common_words(it.places, it.n_words, words[start:end]) / it.n_words
                     key = (c.rows[doc], i)
                     if common >= least_common and common > found.get(key, (0,))[0]:
+                        around = words[max(0, start - it.n_answer):end + it.n_answer]
                         answer = common_words(it.answer, it.n_answer, around) / it.n_answer
                         if answer >= least_answer:
                             found[key] = (common, answer)

@@ -159,6 +159,25 @@ def test_benchmark_items_are_found_when_retold(spark):
     assert decontaminate.find_leaks(make_docs(spark, texts), benchmark.limit(0)).count() == 0
 
 
+def test_short_items_are_found_without_their_rare_words(spark):
+    r = random.Random(8)
+    common = [prose(5000 + i, 1, "klmnopqrstu") + "x" for i in range(150)]
+    talk = lambda n: r.choices(common, k=n)
+    texts = {i: " ".join(talk(200)) for i in range(400)}
+    items, want = {}, set()
+    for i in range(40):
+        words = r.sample(common, 11) + [f"rare{i}{x}" for x in "abcd"]
+        r.shuffle(words)
+        items[i] = " ".join(words)
+        changed = r.sample([k for k, w in enumerate(words) if w.startswith("rare")], 3)
+        retold = [talk(1)[0] if k in changed else w for k, w in enumerate(words)]
+        texts[i] = " ".join(talk(70 + i) + retold + talk(90))
+        want.add((i, i))
+    benchmark = spark.createDataFrame([*items.items()], "item_id long, text string")
+    found = {(r["doc_id"], r["item_id"]) for r in decontaminate.find_leaks(make_docs(spark, texts), benchmark).collect()}
+    assert want <= found and len(found - want) <= 2
+
+
 def test_insults_and_junk_are_graded_down(spark):
     good = {i: prose(i, 80) for i in range(300)}
     toxic = {300 + i: prose(i, 40) + " vile brute " + prose(i + 9, 40) for i in range(60)}  # made-up insults
