@@ -6,7 +6,8 @@ retells a benchmark item lies near it even if words were changed.  That space bl
 and those whose rare words were changed, so stretches that hold enough of an item's rarest words
 are candidates too; no passage of up to one and a half times the item's length escapes both.
 Candidates count as leaks if the item's words occur there in the same order (longest common
-subsequence) and if its answer does too.
+subsequence) and if its answer does too.  Where no answer is given, the last sentence stands for
+it, and nearly all of the words before it are enough as well.
 
 The whole corpus is read three times: for word frequencies, for the SVD and for the search.  Only
 matrices of the size of the benchmark's vocabulary leave a task.  A large benchmark is searched
@@ -157,6 +158,8 @@ class Item:
     n_words: int
     answer: dict[str, int]
     n_answer: int
+    rest: dict[str, int]     # the words without the sentence that stands for the answer
+    n_rest: int              # 0 if the answer is given
 
 
 def _places(words: list[str]) -> dict[str, int]:
@@ -181,11 +184,13 @@ def make_item(item_id: object, text: str, answer: str | None) -> Item | None:
     words = normal_words(text)
     if not words:
         return None
+    rest: list[str] = []
     if not (answer or "").strip():
         sentences = [s for s in re.split(r"(?<=[.!?])\s+|\n", text) if len(s.split()) > 1]
         answer = sentences[-1] if sentences else text
+        rest = normal_words(" ".join(text.rsplit(answer, 1)))
     last = normal_words(answer) or words
-    return Item(item_id, _places(words), len(words), _places(last), len(last))
+    return Item(item_id, _places(words), len(words), _places(last), len(last), _places(rest), len(rest))
 
 
 @dataclass
@@ -236,7 +241,7 @@ def stretches(c: Chunk, rare: RareWords) -> tuple[np.ndarray, np.ndarray, np.nda
 
 
 def _search(texts: DataFrame, items: list[Item], rank: int, least_cosine: float, least_common: float,
-            least_answer: float, most_common_share: float, id_type: str) -> DataFrame:
+            least_answer: float, least_rest: float, most_common_share: float, id_type: str) -> DataFrame:
     vocabulary = {w: i for i, w in enumerate(sorted({w for it in items for w in it.places}))}
     idf, share = word_weights(texts, vocabulary)
     lookup = rare_words(items, vocabulary, share, least_common)
@@ -294,7 +299,8 @@ def _search(texts: DataFrame, items: list[Item], rank: int, least_cosine: float,
                     if common >= least_common and common > found.get(key, (0,))[0]:
                         around = words[max(0, start - it.n_answer):end + it.n_answer]
                         answer = common_words(it.answer, it.n_answer, around) / it.n_answer
-                        if answer >= least_answer:
+                        if answer >= least_answer or it.n_rest and common_words(
+                                it.rest, it.n_rest, words[start:end]) >= least_rest * it.n_rest:
                             found[key] = (common, answer)
             rows = [(batch["doc_id"].iat[r], own_items[i].item_id, *shares) for (r, i), shares in found.items()]
             yield pd.DataFrame(rows, columns=["doc_id", "item_id", "common_share", "answer_share"])
@@ -303,8 +309,8 @@ def _search(texts: DataFrame, items: list[Item], rank: int, least_cosine: float,
 
 
 def find_leaks(docs: DataFrame, benchmark: DataFrame, rank: int = 128, least_cosine: float = 0.6,
-               least_common: float = 0.6, least_answer: float = 0.5, most_common_share: float = 0.003,
-               block_items: int = 5_000) -> DataFrame:
+               least_common: float = 0.6, least_answer: float = 0.5, least_rest: float = 0.9,
+               most_common_share: float = 0.003, block_items: int = 5_000) -> DataFrame:
     """Documents that hold a benchmark item, word for word or retold.
 
     ``benchmark`` has ``item_id, text`` and may have ``answer``.  Returns a row for each document
@@ -324,7 +330,8 @@ def find_leaks(docs: DataFrame, benchmark: DataFrame, rank: int = 128, least_cos
         part = rows.where(F.pmod(F.xxhash64("text"), F.lit(blocks)) == block).sort("text", "item_id").collect()
         items = [it for r in part if (it := make_item(r["item_id"], r["text"], r["answer"]))]
         if items:
-            leaks = _search(texts, items, rank, least_cosine, least_common, least_answer, most_common_share, id_type)
+            leaks = _search(texts, items, rank, least_cosine, least_common, least_answer, least_rest,
+                            most_common_share, id_type)
             found = leaks if found is None else found.unionByName(leaks)
     if found is None:
         empty = f"doc_id long, item_id {id_type}, common_share double, answer_share double"

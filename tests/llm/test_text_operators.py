@@ -178,6 +178,16 @@ def test_short_items_are_found_without_their_rare_words(spark):
     assert want <= found and len(found - want) <= 2
 
 
+def test_copies_without_the_last_sentence_are_found(spark):
+    start, end, other = prose(71, 40, "klmnopqrstu"), prose(72, 12, "klmnopqrstu"), prose(73, 12, "klmnopqrstu")
+    texts = {i: prose(i, 200, "klmnopqrstu") for i in range(60)}
+    texts[5] += f" {start}. {other}. " + prose(74, 50)
+    rows = [(1, f"{start}. {end}.", None), (2, f"{start}. {end}.", end)]
+    benchmark = spark.createDataFrame(rows, "item_id long, text string, answer string")
+    found = decontaminate.find_leaks(make_docs(spark, texts), benchmark).collect()
+    assert [(r["doc_id"], r["item_id"]) for r in found] == [(5, 1)]  # item 2 has a given answer
+
+
 def test_insults_and_junk_are_graded_down(spark):
     good = {i: prose(i, 80) for i in range(300)}
     toxic = {300 + i: prose(i, 40) + " vile brute " + prose(i + 9, 40) for i in range(60)}  # made-up insults
