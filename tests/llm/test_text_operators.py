@@ -188,6 +188,15 @@ def test_copies_without_the_last_sentence_are_found(spark):
     assert [(r["doc_id"], r["item_id"]) for r in found] == [(5, 1)]  # item 2 has a given answer
 
 
+def test_long_items_are_found(spark):
+    item = prose(81, 1500, "klmnopqrstu")
+    texts = {i: prose(i, 200, "klmnopqrstu") for i in range(60)}
+    texts[5] += " " + item + " " + prose(82, 50)
+    benchmark = spark.createDataFrame([(1, item)], "item_id long, text string")
+    found = decontaminate.find_leaks(make_docs(spark, texts), benchmark).collect()
+    assert [(r["doc_id"], r["item_id"], r["common_share"]) for r in found] == [(5, 1, 1.0)]
+
+
 def test_insults_and_junk_are_graded_down(spark):
     good = {i: prose(i, 80) for i in range(300)}
     toxic = {300 + i: prose(i, 40) + " vile brute " + prose(i + 9, 40) for i in range(60)}  # made-up insults
