@@ -37,12 +37,18 @@ option p pre section select summary table tbody td tfoot th thead title tr ul"""
 RAW_TAGS = frozenset("script style noscript template textarea iframe svg math object canvas title select".split())
 PAGE_PARTS = frozenset("nav header footer aside form menu dialog button head".split())
 VOID_TAGS = frozenset("area base br col embed hr img input link meta source track wbr".split())
+#: All others end a head that was not closed.
+HEAD_TAGS = frozenset("head title base link meta script style noscript template".split())
+#: These stand in a paragraph; all other blocks end one that was not closed.
+IN_PARAGRAPH = frozenset("button label legend option select title tbody td tfoot th thead tr".split())
 #: Parts of class, id and role names that mark page furniture.
 FURNITURE = re.compile(
     r"(?:^|[\s_-])(?:ads?|advert\w*|banner|breadcrumbs?|comments?|comment\w*list|consent|cookies?|disqus|footer|"
     r"header|login|masthead|menu|modal|nav\w*|newsletter|notice|popup|promo\w*|related|replies|respond|share|"
     r"sharing|side-?bar|signup|social|sponsor\w*|subscribe|toolbar|widget|contentinfo|complementary|search)"
     r"(?:$|[\s_-])", re.I)
+#: Names such as "no-sidebar" tell of the layout around an element, not what it is.
+_LAYOUT = re.compile(r"(?:^|(?<=[\s_-]))(?:has|no|with|without)[_-]\S*", re.I)
 _TAG = re.compile(r"<!--|<!\[CDATA\[|<[!?]|<(/?)([a-zA-Z][^\s/>]*)((?:[^\"'>]|\"[^\"]*\"|'[^']*')*+)>")
 _NAMES = re.compile(r"\b(?:class|id|role)\s*=\s*(?:\"([^\"]*)\"|'([^']*)'|([^\s\"'>]+))", re.I)
 _WORD = re.compile(r"[^\W\d_]+")
@@ -54,13 +60,31 @@ def blocks(page: str) -> list[tuple[str, int, bool, bool]]:
     """Each block's text, its characters inside links, whether it lies in page furniture, and in an article."""
     found: list[tuple[str, int, bool, bool]] = []
     parts: list[str] = []
-    open_tags: list[tuple[str, bool]] = []   # of those that matter: page parts and articles
+    open_tags: list[tuple[str, bool | None]] = []   # blocks and page furniture; True: furniture, False: article
     linked, in_link, at, n = 0, False, 0, len(page)
     furniture = article = 0
 
+    def end_from(i: int) -> None:
+        nonlocal furniture, article
+        for _, kind in open_tags[i:]:
+            furniture -= kind is True
+            article -= kind is False
+        del open_tags[i:]
+
+    def end_open(name: str, through: tuple[str, ...] = ()) -> None:
+        """Ends the innermost ``name`` unless another block than those of ``through`` lies in between."""
+        for i in range(len(open_tags) - 1, -1, -1):
+            if open_tags[i][0] == name:
+                end_from(i)
+                break
+            if open_tags[i][0] in BLOCK_TAGS and open_tags[i][0] not in through:
+                break
+
     def text(piece: str) -> None:
         nonlocal linked
         if piece:
+            if open_tags and open_tags[-1][0] == "head" and not piece.isspace():
+                end_open("head")
             piece = unescape(piece)
             parts.append(piece)
             if in_link:
@@ -97,18 +121,22 @@ def blocks(page: str) -> list[tuple[str, int, bool, bool]]:
                 end = re.compile(rf"</{name}\s*>", re.I).search(page, at)
                 at = end.end() if end else n
             continue
+        if not closing:
+            if name not in HEAD_TAGS:
+                end_open("head")
+            if name in BLOCK_TAGS and name not in IN_PARAGRAPH:
+                end_open("p")
+            if name == "li":
+                end_open("li", ("address", "div", "p"))
         if name in VOID_TAGS:
             continue
         if closing:
             for i in range(len(open_tags) - 1, -1, -1):
                 if open_tags[i][0] == name:
-                    for _, (_, kind) in enumerate(open_tags[i:]):
-                        furniture -= kind is True
-                        article -= kind is False
-                    del open_tags[i:]
+                    end_from(i)
                     break
             continue
-        named = " ".join(x for g in _NAMES.findall(m[3]) for x in g if x)
+        named = _LAYOUT.sub("", " ".join(x for g in _NAMES.findall(m[3]) for x in g if x))
         inside = name not in ("html", "body", "main")
         if inside and (name in PAGE_PARTS and not (name == "header" and article) or named and FURNITURE.search(named)):
             open_tags.append((name, True))
@@ -116,9 +144,8 @@ def blocks(page: str) -> list[tuple[str, int, bool, bool]]:
         elif name in ("article", "main"):
             open_tags.append((name, False))
             article += 1
-        elif name in ("div", "section", "ul", "ol", "span", "p", "table", "li"):
-            if open_tags and any(t == name for t, _ in open_tags):  # so that closing tags pair up
-                open_tags.append((name, None))
+        elif name in BLOCK_TAGS and inside or any(t == name for t, _ in open_tags):  # so that closing tags pair up
+            open_tags.append((name, None))
     close()
     return found
 

@@ -234,3 +234,22 @@ def test_article_is_taken_from_its_page():
     assert main_text.main_text(page) == (
         "A & B\n\nIt was the best of times, it was the worst of times, as they say.\n\nShort end.")
     assert main_text.main_text(None) == "" == main_text.main_text("<!-- open")
+
+
+@pytest.mark.parametrize("page", [
+    "<html><head><title>T</title><body><p>{}</p></body></html>",
+    "<head><meta charset=utf-8><p>{}",
+    "<body><div class='page no-sidebar'><p>{}</p></div></body>",
+    "<body><div class='layout--has-sidebar'><p>{}</p></div></body>",
+    "<body><div><p class=share>Share<p>{}</div></body>",
+    "<body><ul><li class=share>Share<li>{}</ul></body>",
+    "<body><ul><li class=share>Share</ul><p>{}</p></body>",
+])
+def test_text_is_kept_where_tags_are_left_out_or_classes_tell_of_layout(page):
+    text = "It was the best of times, it was the worst of times, as they say."
+    assert main_text.main_text(page.format(text)) == text
+
+
+def test_lists_inside_page_furniture_stay_furniture():
+    inner = "<ul><li>It was the best of times, it was the worst of times, as they say.</ul>"
+    assert main_text.main_text(f"<ul><li class=menu>Menu{inner}<p>It is the end of the menu that we have on the page.</ul>") == ""
