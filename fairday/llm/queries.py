@@ -2,10 +2,11 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, functions as F
 
 from ..sources.tables import read_table
-from . import decontaminate, language, line_dedup, main_text, mixing, quality, repeats, rules, simhash, token_counts
+from . import (alignment, decontaminate, language, line_dedup, main_text, mixing, pieces, quality, repeats, rules,
+               simhash, token_counts)
 
 
 def document_grades(spark: SparkSession, root: str) -> DataFrame:
@@ -56,3 +57,16 @@ def benchmark_leaks(spark: SparkSession, root: str) -> DataFrame:
 def repeated_byte_report(spark: SparkSession, root: str) -> DataFrame:
     """Bytes of every document, those removed as long repeats, and a digest of what is left."""
     return repeats.remove_repeats(read_table(spark, root, "documents")).drop("kept")
+
+
+def token_alignment(spark: SparkSession, root: str) -> DataFrame:
+    """Groups of tokens of two tokenizers in every document, and how well their links are supported."""
+    return alignment.token_alignment(read_table(spark, root, "documents"))
+
+
+def piece_digests(spark: SparkSession, root: str) -> DataFrame:
+    """Number and digest of every document's pieces, and the digest of the text they decode to."""
+    encoded = pieces.encode_texts(read_table(spark, root, "documents"))
+    return encoded.select(
+        "doc_id", F.size("ids").cast("long").alias("n_tokens"), pieces.packed_digest(F.col("ids")).alias("ids_sha256"),
+        F.sha2(pieces.decode_texts(F.col("ids")).cast("binary"), 256).alias("decoded_sha256"))
