@@ -2,29 +2,23 @@
 
 A text is first normalised: at each place the longest key of the model's compiled character map
 is replaced, and spaces become the visible mark ``▁``.  Every byte of the normalised text
-remembers its source byte, so each piece can be projected to a span of the original text.  Then
-neighbouring symbols are merged, best score first.  No piece holds a letter before a mark, and some
-characters occur in no longer piece at all; merges never cross those places, so the stretches
-between them are encoded by themselves and frequent ones are remembered.
+remembers its source byte.  The sentencepiece library cuts the normalised text into pieces, told
+to change nothing more in it, and each piece is projected to a span of the original text.
 """
 
 from __future__ import annotations
 
 import codecs
 import os
-import re
 from collections.abc import Iterator
 from functools import lru_cache
-from heapq import heappop, heappush
-from itertools import chain
 
 import numpy as np
 import pandas as pd
 from pyspark.sql import Column, DataFrame, functions as F
 
 MARK = "▁"
-MEMO_ENTRIES = 500_000
-NORMAL, UNKNOWN, CONTROL, BYTE = 1, 2, 3, 6  # kinds of pieces in a model file
+UNKNOWN, CONTROL, BYTE = 2, 3, 6  # kinds of pieces in a model file
 
 codecs.register_error("one_mark_a_byte", lambda e: ("�" * (e.end - e.start), e.end))
 
@@ -64,12 +58,16 @@ class Normaliser:
         self.map = CharacterMap(compiled) if compiled else None
         self.prefix, self.trim = prefix, trim
 
-    def __call__(self, text: str) -> tuple[str, np.ndarray]:
-        """The normalised text and, for each of its bytes and for its end, the source byte."""
+    def __call__(self, text: str) -> tuple[str, np.ndarray | None]:
+        """The normalised text and, for each of its bytes and for its end, the source byte.
+
+        No such list is made where a mark was set before the text and for each space, but nothing
+        else changed: pieces then are as long as what they cover.
+        """
+        if not self.map and not self.trim and MARK not in text:
+            return (MARK if self.prefix and text else "") + text.replace(" ", MARK), None
         source = text.encode("utf-8", "replace")
-        out, origin = source, np.arange(len(source) + 1)
-        if self.map or self.trim:
-            out, origin = self._replace(source)
+        out, origin = self._replace(source)
         marks = np.where(np.frombuffer(out, np.uint8) == 32, 3, 1)  # a space becomes a mark of three bytes
         origin = np.repeat(origin, np.append(marks, 1))
         shown = out.decode("utf-8").replace(" ", MARK)
@@ -101,85 +99,43 @@ class Normaliser:
 
 
 class PieceModel:
-    """A byte-pair model file, with byte pieces for characters that it lacks."""
+    """A model file for encoding with source spans, and for decoding."""
 
     def __init__(self, model_file: str):
-        from sentencepiece import sentencepiece_model_pb2
+        from sentencepiece import SentencePieceProcessor, sentencepiece_model_pb2
 
         model = sentencepiece_model_pb2.ModelProto()
         with open(model_file, "rb") as f:
             model.ParseFromString(f.read())
-        kinds = [p.type for p in model.pieces]
-        if model.trainer_spec.model_type != 2 or not set(kinds) <= {NORMAL, UNKNOWN, CONTROL, BYTE} or BYTE not in kinds:
-            raise ValueError(f"{model_file} is not a byte-pair model with byte pieces and without symbols of its own")
-        spec = model.normalizer_spec
+        spec, kinds = model.normalizer_spec, np.array([p.type for p in model.pieces])
         self.normalise = Normaliser(spec.precompiled_charsmap, spec.add_dummy_prefix, spec.remove_extra_whitespaces)
         self.prefix = spec.add_dummy_prefix
         self.begin, self.end = model.trainer_spec.bos_id, model.trainer_spec.eos_id
-        self.ids = {p.piece: i for i, p in enumerate(model.pieces) if p.type == NORMAL}
-        self.scores = {p.piece: p.score for p in model.pieces if p.type == NORMAL}
-        self.byte_ids = [i for i, kind in enumerate(kinds) if kind == BYTE]
-        values = {i: bytes([n]) for n, i in enumerate(self.byte_ids)}
+        self.controls = kinds == CONTROL
+        values = dict(zip(np.flatnonzero(kinds == BYTE).tolist(), range(256)))
         outside = {CONTROL: b"", UNKNOWN: model.trainer_spec.unk_surface.encode()}
-        #: What each piece stands for in a text.
-        self.bytes = [values[i] if p.type == BYTE else outside[p.type] if p.type in outside
+        #: What each piece stands for in a text, and its bytes in a normalised text.
+        self.bytes = [bytes([values[i]]) if i in values else outside[p.type] if p.type in outside
                       else p.piece.replace(MARK, " ").encode() for i, p in enumerate(model.pieces)]
-        self.widths = np.array([len(p.piece.encode()) if p.type == NORMAL else p.type == BYTE for p in model.pieces])
-        self.controls = np.array([kind == CONTROL for kind in kinds])
-        if any(MARK in p.lstrip(MARK) for p in self.ids):
-            raise ValueError(f"{model_file} has pieces that reach over a word's end")
-        joining = "".join(sorted({c for p in self.ids if len(p) > 1 for c in p} - {MARK}))
-        self.stretches = re.compile(f"{MARK}*[{re.escape(joining)}]+|{MARK}+|.", re.S).findall
-        merge = self._merge
-
-        class Memo(dict):
-            def __missing__(self, stretch: str) -> list[int]:
-                ids = merge(stretch)
-                if len(self) < MEMO_ENTRIES and len(stretch) < 64:
-                    self[stretch] = ids
-                return ids
-
-        self.known = Memo().__getitem__
-
-    def _merge(self, stretch: str) -> list[int]:
-        """Merges neighbours by score, the leftmost first among equals."""
-        symbols, scores, heap = list(stretch), self.scores, []
-        before, after = list(range(-1, len(symbols) - 1)), list(range(1, len(symbols) + 1))
-
-        def offer(i: int, j: int) -> None:
-            if 0 <= i and j < len(symbols):
-                both = symbols[i] + symbols[j]
-                if both in scores:
-                    heappush(heap, (-scores[both], i, j, len(both)))
-
-        for i in range(len(symbols) - 1):
-            offer(i, i + 1)
-        while heap:
-            _, i, j, size = heappop(heap)
-            if not symbols[i] or not symbols[j] or len(symbols[i]) + len(symbols[j]) != size:
-                continue  # one of the two has been merged with another since
-            symbols[i], symbols[j] = symbols[i] + symbols[j], ""
-            after[i] = after[j]
-            if after[i] < len(symbols):
-                before[after[i]] = i
-            offer(before[i], i)
-            offer(i, after[i])
-        return [i for s in symbols if s for i in
-                ((self.ids[s],) if s in self.ids else [self.byte_ids[b] for b in s.encode("utf-8")])]
+        self.widths = np.array([i in values or (p.type not in outside) * len(p.piece.encode())
+                                for i, p in enumerate(model.pieces)], np.int64)
+        self.lengths = np.where(self.widths, list(map(len, self.bytes)), 0)
+        # The text comes normalised.
+        spec.precompiled_charsmap, spec.add_dummy_prefix, spec.remove_extra_whitespaces = b"", False, False
+        self.cut = SentencePieceProcessor(model_proto=model.SerializeToString()).encode
 
     def encode(self, text: str) -> list[int]:
         """Ids of the pieces, without begin and end."""
-        return self._ids(self.normalise(text)[0])
-
-    def _ids(self, normalised: str) -> list[int]:
-        return list(chain.from_iterable(map(self.known, self.stretches(normalised))))
+        return self.cut(self.normalise(text)[0])
 
     def encode_spans(self, text: str) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
         """Ids with begin and end, and the first and last source byte offset of each."""
         normalised, origin = self.normalise(text)
-        ids = np.array([self.begin, *self._ids(normalised), self.end], np.int32)
-        ends = np.cumsum(self.widths[ids])
-        return ids, origin[ends - self.widths[ids]].astype(np.int32), origin[ends].astype(np.int32)
+        ids = np.array([self.begin, *self.cut(normalised), self.end], np.int32)
+        bounds = np.zeros(len(ids) + 1, np.int64)
+        np.cumsum((self.lengths if origin is None else self.widths)[ids], out=bounds[1:])
+        bounds = np.maximum(bounds - self.prefix, 0) if origin is None else origin[bounds]
+        return ids, bounds[:-1].astype(np.int32), bounds[1:].astype(np.int32)
 
     def decode(self, ids: np.ndarray) -> str:
         """The text of pieces; bytes that form no character become U+FFFD each."""
@@ -222,8 +178,9 @@ def encode_texts(docs: DataFrame, model_file: str | None = None) -> DataFrame:
                 out.insert(0, "doc_id", part["doc_id"].array)
                 yield out
 
-    return docs.select("doc_id", "text").mapInPandas(
-        encode, "doc_id long, ids array<int>, starts array<int>, ends array<int>")
+    texts = docs.select(F.col("doc_id").cast("string"), "text")  # pandas would round large ids beside a null
+    encoded = texts.mapInPandas(encode, "doc_id string, ids array<int>, starts array<int>, ends array<int>")
+    return encoded.withColumn("doc_id", F.col("doc_id").cast("long"))
 
 
 def decode_texts(ids: Column, model_file: str | None = None) -> Column:
