@@ -4,9 +4,9 @@ Near words are found by pivotal grams.  Bigrams are ordered from rare to frequen
 prefix is its three rarest.  One edit touches two bigrams at most, and only one of two that share no
 letter, so each word picks as pivots the two disjoint bigrams of its prefix that are rarest together.
 Of any two near words, the one whose prefix ends earlier in the order has a pivot that stands in
-the other's prefix too.  There the words also agree in all letters up to the end of that bigram, or in
-all from its start, whichever side the edit is not on.  Pivots are therefore indexed with that
-side, and only words that share it are compared.
+the other's prefix too.  The position limits the search further: cut a word between its pivots, and the
+edit lies on one side of the cut, so the other side, with its pivot, is the same in both words.  Both
+sides are indexed, and only words that share one, and nearly the length and letters, are compared.
 """
 
 from __future__ import annotations
@@ -50,7 +50,18 @@ def choose_pivots(places: list[int], costs: list[int]) -> list[int]:
     return best[-1][DISJOINT][1]
 
 
-def _index_grams(frequencies: dict[str, int]):
+def letter_marks(word: str) -> int:
+    """64 bits for the letters that a word has, and has twice; one edit changes two at most."""
+    once = twice = 0
+    for c in word:
+        bit = 1 << (ord(c) & 31)
+        twice |= once & bit
+        once |= bit
+    return (twice << 32 | once) - (twice >> 31 << 64)
+
+
+def _index_words(frequencies: dict[str, int], pivots: bool):
+    """The sides of each word's own cut (``pivots``), or all sides that hold a bigram of its prefix."""
     def index(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for batch in batches:
             rows = []
@@ -59,10 +70,16 @@ def _index_grams(frequencies: dict[str, int]):
                 order = sorted((frequencies[g], g, i) for i, g in enumerate(grams))
                 last = order[2 * (DISJOINT - 1)][:2]
                 prefix = sorted((i, n) for n, g, i in order if (n, g) <= last)  # all that tie with the last
-                pivots = set(choose_pivots(*map(list, zip(*prefix))))
-                for i, _ in prefix:
-                    rows += [(word, i in pivots, "<" + word[:i + 2]), (word, i in pivots, ">" + word[i:])]
-            yield pd.DataFrame(rows, columns=["word", "pivot", "side"])
+                if pivots:
+                    first, second = choose_pivots(*map(list, zip(*prefix)))
+                    cuts = [min(range(first + 2, second + 1), key=lambda k: abs(2 * k - len(word)))] * 2
+                    left, right = cuts[:1], cuts[1:]
+                else:
+                    left, right = range(prefix[0][0] + 2, len(word)), range(1, prefix[-1][0] + 1)
+                marks = letter_marks(word)
+                rows += [(word, marks, "<" + word[:k]) for k in left]
+                rows += [(word, marks, ">" + word[k:]) for k in right]
+            yield pd.DataFrame(rows, columns=["word", "marks", "side"])
 
     return index
 
@@ -76,12 +93,13 @@ def near_words(words: DataFrame) -> DataFrame:
     grams = words.select(F.explode(F.transform(
         F.sequence(F.lit(1), F.char_length("word") - 1), lambda i: F.substring("word", i, F.lit(2)))).alias("gram"))
     frequencies = {r["gram"]: r["count"] for r in grams.groupBy("gram").count().collect()}
-    sides = words.select("word").mapInPandas(_index_grams(frequencies), "word string, pivot boolean, side string")
-    length = F.char_length("word")
-    pivots = sides.where("pivot").select("side", F.col("word").alias("other"), F.explode(
-        F.array(*[F.char_length("word") + F.lit(d) for d in (-1, 0, 1)])).alias("length"))
-    met = (sides.select("side", "word", length.alias("length")).join(pivots, ["side", "length"])
-           .where((F.col("word") != F.col("other")) & (F.levenshtein("word", "other", 1) == 1)).select("word", "other"))
+    pivots, sides = (words.select("word").mapInPandas(_index_words(frequencies, own), "word string, marks long, side string")
+                     for own in (True, False))
+    lengths = F.explode(F.array(*[F.char_length("word") + F.lit(d) for d in (-1, 0, 1)]))
+    pivots = pivots.select("side", lengths.alias("length"), F.col("word").alias("other"), F.col("marks").alias("other_marks"))
+    met = (sides.withColumn("length", F.char_length("word")).join(pivots, ["side", "length"])
+           .where((F.bit_count(F.col("marks").bitwiseXOR(F.col("other_marks"))) <= 2) & (F.col("word") != F.col("other"))
+                  & (F.levenshtein("word", "other", 1) == 1)).select("word", "other"))
     return met.union(met.select("other", "word")).distinct()
 
 
