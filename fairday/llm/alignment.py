@@ -15,24 +15,22 @@ from __future__ import annotations
 
 import base64
 import os
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from functools import lru_cache
 from hashlib import sha256
 from itertools import chain
 
 import numpy as np
 import pandas as pd
-import regex
-from pyspark.sql import Column, DataFrame, functions as F
+from pyspark.sql import DataFrame, functions as F
 
 from ..session import fresh_dir
 from .pieces import load_model, model_path
 
 #: The pre-token pattern of the byte-level vocabulary.
 PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
-MEMO_ENTRIES = 500_000
 #: Tokens that are worked on at once; a longer text is a block by itself.
-BLOCK_TOKENS = 1_000_000
+BLOCK_TOKENS = 250_000
 #: Groups with more links than this are reduced to their distinct ids first.
 WIDE_GROUP = 64
 
@@ -48,19 +46,7 @@ class ByteTokenizer:
         encoding = tiktoken.Encoding("bytes", pat_str=PATTERN, mergeable_ranks=ranks, special_tokens={})
         self.widths = np.zeros(max(ranks.values()) + 1, np.int64)
         self.widths[list(ranks.values())] = [len(token) for token in ranks]
-        self.pretokens = regex.compile(PATTERN).findall
-
-        class Memo(dict):
-            def __missing__(self, pretoken: str) -> list[int]:
-                ids = encoding.encode_ordinary(pretoken)
-                if len(self) < MEMO_ENTRIES and len(pretoken) < 64:
-                    self[pretoken] = ids
-                return ids
-
-        self.known = Memo().__getitem__
-
-    def encode(self, text: str) -> list[int]:
-        return list(chain.from_iterable(map(self.known, self.pretokens(text))))
+        self.encode = encoding.encode_ordinary
 
 
 @lru_cache(maxsize=2)
@@ -92,15 +78,7 @@ def shared_ends(a: np.ndarray, b: np.ndarray) -> np.ndarray:
                               np.concatenate([np.zeros(2 * len(cut), np.int64), tried[miss] + 1]))
 
 
-def align_texts(docs: DataFrame, ranks_file: str | None = None, model_file: str | None = None) -> DataFrame:
-    """Encodes every whole text with both tokenizers and groups tokens that cover the same bytes.
-
-    Both see the text after one space.  The files lie on every machine (default: in the folder of
-    the environment variable TOKENIZER_DIR).  Returns ``doc_id``, the ids ``a`` and ``b``, and
-    ``a_sizes`` and ``b_sizes``, the tokens of each group.  A text that is null, empty or not given
-    back byte for byte by both tokenizers has no tokens.  Repeated rows each get a row; other columns
-    are ignored.
-    """
+def _aligner(ranks_file: str | None, model_file: str | None):
     ranks = ranks_file or os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.tiktoken")
     pieces = model_path(model_file)
 
@@ -108,8 +86,7 @@ def align_texts(docs: DataFrame, ranks_file: str | None = None, model_file: str
         one, other = load_byte_tokenizer(ranks), load_model(pieces)
         widths = np.array(list(map(len, other.bytes)))
         for batch in batches:
-            rows, held = [], 0
-            start = 0
+            rows, held, start = [], 0, 0
             for n, text in enumerate(batch["text"], 1):
                 a, b = [], []
                 if text:
@@ -126,8 +103,25 @@ def align_texts(docs: DataFrame, ranks_file: str | None = None, model_file: str
                     yield out
                     rows, held, start = [], 0, n
 
-    return docs.select("doc_id", "text").mapInPandas(
-        align, "doc_id long, a array<int>, b array<int>, a_sizes array<int>, b_sizes array<int>")
+    return align
+
+
+def _texts(docs: DataFrame) -> DataFrame:
+    return docs.select(F.col("doc_id").cast("string"), "text")  # pandas would round large ids beside a null
+
+
+def align_texts(docs: DataFrame, ranks_file: str | None = None, model_file: str | None = None) -> DataFrame:
+    """Encodes every whole text with both tokenizers and groups tokens that cover the same bytes.
+
+    Both see the text after one space.  The files lie on every machine (default: in the folder of
+    the environment variable TOKENIZER_DIR).  Returns ``doc_id``, the ids ``a`` and ``b``, and
+    ``a_sizes`` and ``b_sizes``, the tokens of each group.  A text that is null, empty or not given
+    back byte for byte by both tokenizers has no tokens.  Repeated rows each get a row; other columns
+    are ignored.
+    """
+    aligned = _texts(docs).mapInPandas(
+        _aligner(ranks_file, model_file), "doc_id string, a array<int>, b array<int>, a_sizes array<int>, b_sizes array<int>")
+    return aligned.withColumn("doc_id", F.col("doc_id").cast("long"))
 
 
 def _grouped(rows: list[tuple[np.ndarray, np.ndarray]], a_widths: np.ndarray, b_widths: np.ndarray) -> pd.DataFrame:
@@ -180,48 +174,58 @@ def group_links(a: np.ndarray, b: np.ndarray, a_sizes: np.ndarray, b_sizes: np.n
     return tuple(map(np.concatenate, zip(*found)))
 
 
-def _count_links(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-    """One row for each block: its distinct pairs, and which of them each text links how often."""
-    for batch in batches:
-        block = np.cumsum(batch["a"].map(len).to_numpy()) // BLOCK_TOKENS
-        for _, part in batch.groupby(block):
+def _link_counter(align, describe: Callable[[pd.DataFrame], list[str]]):
+    def count(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        """One row for each block: its texts, its distinct pairs, and which text links which how often."""
+        for part in align(batches):
             a, b, a_sizes, b_sizes = (np.concatenate(part[c].to_list()) for c in ("a", "b", "a_sizes", "b_sizes"))
+            n_a, n_b, n_groups = (part[c].map(len).to_numpy() for c in ("a", "b", "a_sizes"))
             pair, times, group = group_links(a, b, a_sizes, b_sizes)
-            text = np.repeat(np.arange(len(part)), part["a_sizes"].map(len))[group]
+            text = np.repeat(np.arange(len(part)), n_groups)[group]
             pairs, at = np.unique(pair, return_inverse=True)
             key, place = np.unique(text * max(1, len(pairs)) + at, return_inverse=True)
             text, at = np.divmod(key, max(1, len(pairs)))
-            times = np.bincount(place, times, len(key)).astype(np.int64)
             yield pd.DataFrame({
-                "row": [part["row"].to_numpy()], "pairs": [pairs], "texts": [np.bincount(at, minlength=len(pairs))],
-                "linked": [np.bincount(text, minlength=len(part))], "at": [at.astype(np.int32)], "times": [times]})
+                "doc_id": [part["doc_id"].to_list()], "n_a": [n_a], "n_b": [n_b], "n_groups": [n_groups],
+                "described": [describe(part)], "pairs": [pairs], "texts": [np.bincount(at, minlength=len(pairs))],
+                "linked": [np.bincount(text, minlength=len(part))], "at": [at],
+                "times": [np.bincount(place, times, len(key)).astype(np.int64)]})
+
+    return count
 
 
 def _sum_links(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+    """Takes each block apart into its texts, with the sums over their links."""
     for batch in batches:
-        for row, linked, at, times, counts, best in zip(*(batch[c] for c in (
-                "row", "linked", "at", "times", "counts", "best"))):
-            text = np.repeat(np.arange(len(row)), linked)
-            count, is_best = (np.array([] if x is None else x, np.int64)[at] for x in (counts, best))
-            total = lambda values: np.array([x.sum() for x in np.split(values, np.cumsum(linked)[:-1])], np.int64)
-            assert len(text) == len(times)
-            yield pd.DataFrame({"row": row, "n_links": total(times), "n_best": total(times * is_best),
-                                "count_sum": total(times * count)})
-
-
-def link_support(aligned: DataFrame) -> DataFrame:
-    """How well the links of each text are supported by all texts.
-
-    ``aligned`` is a stored result of :func:`align_texts` with a unique number ``row``.  A pair's
-    count is the number of rows that link it.  Returns for each row ``n_links`` (linked
-    occurrences), ``n_best`` (those whose count is the highest of their first id, ties included)
-    and ``count_sum``.
+        for _, block in batch.iterrows():
+            count, best = (np.array([] if block[c] is None else block[c], np.int64)[block["at"]] for c in ("counts", "best"))
+            text = np.repeat(np.arange(len(block["linked"])), block["linked"])
+
+            def total(values: np.ndarray) -> np.ndarray:
+                sums = np.zeros(len(block["linked"]), np.int64)
+                np.add.at(sums, text, values)
+                return sums
+
+            yield pd.DataFrame({
+                **{c: block[c] for c in ("doc_id", "n_a", "n_b", "n_groups", "described")}, "n_links": total(block["times"]),
+                "n_best": total(block["times"] * best), "count_sum": total(block["times"] * count)})
+
+
+def link_support(docs: DataFrame, describe: Callable[[pd.DataFrame], list[str]] | None = None,
+                 ranks_file: str | None = None, model_file: str | None = None) -> DataFrame:
+    """How well the token links of each text are supported by all texts, one row for each input row.
+
+    Aligns the texts like :func:`align_texts`.  A pair's count is the number of rows that link it.
+    Returns ``doc_id, n_a, n_b`` (tokens), ``n_groups``, ``n_links`` (linked occurrences), ``n_best``
+    (those whose count is the highest of their first id, ties included), ``count_sum`` over the links,
+    and ``described``, what ``describe`` makes of the texts' rows of :func:`align_texts`.
     """
-    spark = aligned.sparkSession
+    spark = docs.sparkSession
     place = fresh_dir(spark, "token-links")
-    (aligned.select("row", "a", "b", "a_sizes", "b_sizes")
-     .mapInPandas(_count_links, "row array<long>, pairs array<long>, texts array<long>, linked array<long>, "
-                                "at array<int>, times array<long>")
+    count = _link_counter(_aligner(ranks_file, model_file), describe or (lambda part: [None] * len(part)))
+    (_texts(docs).mapInPandas(count, "doc_id array<string>, n_a array<long>, n_b array<long>, n_groups array<long>, "
+                                     "described array<string>, pairs array<long>, texts array<long>, "
+                                     "linked array<long>, at array<int>, times array<long>")
      .withColumn("block", F.monotonically_increasing_id()).write.parquet(place))
     blocks = spark.read.parquet(place)
     held = blocks.select("block", F.posexplode(F.arrays_zip("pairs", "texts"))).select(
@@ -232,44 +236,34 @@ def link_support(aligned: DataFrame) -> DataFrame:
     found = (held.join(counts, "pair").groupBy("block")
              .agg(F.sort_array(F.collect_list(F.struct("pos", "count", "best"))).alias("found"))
              .select("block", F.col("found.count").alias("counts"), F.col("found.best").alias("best")))
-    return (blocks.drop("pairs", "texts").join(found, "block", "left")
-            .select("row", "linked", "at", "times", "counts", "best")
-            .mapInPandas(_sum_links, "row long, n_links long, n_best long, count_sum long"))
-
-
-def group_digest(a: Column, b: Column, a_sizes: Column, b_sizes: Column) -> Column:
-    """SHA-256 of the groups written as ``a1,a2|b1;a3|b2,b3``; empty without tokens."""
-    @F.pandas_udf("string")
-    def digest(a: pd.Series, b: pd.Series, a_sizes: pd.Series, b_sizes: pd.Series) -> pd.Series:
-        out = []
-        for ids, others, sizes, other_sizes in zip(a, b, a_sizes, b_sizes):
-            # Each id is followed by the sign that comes after it in the text of groups.
-            marks = np.full(len(ids) + len(others), ",")
-            ends, other_ends = np.cumsum(sizes), np.cumsum(other_sizes)
-            all_ids = np.empty(len(marks), np.int64)
-            place = np.arange(len(ids)) + np.repeat(other_ends - other_sizes, sizes)
-            other_place = np.arange(len(others)) + np.repeat(ends, other_sizes)
-            all_ids[place], all_ids[other_place] = ids, others
-            marks[(ends + other_ends - other_sizes - 1).astype(np.int64)] = "|"
-            marks[(ends + other_ends - 1).astype(np.int64)] = ";"
-            text = "".join(chain.from_iterable(zip(map(str, all_ids.tolist()), marks.tolist())))
-            out.append(sha256(text[:-1].encode()).hexdigest() if text else "")
-        return pd.Series(out)
-
-    return digest(a, b, a_sizes, b_sizes)
-
-
-def token_alignment(docs: DataFrame, ranks_file: str | None = None, model_file: str | None = None) -> DataFrame:
-    """Groups of every text and their support, one row for each input row.
-
-    Returns ``doc_id, n_a, n_b`` (tokens), ``n_groups, n_links, n_best, count_sum`` and
-    ``groups_sha256``.  The aligned texts are stored once in the session's shared folder.
-    """
-    spark = docs.sparkSession
-    place = fresh_dir(spark, "aligned-tokens")
-    align_texts(docs, ranks_file, model_file).withColumn("row", F.monotonically_increasing_id()).write.parquet(place)
-    aligned = spark.read.parquet(place)
-    sizes = [F.size(c).cast("long").alias(n) for c, n in (("a", "n_a"), ("b", "n_b"), ("a_sizes", "n_groups"))]
-    digest = group_digest(*map(F.col, ("a", "b", "a_sizes", "b_sizes"))).alias("groups_sha256")
-    return aligned.select("row", "doc_id", *sizes, digest).join(link_support(aligned), "row").select(
-        "doc_id", "n_a", "n_b", "n_groups", "n_links", "n_best", "count_sum", "groups_sha256")
+    sums = blocks.drop("pairs", "texts").join(found, "block", "left").drop("block").mapInPandas(
+        _sum_links, "doc_id string, n_a long, n_b long, n_groups long, described string, "
+                    "n_links long, n_best long, count_sum long")
+    return sums.withColumn("doc_id", F.col("doc_id").cast("long"))
+
+
+class _Shown(dict):
+    """Ids as text with the sign that comes after them, by id * 3 and the sign's place in ``,|;``."""
+
+    def __missing__(self, code: int) -> str:
+        shown = self[code] = f"{code // 3}{',|;'[code % 3]}"
+        return shown
+
+
+_shown = _Shown().__getitem__
+
+
+def group_digests(aligned: pd.DataFrame) -> list[str]:
+    """SHA-256 of each text's groups written as ``a1,a2|b1;a3|b2,b3``; empty without tokens."""
+    out = []
+    for ids, others, sizes, other_sizes in zip(*(aligned[c] for c in ("a", "b", "a_sizes", "b_sizes"))):
+        ends, other_ends = np.cumsum(sizes, dtype=np.int64), np.cumsum(other_sizes, dtype=np.int64)
+        codes = np.empty(len(ids) + len(others), np.int64)
+        codes[np.arange(len(ids)) + np.repeat(other_ends - other_sizes, sizes)] = ids
+        codes[np.arange(len(others)) + np.repeat(ends, other_sizes)] = others
+        codes *= 3
+        codes[ends + other_ends - other_sizes - 1] += 1
+        codes[ends + other_ends - 1] += 2
+        text = "".join(map(_shown, codes.tolist()))
+        out.append(sha256(text[:-1].encode()).hexdigest() if text else "")
+    return out

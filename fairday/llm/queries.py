@@ -61,7 +61,9 @@ def repeated_byte_report(spark: SparkSession, root: str) -> DataFrame:
 
 def token_alignment(spark: SparkSession, root: str) -> DataFrame:
     """Groups of tokens of two tokenizers in every document, and how well their links are supported."""
-    return alignment.token_alignment(read_table(spark, root, "documents"))
+    supported = alignment.link_support(read_table(spark, root, "documents"), alignment.group_digests)
+    return supported.select("doc_id", "n_a", "n_b", "n_groups", "n_links", "n_best", "count_sum",
+                            F.col("described").alias("groups_sha256"))
 
 
 def piece_digests(spark: SparkSession, root: str) -> DataFrame:

@@ -33,7 +33,7 @@ def texts():
     odd = [None, "", " ", "a", "  two  spaces ", "▁mark", "é中文😀", "=" * 3001, "<|endoftext|> <s>", "nul\0nul", "\r\n\r\n x"]
     made = ["".join(r.choices(ALPHABET, k=r.randint(1, 200))) for _ in range(60)]
     prose = [" ".join(r.choices(["the", "Colour", "travelling", "don't", "x1,", "and\n"], k=300)) for _ in range(5)]
-    return [*enumerate([*odd, *made, *prose]), (70, prose[0]), (70, prose[0]), (None, "no id")]
+    return [*enumerate([*odd, *made, *prose]), (100, prose[0]), (100, prose[0]), (None, "no id")]
 
 
 def test_pieces_equal_the_library(spark, library, texts):
@@ -125,8 +125,14 @@ def test_alignment_matches_a_plain_version(spark, library, texts):
              sum(n for p, n in found.items() if count[p] == highest[p[0]]), sum(n * count[p] for p, n in found.items()),
              hashlib.sha256(shown.encode()).hexdigest() if g else ""] += 1
     docs = make_docs(spark, texts)
-    assert Counter(map(tuple, alignment.token_alignment(docs).collect())) == want
-    assert alignment.token_alignment(docs.limit(0)).count() == 0
+    got = alignment.link_support(docs, alignment.group_digests).select(
+        "doc_id", "n_a", "n_b", "n_groups", "n_links", "n_best", "count_sum", "described")
+    assert Counter(map(tuple, got.collect())) == want
+    assert alignment.link_support(docs.limit(0)).count() == 0
+    aligned = {r["doc_id"]: (r["a"], r["b"], r["a_sizes"], r["b_sizes"]) for r in alignment.align_texts(docs).collect()}
+    for (i, _), g in zip(texts, groups):
+        assert aligned[i] == (sum((a for a, _ in g), []), sum((b for _, b in g), []),
+                              [len(a) for a, _ in g], [len(b) for _, b in g])
 
 
 def test_wide_groups_give_the_same_links(monkeypatch):
