@@ -9,7 +9,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from ..operators import dashboard, monthly, observations
+from ..operators import dashboard, monthly, observations, nearby
 from ..operators.base import in_year, scoring_base
 from ..sources.tables import read_table
 
@@ -33,6 +33,11 @@ def monthly_comfort_stats(spark, root):
         "city", "month", "avg_comfort_score", "ideal_day_pct", "total_days")
 
 
+def best_city_nearby(spark, root, neighbours: int = 3):
+    """For every city and month, the most comfortable among the city and its nearest neighbours."""
+    return nearby.best_city_nearby(monthly_comfort_stats(spark, root), read_table(spark, root, "places"), neighbours)
+
+
 def rank_months(spark, root):
     return monthly.rank_months(monthly.monthly_comfort_stats(_base(spark, root))).select(
         "city", "month", "avg_comfort_score", "ideal_day_pct", "total_days", "score_rank")
@@ -351,3 +356,23 @@ SELECT city, timestamp, sunrise, sunset, temp_C, temp_min_C, temp_max_C, feels_l
   coalesce(CASE WHEN isnan(precipitation_prob) THEN NULL ELSE precipitation_prob END, mr, 0) AS precipitation_prob,
   rain_1d, weather_main, weather_description, summary, extracted_at
 FROM d LEFT JOIN m USING (city)"""
+
+
+# Compares every pair of cities, which the job itself avoids.
+BEST_CITY_NEARBY_SQL = f"""
+WITH scores AS ({MONTHLY_COMFORT_STATS_SQL}),
+placed AS (
+  SELECT name AS city, arg_min(lat, location_id) AS lat, arg_min(lon, location_id) AS lon
+  FROM places WHERE NOT isnan(lat) AND NOT isnan(lon) AND name IN (SELECT city FROM scores) GROUP BY name),
+pairs AS (
+  SELECT a.city, b.city AS other, 2 * 6371.0 * asin(sqrt(least(1.0, sin(radians(b.lat - a.lat) / 2) ** 2
+    + cos(radians(a.lat)) * cos(radians(b.lat)) * sin(radians(b.lon - a.lon) / 2) ** 2))) AS km
+  FROM placed a JOIN placed b ON a.city <> b.city),
+reach AS (
+  SELECT * FROM pairs QUALIFY row_number() OVER (PARTITION BY city ORDER BY km, other) <= 3
+  UNION ALL SELECT city, city, 0.0 FROM placed)
+SELECT r.city, s.month, own.avg_comfort_score AS own_score, r.other AS best_city,
+  s.avg_comfort_score AS best_score, r.km AS distance_km
+FROM reach r JOIN scores s ON s.city = r.other JOIN scores own ON own.city = r.city AND own.month = s.month
+QUALIFY row_number() OVER (PARTITION BY r.city, s.month
+                           ORDER BY s.avg_comfort_score DESC, r.other <> r.city, r.km, r.other) = 1"""

@@ -12,7 +12,7 @@ import logging
 from pyspark.sql import DataFrame, SparkSession, functions as F, types as T
 
 from ..functions.scoring import with_scores
-from ..operators import forecast as FC, merge as M
+from ..operators import forecast as FC, merge as M, outlook as O
 from ..operators.base import has_scoring_inputs
 from ..operators.locations import geocode
 from ..schemas import RAW_COLUMNS, RAW_FIELDS, SCORED_COLUMNS
@@ -76,6 +76,61 @@ def extract_daily_forecasts(spark, root, out: str | None = None):
     return extract_and_land(read_table(spark, root, "forecast_payloads"), target)
 
 
+def last_run_per_day(raw: DataFrame) -> DataFrame:
+    """The row that each city and run date keeps when all runs are replayed in order.
+
+    A later run replaces the whole row, nulls included.  ``runs`` counts the runs that gave a row.
+    """
+    dated = raw.withColumn("run_date", F.to_date("timestamp"))
+    columns = ["fetch_id", *[c for c in RAW_COLUMNS if c != "city"]]
+    last = dated.groupBy("city", "run_date").agg(
+        F.max_by(F.struct(*columns), F.struct("timestamp", "fetch_id")).alias("_last"), F.count(F.lit(1)).alias("runs"))
+    return last.select("city", "run_date", *[F.col(f"_last.{c}").alias(c) for c in columns], "runs")
+
+
+RAW_STORE_SCHEMA = T.StructType([f for f in RAW_TABLE_SCHEMA if f.name != "run_date"]
+                                + [T.StructField("runs", T.LongType()), T.StructField("run_date", T.DateType())])
+
+
+def replay_runs(payloads: DataFrame, store: str, city: str | None = None, day: dt.date | None = None) -> None:
+    """Replay landed fetches into the raw store, optionally only those of one city and run date.
+
+    What is replayed replaces the stored rows of the same cities and dates; all others stay.
+    """
+    if city is not None:
+        payloads = payloads.where(F.col("city") == city)
+    if day is not None:
+        payloads = payloads.where(F.to_date("run_ts") == F.lit(day))
+    columns = [f.name for f in RAW_STORE_SCHEMA]
+    write_day_partitions(last_run_per_day(FC.extract_daily_forecasts(payloads)).select(*columns), store)
+
+
+def rebuild_raw_store(spark, root, out: str | None = None):
+    """Stored raw days rebuilt by replaying all fetches in run order, in a new store.
+
+    Afterwards the last city and date are replayed once more, as an operator would rerun a
+    single collection; this leaves the store as it was.
+    """
+    store = _out(spark, out, "raw-store")
+    payloads = read_table(spark, root, "forecast_payloads")
+    replay_runs(payloads, store)
+    days = read_day_partitions(spark, store, RAW_STORE_SCHEMA)
+    last = days.agg(F.max(F.struct("run_date", "city")).alias("last")).first()["last"]
+    if last:
+        replay_runs(payloads, store, last["city"], last["run_date"])
+    return read_day_partitions(spark, store, RAW_STORE_SCHEMA).select("city", "run_date", "fetch_id", *RAW_COLUMNS[1:], "runs")
+
+
+def forecast_outlook(spark, root):
+    """Every day of each city's latest usable forecast, scored for travel comfort."""
+    return O.forecast_outlook(read_table(spark, root, "forecast_payloads"))
+
+
+def forecast_accuracy(spark, root):
+    """Error of forecasts against later daily readings, per city and days ahead."""
+    return O.forecast_accuracy(read_table(spark, root, "forecast_payloads"), read_table(spark, root, "daily_readings"))
+
+
 def reject_bad_payloads(spark, root):
     """Every fetch that yields no daily row, with the first reason it fails."""
     return FC.rejected_fetches(FC.classify_fetches(read_table(spark, root, "forecast_payloads")))

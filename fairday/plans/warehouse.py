@@ -12,13 +12,13 @@ import datetime as dt
 from pyspark.sql import DataFrame, SparkSession, functions as F
 
 from ..functions.scoring import with_scores
-from ..operators import archive as AR, merge as M, monthly, star as S
+from ..operators import agreement, archive as AR, merge as M, monthly, star as S
 from ..operators.base import has_scoring_inputs
 from ..schemas import MEASURES, SCORED_COLUMNS, SCORED_SCHEMA
 from ..session import fresh_dir
 from ..sources.sinks import VersionedTables, write_day_partitions
 from ..sources.tables import read_table
-from .ingest import extract_and_land
+from .ingest import SCORE_DAILY_READINGS_SQL, extract_and_land
 
 
 class StarIntegrityError(RuntimeError):
@@ -37,6 +37,11 @@ def scored_daily(spark: SparkSession, root: str) -> DataFrame:
     return with_scores(daily.where(has_scoring_inputs())).select(*SCORED_COLUMNS)
 
 
+def archive_live_agreement(spark, root):
+    """How far archive and live rows of the same city and day differ, per city and month."""
+    return agreement.archive_live_agreement(archive_history(spark, root), scored_daily(spark, root))
+
+
 def harmonize_archive(spark, root, run_ts: dt.datetime = AR.DEFAULT_EXPORT_TS, out: str | None = None):
     """Archive export as 29-column scored history, written partitioned by year."""
     target = out or fresh_dir(spark, "history")
@@ -486,3 +491,18 @@ SELECT {_SCORED_COLS_SQL}, row_number() OVER (ORDER BY city, timestamp) AS seq F
 LOAD_STAGING_SQL = "SELECT " + ", ".join(
     f"CAST({c} AS FLOAT) AS {c}" if c in FLOAT_COLUMNS else c for c in SCORED_COLUMNS
 ) + f" FROM ({MERGE_HISTORY_SQL})"
+
+
+# Forms every pair of rows, which the job itself avoids.
+ARCHIVE_LIVE_AGREEMENT_SQL = f"""
+WITH archive AS (
+  SELECT DISTINCT * REPLACE (CAST(timestamp AS DATE) AS timestamp) FROM ({HARMONIZE_ARCHIVE_SQL}) WHERE city IS NOT NULL),
+live AS (
+  SELECT DISTINCT * FROM ({SCORE_DAILY_READINGS_SQL})
+  WHERE NOT (isnan(temp_C) OR isnan(rain_1d) OR isnan(wind_speed) OR isnan(humidity)))
+SELECT a.city, a.month, count(*) AS pairs,
+  avg(l.temp_C - a.temp_C) AS temp_gap, avg(l.rain_1d - a.rain_1d) AS rain_gap, avg(l.wind_speed - a.wind_speed) AS wind_gap,
+  sum(CAST(round(10 * l.comfort_score) AS BIGINT) - CAST(round(10 * a.comfort_score) AS BIGINT)) / (10.0 * count(*)) AS score_gap,
+  avg(CAST(l.is_ideal_day = a.is_ideal_day AS INTEGER)) AS ideal_agreement
+FROM archive a JOIN live l ON a.city = l.city AND CAST(l.timestamp AS DATE) = a.timestamp
+GROUP BY a.city, a.month"""

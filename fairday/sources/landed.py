@@ -35,17 +35,18 @@ def select_files(landed: DataFrame, folder: str, suffixes=(".csv",)) -> DataFram
     return landed.where(cond & ends)
 
 
-# A comma outside double quotes: followed by an even number of quote characters.
-CSV_SEPARATOR = r',(?=(?:[^"]*"[^"]*")*[^"]*$)'
+# A field ends at a comma outside double quotes.  Possessive parts never go back, so the number of
+# quotes in a field costs neither stack nor repeated scans.
+CSV_FIELD = r',((?:[^",]++|"[^"]*+"|")*+)'
 
 
 def csv_fields(line: Column) -> Column:
     """Fields of one CSV line: quotes removed, doubled quotes unescaped, empty fields NULL."""
-    tokens = F.split(line, CSV_SEPARATOR, -1)
+    tokens = F.regexp_extract_all(F.concat(F.lit(","), line), F.lit(CSV_FIELD), F.lit(1))
 
     def unquote(t: Column) -> Column:
         quoted = t.startswith('"') & t.endswith('"') & (F.length(t) >= 2)
-        inner = F.regexp_replace(F.regexp_extract(t, r'(?s)^"(.*)"$', 1), '""', '"')
+        inner = F.replace(F.substring(t, F.lit(2), F.length(t) - 2), F.lit('""'), F.lit('"'))
         return F.nullif(F.when(quoted, inner).otherwise(t), F.lit(""))
 
     return F.transform(tokens, unquote)

@@ -182,3 +182,13 @@ def test_read_locations_layouts(spark):
     got = sorted(tuple(r) for r in location_rows(select_files(files, "config", (".json", ".jsonl"))).collect())
     assert got == sorted([("n/config/a.json", "Oslo", 59.9, 10.7), ("n/config/a.json", "Åre", None, None),
                           ("n/config/b.jsonl", "Kyiv", 50.4, 30.5), ("n/config/b.jsonl", "Nowhere", None, None)])
+
+
+def test_fields_with_very_many_quotes_parse(spark):
+    """A made-up field of 100,000 doubled quotes is one value, and the fields after it keep their places."""
+    from fairday.schemas import RAW_FIELDS
+    from fairday.sources.landed import csv_rows
+    text = 'city,summary,temp_C,weather_main\r\n"A, ""b""","' + 'x""' * 100_000 + '",21.5,\r\n,"",1,"two\nlines"\n'
+    files = spark.createDataFrame([("n/raw/2025-12-21/a.csv", text)], "path string, content string")
+    rows = csv_rows(files, RAW_FIELDS).select("city", "summary", "temp_C", "weather_main").collect()
+    assert [tuple(r) for r in rows] == [('A, "b"', 'x"' * 100_000, 21.5, None), (None, None, 1.0, "two\nlines")]
