@@ -8,7 +8,6 @@ from all centroids is marked as rejected.
 
 from __future__ import annotations
 
-import re
 from collections.abc import Iterator
 from dataclasses import dataclass
 
@@ -20,7 +19,6 @@ from pyspark.sql import Column, DataFrame, functions as F
 DIMENSIONS = 4096
 UNKNOWN = "und"
 PIECE = 1 << 20
-_LETTER = re.compile(r"[^\W\d_]")
 
 
 @dataclass(frozen=True)
@@ -109,7 +107,7 @@ def identify(docs: DataFrame, model: Centroids | None, least_cosine: float = 0.1
         for texts in batches:
             names, scores = [], []
             for text in texts:
-                if m is None or not text or not _LETTER.search(text):
+                if m is None or not text or not any(map(str.isalpha, text)):
                     names.append(UNKNOWN)
                     scores.append(0.0)
                     continue

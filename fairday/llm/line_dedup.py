@@ -127,12 +127,12 @@ def drop_repeated_lines(docs: DataFrame, batches: int = 4, min_chars: int = 10)
     repeat an id count as one document.
     """
     docs = docs.drop("n_lines", "n_dropped")
-    gone = repeated_lines(docs, batches, min_chars).withColumnsRenamed({"doc_id": "_id", "gone": "_gone"})
-    joined = docs.join(gone, docs["doc_id"] == gone["_id"], "left")
-    columns = [without_lines(docs["text"], F.col("_gone")).alias("text") if c == "text" else docs[c]
+    gone = repeated_lines(docs, batches, min_chars)
+    joined = docs.join(gone, docs["doc_id"] == gone["doc_id"], "left")
+    columns = [without_lines(docs["text"], gone["gone"]).alias("text") if c == "text" else docs[c]
                for c in docs.columns]
     return joined.select(*columns, F.size(split_lines(docs["text"])).cast("long").alias("n_lines"),
-                         F.coalesce(F.size("_gone"), F.lit(0)).cast("long").alias("n_dropped"))
+                         F.coalesce(F.size(gone["gone"]), F.lit(0)).cast("long").alias("n_dropped"))
 
 
 def line_report(docs: DataFrame, batches: int = 4) -> DataFrame:

@@ -16,6 +16,7 @@ from __future__ import annotations
 import re
 from collections.abc import Iterator
 from dataclasses import dataclass
+from math import log
 from zlib import crc32
 
 import numpy as np
@@ -43,8 +44,8 @@ def text_features(text: str | None) -> set[str]:
     found = set(_PARTS.findall(text.lower()))
     n = len(words) or 1
     found.add(f"\0upper{10 * sum(map(str.isupper, words)) // n}")
-    if n >= 30:
-        found.add(f"\0distinct{10 * len(set(words)) // n if n < 1000 else 'long'}")
+    # Distinct words grow more slowly than words; the ratio of logarithms hardly depends on length.
+    found.add(f"\0distinct{int(20 * log(1 + len(set(words))) / log(1 + n))}")
     return found
 
 
@@ -94,12 +95,24 @@ def train(docs: DataFrame, labels: DataFrame, sample_rows: int = 12_000) -> Grad
     def hashed(texts: pd.Series) -> pd.Series:
         return texts.map(lambda t: sorted({crc32(f.encode("utf-8", "replace")) % DIMENSIONS for f in text_features(t)}))
 
+    def fit(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        rows = pd.concat([pd.DataFrame({"grade": [], "ids": []}), *batches])
+        if len(rows):
+            model = fit_grades(rows["ids"].to_list(), rows["grade"].to_numpy(np.int64), 3)
+            used = np.flatnonzero(model.weights)
+            yield pd.DataFrame({"ids": [used], "weights": [model.weights[used]], "thresholds": [model.thresholds]})
+
     grade = F.when(F.col("toxic") == 1, 0).when(F.col("quality") == 0, 1).otherwise(2)
     rated = labels.where("quality is not null or toxic is not null").select("doc_id", grade.alias("grade"))
-    rows = labelled_sample(docs, rated, sample_rows).select("grade", hashed("text").alias("ids")).toPandas()
-    if not len(rows):
-        return GradeModel(np.zeros(DIMENSIONS, np.float32), np.array([-20.0, -19.0]))
-    return fit_grades([np.asarray(x) for x in rows["ids"]], rows["grade"].to_numpy(), 3)
+    rows = labelled_sample(docs, rated, sample_rows).select("grade", hashed("text").alias("ids"))
+    # The bounded sample is fitted in one task, so that the session's driver holds the weights alone.
+    found = (rows.repartition(1).sortWithinPartitions("grade", "ids")
+             .mapInPandas(fit, "ids array<int>, weights array<float>, thresholds array<double>").collect())
+    weights = np.zeros(DIMENSIONS, np.float32)
+    if not found:
+        return GradeModel(weights, np.array([-20.0, -19.0]))
+    weights[found[0]["ids"]] = found[0]["weights"]
+    return GradeModel(weights, np.array(found[0]["thresholds"]))
 
 
 def grade_texts(model: GradeModel, text: Column, wanted: int = 2) -> Column:
