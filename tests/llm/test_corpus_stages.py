@@ -11,7 +11,7 @@ SCHEMA = "doc_id long, text string, lang string, source string, n_chars long, go
 
 def prose(seed: int, n: int) -> str:
     r = random.Random(seed)
-    return " ".join("".join(r.choices("abcdefghijklmnop", k=r.randint(2, 8))) for _ in range(n))
+    return " ".join("".join(r.choices("abcdefghijklmnop", k=r.randint(5, 9))) for _ in range(n))
 
 
 def test_stages_keep_clean_documents_and_drop_the_rest(spark):
