@@ -17,7 +17,7 @@ def prose(seed: int, n: int) -> str:
 def test_stages_keep_clean_documents_and_drop_the_rest(spark):
     item = prose(900, 40)
     texts = {i: prose(i, 80) for i in range(60)}
-    texts |= {60: texts[3], 61: prose(61, 40) + " " + item + " " + prose(62, 40), 62: "vile " * 5 + prose(63, 60),
+    texts |= {60: texts[3].replace(" ", "  "), 61: prose(61, 40) + " " + item + " " + prose(62, 40), 62: "vile " * 5 + prose(63, 60),
               63: prose(64, 80) + "\nthe same footer line", 64: prose(65, 80) + "\nThe same footer line "}
     # Made-up insults for the test: texts with "vile" are labelled toxic.
     texts |= {i: "vile " * (1 + i % 6) + prose(i, 40 + i % 50) for i in range(100, 200)}
