@@ -14,7 +14,11 @@ def prose(seed: int, n: int) -> str:
     return " ".join("".join(r.choices("abcdefghijklmnop", k=r.randint(5, 9))) for _ in range(n))
 
 
-def test_stages_keep_clean_documents_and_drop_the_rest(spark):
+def test_stages_keep_clean_documents_and_drop_the_rest(spark, scratch_dir):
+    def stored(name, frame):  # each stage reads what the one before it wrote
+        frame.write.parquet(f"{scratch_dir}/{name}")
+        return spark.read.parquet(f"{scratch_dir}/{name}")
+
     item = prose(900, 40)
     texts = {i: prose(i, 80) for i in range(60)}
     texts |= {60: texts[3].replace(" ", "  "), 61: prose(61, 40) + " " + item + " " + prose(62, 40), 62: "vile " * 5 + prose(63, 60),
@@ -26,13 +30,13 @@ def test_stages_keep_clean_documents_and_drop_the_rest(spark):
     labels = spark.createDataFrame([(i, 1, int("vile" in t)) for i, t in texts.items() if i != 62],
                                    "doc_id long, quality int, toxic int")
     ids = lambda frame: {r["doc_id"] for r in frame.select("doc_id").collect()}
-    good = quality.keep_good(docs, labels)
+    good = stored("good", quality.keep_good(docs, labels))
     assert ids(good) == {i for i, t in texts.items() if "vile" not in t} and good.columns == docs.columns
-    lined = line_dedup.drop_repeated_lines(good)
+    lined = stored("lined", line_dedup.drop_repeated_lines(good))
     assert {r["doc_id"]: r["text"] for r in lined.where("n_dropped > 0").collect()} == {64: prose(65, 80)}
-    single = simhash.drop_near_duplicates(lined.select(*docs.columns))
+    single = stored("single", simhash.drop_near_duplicates(lined.select(*docs.columns)))
     assert ids(lined) - ids(single) == {60}
-    clean = decontaminate.without_leaks(single, spark.createDataFrame([(1, item)], "item_id long, text string"))
+    clean = stored("clean", decontaminate.without_leaks(single, spark.createDataFrame([(1, item)], "item_id long, text string")))
     assert ids(single) - ids(clean) == {61}
     mixed = mixing.take_mix(clean, slot_words=32)
     assert ids(mixed) <= ids(clean) and {r["source"] for r in mixed.collect()} == {"a", "b"}
