@@ -12,7 +12,7 @@ import logging
 from pyspark.sql import DataFrame, SparkSession, functions as F, types as T
 
 from ..functions.scoring import with_scores
-from ..operators import forecast as FC, merge as M, outlook as O
+from ..operators import audit, forecast as FC, merge as M, outlook as O
 from ..operators.base import has_scoring_inputs
 from ..operators.locations import geocode
 from ..schemas import RAW_COLUMNS, RAW_FIELDS, SCORED_COLUMNS
@@ -255,6 +255,33 @@ def fetch_forecasts(spark, root, api_key: str | None = None, service_url: str |
     return spark.read.parquet(target)
 
 
+def collect_forecasts(spark, root, out: str | None = None):
+    """One collection for every configured place, answered from recorded fetches.
+
+    Every answer or error is landed first; the daily rows are made from what landed.
+    """
+    from ..sources import fetch
+    target = _out(spark, out, "collected-payloads")
+    places = read_table(spark, root, "places")
+    fetch.replay_fetches(places, read_table(spark, root, "forecast_payloads")).write.parquet(target)
+    fetches = FC.classify_fetches(spark.read.parquet(target))
+    outcome = (F.when(F.col("error") == fetch.NO_COORDINATES, "no_coordinates").when(F.col("error") == fetch.NO_ANSWER, "no_answer")
+               .otherwise(F.coalesce("reject_reason", F.lit("ok"))))
+    outcomes = fetches.select("fetch_id", "city", outcome.alias("outcome"))
+    return outcomes.join(FC.daily_rows(fetches).drop("city"), "fetch_id", "left").select(
+        F.col("fetch_id").alias("location_id"), "city", "outcome", *RAW_COLUMNS[1:])
+
+
+def fetch_success_rate(spark, root):
+    """Per city and day, how many fetches landed, were accepted, were rejected and why, and came late."""
+    return FC.fetch_success_rate(read_table(spark, root, "forecast_payloads"))
+
+
+def audit_landed_files(spark, root):
+    """Kind, records, usable records, issue and copies of every landed file."""
+    return audit.audit_landed_files(read_table(spark, root, "landed_files"))
+
+
 # ---------------------------------------------------------------------------
 # The same answers in SQL over the stored tables.
 

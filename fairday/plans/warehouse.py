@@ -187,6 +187,32 @@ def promote_history(spark, root, out: str | None = None):
     return store.current()[0]
 
 
+def promote_yearly_history(spark, root, out: str | None = None):
+    """Grow the history by one year of extractions at a time, each promoted as a version of its own.
+
+    Reports each version with the keys that its year added and those that it replaced.  A year
+    that changes nothing adds no version.  Earlier versions stay readable as backups.
+    """
+    store = HistoryStore(spark, out or fresh_dir(spark, "yearly-history"))
+    store.bootstrap(archive_history(spark, root), "archive")
+    rows = store.current()[0].count()
+    report = [(0, None, rows, rows, 0)]
+    daily = scored_daily(spark, root).withColumn("_extracted", F.year("extracted_at"))
+    years = sorted(r[0] for r in daily.select("_extracted").distinct().collect() if r[0] is not None)
+    for year in years:
+        new = daily.where(F.col("_extracted") == year).drop("_extracted")
+        keys = new.select("city", "timestamp").where("city is not null and timestamp is not null").distinct()
+        history, before = store.current()
+        held = history.select("city", "timestamp", F.lit(True).alias("held"))
+        n = keys.join(held, ["city", "timestamp"], "left").agg(
+            F.count_if(F.col("held").isNull()).alias("added"), F.count("held").alias("replaced")).first()
+        store.merge(new, f"extracted in {year}")
+        if store.versions.latest()["version"] != before["version"]:
+            rows += n["added"]
+            report.append((len(report), year, rows, n["added"], n["replaced"]))
+    return spark.createDataFrame(report, "version int, year int, rows bigint, added bigint, replaced bigint")
+
+
 # ---------------------------------------------------------------------------
 # Staging
 

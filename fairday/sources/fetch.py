@@ -18,12 +18,17 @@ import urllib.request
 from collections.abc import Callable, Iterator
 
 import pandas as pd
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, functions as F
+
+from ..functions.values import null_if_nan
 
 REQUEST_TIMEOUT_S = 10
 PAYLOAD_SCHEMA = ("fetch_id long, city string, run_ts timestamp_ntz, payload string, error string, "
                   "landed_at timestamp_ntz")
 
+NO_COORDINATES = "location has no coordinates"
+NO_ANSWER = "no recorded fetch"
+
 Transport = Callable[[str, float, float], str]
 
 
@@ -53,7 +58,7 @@ def _fetch_partitions(transport: Transport, run_ts: dt.datetime) -> Callable[[It
             for name, lat, lon in zip(batch["name"], batch["lat"], batch["lon"]):
                 payload, error = None, None
                 if pd.isna(lat) or pd.isna(lon):
-                    error = "location has no coordinates"
+                    error = NO_COORDINATES
                 else:
                     try:
                         payload = transport(name, float(lat), float(lon))
@@ -70,3 +75,23 @@ def fetch_forecasts(locations: DataFrame, transport: Transport, run_ts: dt.datet
     """One landed row per location: ``fetch_id, city, run_ts, payload, error, landed_at``."""
     spread = locations.select("name", "lat", "lon").repartition(sessions)
     return spread.mapInPandas(_fetch_partitions(transport, run_ts), PAYLOAD_SCHEMA)
+
+
+def replay_fetches(places: DataFrame, recorded: DataFrame) -> DataFrame:
+    """A collection answered from recorded fetches instead of the service, for dry runs and backfills.
+
+    Each place gets the latest recorded fetch of its exact name, failed ones included, at the time
+    of that fetch.  Returns landed rows like :func:`fetch_forecasts`, one for each place, with its
+    ``location_id`` as ``fetch_id``; a place without coordinates or answer lands with an error.
+    """
+    latest = recorded.groupBy("city").agg(F.max(F.struct("run_ts", "fetch_id")).alias("last"))
+    latest = latest.select(F.col("last.fetch_id").alias("fetch_id"))  # so that only these payloads are moved
+    answers = recorded.join(latest, "fetch_id", "left_semi").dropDuplicates(["fetch_id"]).select(
+        F.col("city").alias("name"), "run_ts", "payload", F.col("error").alias("_error"), F.lit(True).alias("_answered"))
+    asked = places.select("location_id", "name", (null_if_nan("lat") + null_if_nan("lon")).isNotNull().alias("_placed"))
+    now = F.localtimestamp()
+    return asked.join(answers, "name", "left").select(
+        F.col("location_id").alias("fetch_id"), F.col("name").alias("city"), F.coalesce("run_ts", now).alias("run_ts"),
+        F.when(F.col("_placed"), F.col("payload")).alias("payload"),
+        F.when(~F.col("_placed"), NO_COORDINATES).when(F.col("_answered").isNull(), NO_ANSWER).otherwise(F.col("_error")).alias("error"),
+        now.alias("landed_at"))

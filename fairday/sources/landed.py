@@ -52,7 +52,7 @@ def csv_fields(line: Column) -> Column:
     return F.transform(tokens, unquote)
 
 
-def _header_names(lines: Column) -> Column:
+def header_names(lines: Column) -> Column:
     header = F.regexp_replace(F.coalesce(F.get(lines, F.lit(0)), F.lit("")), "^\\ufeff", "")
     return F.transform(csv_fields(header), lambda x: F.trim(x))
 
@@ -79,7 +79,7 @@ def csv_rows(files: DataFrame, fields: list[tuple[str, T.DataType]], keep_text:
     ``keep_text``.  Blank lines are skipped; unknown columns are ignored.
     """
     per_file = files.select("path", *carry, csv_records(F.col("content")).alias("_lines"))
-    per_file = per_file.withColumn("_names", _header_names(F.col("_lines")))
+    per_file = per_file.withColumn("_names", header_names(F.col("_lines")))
     per_file = per_file.withColumns({f"_i_{n}": F.array_position("_names", n).cast("int") for n, _ in fields})
     has_city = F.array_contains("_names", "city")
     per_file = per_file.withColumns({
@@ -100,7 +100,7 @@ def csv_rows(files: DataFrame, fields: list[tuple[str, T.DataType]], keep_text:
 def csv_file_summary(files: DataFrame) -> DataFrame:
     """Per file: data line count and whether the header names city and timestamp."""
     f = files.select("path", csv_records(F.col("content")).alias("_lines"))
-    f = f.withColumn("_names", _header_names(F.col("_lines")))
+    f = f.withColumn("_names", header_names(F.col("_lines")))
     data = F.filter(F.expr("slice(_lines, 2, size(_lines))"), lambda l: F.length(F.trim(l)) > 0)
     return f.select("path", F.size(data).alias("data_lines"),
                     F.array_contains("_names", "city").alias("has_city"),
