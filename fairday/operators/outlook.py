@@ -36,15 +36,17 @@ def _total(slots: Column, name: str) -> Column:
     return F.struct(F.aggregate(values, F.lit(0).cast("long"), lambda a, x: a + x).alias("sum"), F.size(values).alias("n"))
 
 
-def forecast_days(payloads: DataFrame) -> DataFrame:
+def forecast_days(payloads: DataFrame, carry: tuple[str, ...] = ()) -> DataFrame:
     """``fetch_id, city, run_ts, days`` of fetches whose payload is valid JSON with a non-empty list.
 
+    ``carry`` names further columns to keep.
     ``days`` holds for each date its ``day``, its number of ``slots`` and the sum and number of each
     scoring input.  Records that landed twice come twice.
     """
-    lists = payloads.select("fetch_id", "city", "run_ts", F.try_variant_get(
+    kept = ["fetch_id", "city", "run_ts", *carry]
+    lists = payloads.select(*kept, F.try_variant_get(
         F.try_parse_json("payload"), "$.list", "array<variant>").alias("_list")).where(F.size("_list") > 0)
-    slots = lists.select("fetch_id", "city", "run_ts", F.expr(_slots()).alias("_slots"))
+    slots = lists.select(*kept, F.expr(_slots()).alias("_slots"))
     dates = F.filter(F.array_distinct(F.transform("_slots", lambda s: s["day"])), lambda d: d.isNotNull())
 
     def one_day(day: Column) -> Column:
@@ -52,7 +54,7 @@ def forecast_days(payloads: DataFrame) -> DataFrame:
         return F.struct(day.alias("day"), F.size(own).cast("long").alias("slots"),
                         *[_total(own, c).alias(c) for c in SCORING_INPUTS])
 
-    return slots.select("fetch_id", "city", "run_ts", F.transform(dates, one_day).alias("days"))
+    return slots.select(*kept, F.transform(dates, one_day).alias("days"))
 
 
 def _scored(days: DataFrame) -> DataFrame:
@@ -64,10 +66,15 @@ def _scored(days: DataFrame) -> DataFrame:
 
 
 def _unpacked(fetches: DataFrame) -> DataFrame:
-    days = fetches.select("fetch_id", "city", "run_ts", F.inline("days"))
+    days = fetches.select(*[c for c in fetches.columns if c != "days"], F.inline("days"))
     return days.withColumn("lead_days", F.date_diff("day", F.to_date("run_ts")))
 
 
+def scored_forecast_days(payloads: DataFrame, carry: tuple[str, ...] = ()) -> DataFrame:
+    """One row per fetch and date that it forecasts, scored; works on streams too."""
+    return _scored(_unpacked(forecast_days(payloads, carry)))
+
+
 def forecast_outlook(payloads: DataFrame) -> DataFrame:
     """Every day of each city's latest usable forecast, scored for comfort."""
     latest = forecast_days(payloads).groupBy("city").agg(

@@ -213,7 +213,7 @@ def score_landed_raw_files(spark, root, first: str | None = None, last: str | No
                          dt.date.fromisoformat(last) if last else None)
     rows = L.csv_rows(files, RAW_FIELDS, carry=("run_date",)).where(F.col("_has_city"))
     scored = with_scores(rows.where(has_scoring_inputs()), ts="timestamp").select(*SCORED_COLUMNS, "run_date")
-    write_day_partitions(scored, target)
+    write_day_partitions(scored, target, key=None)  # files may be gone since the last run
     return scored.select(*SCORED_COLUMNS)
 
 

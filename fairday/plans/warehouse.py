@@ -359,14 +359,14 @@ def incremental_star_load(spark, root, split: str = "2024-01-01", out: str | Non
     return S.facts_with_keys(star)
 
 
-def backfill_star(store: StarStore, rows: DataFrame, dates_per_load: int | None = None) -> S.Star:
+def backfill_star(store: StarStore, rows: DataFrame, dates_per_load: int = 3 * 366) -> S.Star:
     """Load ``rows`` in date order and publish a version for every date.
 
-    Keys are numbered by the first date that needs them, and facts by date.  So one load of all
+    Keys are numbered by the first date that needs them, and facts by date.  So one load of many
     dates gives the ids that loading them one by one would give; each date's version is then the
-    rows up to its highest ids.  ``dates_per_load`` cuts the work into loads of so many calendar
-    days, so that a stop costs no more than one of them.  A restart goes on after the last
-    published date.
+    rows up to its highest ids.  A load takes ``dates_per_load`` calendar days and publishes their
+    versions before the next one starts, so a stop costs no more than one load.  A restart goes on
+    after the last published date.
     """
     star, marker = store.current()
     dated = rows.withColumn("_date", F.to_date("timestamp"))
@@ -376,14 +376,14 @@ def backfill_star(store: StarStore, rows: DataFrame, dates_per_load: int | None
     bounds = dated.agg(F.min("_date").alias("lo"), F.max("_date").alias("hi")).first()
     start = bounds["lo"]
     while start is not None and start <= bounds["hi"]:
-        end = start + dt.timedelta(days=dates_per_load or (bounds["hi"] - start).days + 1)
+        end = start + dt.timedelta(days=dates_per_load)
         star = store.load(dated.where((F.col("_date") >= F.lit(start)) & (F.col("_date") < F.lit(end))).drop("_date"),
                           each_date=True)
         start = end
     return star
 
 
-def backfill_star_by_date(spark, root, dates_per_load: int | None = None, out: str | None = None):
+def backfill_star_by_date(spark, root, dates_per_load: int = 3 * 366, out: str | None = None):
     """The star as daily runs would have built it, with a version for every date."""
     store = StarStore(spark, out or fresh_dir(spark, "star"))
     rows = merged_rows(spark, root).persist()

@@ -43,13 +43,16 @@ def _carried_over(df: DataFrame, path: str, date_col: str, key: str) -> DataFram
     return df.unionByName(others.select(*df.columns).checkpoint())  # read in full before it is replaced
 
 
-def write_day_partitions(df: DataFrame, path: str, date_col: str = "run_date", key: str = "city") -> None:
+def write_day_partitions(df: DataFrame, path: str, date_col: str = "run_date", key: str | None = "city") -> None:
     """Replace the rows of each date and ``key`` present in ``df`` and keep all others.
 
+    Without a ``key`` the whole dates present in ``df`` are replaced.
+
     The rebalance hint clusters rows by date (few files per date) while adaptive execution
     splits a date that holds a large share of the rows over several tasks.
     """
-    (_carried_over(df, path, date_col, key).hint("rebalance", date_col).write.mode("overwrite")
+    rows = _carried_over(df, path, date_col, key) if key else df
+    (rows.hint("rebalance", date_col).write.mode("overwrite")
      .option("partitionOverwriteMode", "dynamic").partitionBy(date_col).parquet(path))
 
 

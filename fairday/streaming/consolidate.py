@@ -1,16 +1,14 @@
 """Streaming consolidation of landed scored CSV files.
 
-Each micro-batch parses its files by their own headers, keeps rows with keys, removes
-rows repeated within the batch and rows already written by an earlier batch (compared on
-a digest of the whole row, timestamp as text), and writes the rest into its epoch
-folder.  Rows are partitioned by the month of their timestamp, so the comparison with
-earlier batches only reads the months present in the batch.  The union of all epochs is
-the same table as the batch consolidation, whatever the batch boundaries.
+Files are parsed by their own headers as they arrive.  Rows with keys go on, each distinct row
+once (compared on a digest of the whole row, timestamp as text), and every micro-batch writes its
+new rows into its epoch folder.  The union of all epochs is the same table as the batch
+consolidation, whatever the batch boundaries.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession, functions as F
+from pyspark.sql import DataFrame, SparkSession
 
 from ..functions.timestamps import parse_iso_timestamp
 from ..operators import merge as M
@@ -20,38 +18,19 @@ from .common import epoch_folder, read_epochs, row_digest, run_available
 LANDED_SCHEMA = "path string, content string, modified_at timestamp_ntz"
 
 
-def _digest_columns() -> list[str]:
-    return [c for c in SCORED_COLUMNS if c != "timestamp"] + ["timestamp_text"]
-
-
-def consolidate_batch(out: str):
-    def process(batch: DataFrame, epoch_id: int) -> None:
-        spark = batch.sparkSession
-        rows = M.with_keys(M.landed_scored_rows(batch)).select(*_digest_columns()).dropDuplicates()
-        rows = rows.withColumns({
-            "_k": row_digest(_digest_columns()),
-            "_month": F.date_format(parse_iso_timestamp("timestamp_text"), "yyyy-MM"),
-        }).persist()
-        try:
-            earlier = read_epochs(spark, out, before=epoch_id)
-            fresh = rows
-            if earlier is not None:
-                months = [r[0] for r in rows.select("_month").distinct().collect()]
-                known = [m for m in months if m is not None]
-                cond = F.col("_month").isin(known) if known else F.lit(False)
-                if len(known) < len(months):
-                    cond = cond | F.col("_month").isNull()
-                fresh = rows.join(earlier.where(cond).select("_k"), "_k", "left_anti")
-            (fresh.withColumn("timestamp", parse_iso_timestamp("timestamp_text"))
-             .select(*SCORED_COLUMNS, "_k", "_month").write.mode("overwrite").partitionBy("_month")
-             .parquet(epoch_folder(out, epoch_id)))
-        finally:
-            rows.unpersist()
-    return process
+def new_rows(landed: DataFrame) -> DataFrame:
+    """Rows with keys that no earlier file of the stream had."""
+    columns = [c for c in SCORED_COLUMNS if c != "timestamp"] + ["timestamp_text"]
+    rows = M.with_keys(M.landed_scored_rows(landed)).select(*columns)
+    distinct = rows.withColumn("_k", row_digest(columns)).dropDuplicates(["_k"])
+    return distinct.withColumn("timestamp", parse_iso_timestamp("timestamp_text")).select(*SCORED_COLUMNS)
 
 
 def run_consolidation(stream: DataFrame, out: str, checkpoint: str) -> None:
-    run_available(stream, consolidate_batch(out), checkpoint)
+    def write(rows: DataFrame, epoch_id: int) -> None:
+        rows.write.mode("overwrite").parquet(epoch_folder(out, epoch_id))
+
+    run_available(new_rows(stream), write, checkpoint)
 
 
 def live_rows(spark: SparkSession, out: str) -> DataFrame:

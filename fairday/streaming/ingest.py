@@ -1,67 +1,41 @@
 """Streaming ingest of landed forecast payloads into raw and scored daily rows.
 
-Each micro-batch reduces its fetches to daily rows, drops fetches already emitted by an
-earlier batch (copies of a record can land in different batches), scores the rest and
-writes raw rows, scored rows and quarantined fetches into the batch's own epoch folder.
-A replayed batch overwrites its folder, so a restart from the checkpoint neither loses
-nor duplicates a fetch.  The look-up of earlier fetches reads only the run dates present
-in the batch, thanks to partitioning by run month.
+Each fetch is reduced to its daily values as it arrives, and only the first delivery of a fetch
+goes on.  Every micro-batch writes raw rows, scored rows and quarantined fetches into its own
+epoch folders.  A replayed batch overwrites them, so a restart from the checkpoint neither loses
+nor duplicates a fetch.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession, functions as F
+from pyspark.sql import DataFrame, SparkSession, types as T
 
 from ..functions.scoring import with_scores
 from ..operators import forecast as FC
 from ..operators.base import has_scoring_inputs
-from ..schemas import SCORED_COLUMNS
+from ..schemas import SCORED_COLUMNS, SCORED_SCHEMA
 from .common import epoch_folder, read_epochs, run_available
 
 PAYLOAD_STREAM_SCHEMA = ("fetch_id bigint, city string, run_ts timestamp_ntz, payload string, error string, "
                          "landed_at timestamp_ntz")
 
 
-def _run_month(ts: str):
-    return F.date_format(ts, "yyyy-MM")
-
-
-def ingest_batch(out: str):
-    def process(batch: DataFrame, epoch_id: int) -> None:
-        spark = batch.sparkSession
-        classified = FC.classify_fetches(batch).persist()
+def run_ingest(stream: DataFrame, out: str, checkpoint: str) -> None:
+    def write(fetches: DataFrame, epoch_id: int) -> None:
+        fetches = fetches.persist()
         try:
-            months = [r[0] for r in classified.select(_run_month("run_ts")).distinct().collect()]
-            earlier = read_epochs(spark, f"{out}/fetched", before=epoch_id)
-            fresh = classified
-            if earlier is not None and months:
-                seen = earlier.where(F.col("run_month").isin(months)).select("fetch_id")
-                fresh = classified.join(seen, "fetch_id", "left_anti")
-            fresh = fresh.withColumn("run_month", _run_month("run_ts")).persist()
-            fresh.select("fetch_id", "run_month").write.mode("overwrite").partitionBy("run_month").parquet(
-                epoch_folder(f"{out}/fetched", epoch_id))
-            raw = FC.daily_rows(fresh.drop("run_month"))
-            raw.withColumn("run_month", _run_month("timestamp")).write.mode("overwrite").partitionBy(
-                "run_month").parquet(epoch_folder(f"{out}/raw", epoch_id))
+            raw = FC.daily_rows(fetches)
             scored = with_scores(raw.where(has_scoring_inputs())).select("fetch_id", *SCORED_COLUMNS)
-            scored.withColumn("run_month", _run_month("timestamp")).write.mode("overwrite").partitionBy(
-                "run_month").parquet(epoch_folder(f"{out}/scored", epoch_id))
-            FC.rejected_fetches(fresh.drop("run_month")).write.mode("overwrite").parquet(
-                epoch_folder(f"{out}/quarantine", epoch_id))
-            fresh.unpersist()
+            for name, rows in (("raw", raw), ("scored", scored), ("quarantine", FC.rejected_fetches(fetches))):
+                rows.write.mode("overwrite").parquet(epoch_folder(f"{out}/{name}", epoch_id))
         finally:
-            classified.unpersist()
-    return process
+            fetches.unpersist()
 
-
-def run_ingest(stream: DataFrame, out: str, checkpoint: str) -> None:
-    run_available(stream, ingest_batch(out), checkpoint)
+    run_available(FC.classify_fetches(stream), write, checkpoint)
 
 
 def scored_rows(spark: SparkSession, out: str) -> DataFrame:
     rows = read_epochs(spark, f"{out}/scored")
     if rows is None:
-        from pyspark.sql import types as T
-        from ..schemas import SCORED_SCHEMA
         return spark.createDataFrame([], T.StructType([T.StructField("fetch_id", T.LongType())] + SCORED_SCHEMA.fields))
     return rows.select("fetch_id", *SCORED_COLUMNS)

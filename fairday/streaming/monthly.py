@@ -1,11 +1,8 @@
 """Streaming monthly comfort statistics per city.
 
-Each micro-batch keeps its complete, distinct rows, drops rows an earlier batch already
-counted (identified by a digest of the whole row and compared only within the same
-extraction month, thanks to partitioning), and appends per-(city, month) partial sums of
-the rest.  The current statistics are the sums over all committed batches.  No watermark
-is involved, so a row arriving late is counted when it arrives, and a repeat arriving in a
-later batch is still counted once.  A replayed batch overwrites its own epoch folders.
+Complete rows go on, each distinct row once, and every micro-batch appends per-(city, month)
+partial sums of its new rows.  The current statistics are the sums over all committed batches.
+A row arriving late is counted when it arrives.  A replayed batch overwrites its own epoch folder.
 """
 
 from __future__ import annotations
@@ -19,36 +16,18 @@ from ..schemas import RAW_COLUMNS
 from .common import epoch_folder, read_epochs, row_digest, run_available
 
 
-def monthly_batch(out: str):
-    def process(batch: DataFrame, epoch_id: int) -> None:
-        spark = batch.sparkSession
-        rows = batch.select(*RAW_COLUMNS).where(has_scoring_inputs()).dropDuplicates()
-        rows = rows.withColumns({"_k": row_digest(RAW_COLUMNS), "_xm": F.date_format("extracted_at", "yyyy-MM")}).persist()
-        try:
-            fresh = rows
-            earlier = read_epochs(spark, f"{out}/seen", before=epoch_id)
-            if earlier is not None:
-                months = [r[0] for r in rows.select("_xm").distinct().collect()]
-                seen = earlier.where(F.col("_xm").isin(months)).select("_k", "_xm")
-                fresh = rows.join(seen, ["_k", "_xm"], "left_anti")
-            fresh = fresh.persist()
-            fresh.select("_k", "_xm").write.mode("overwrite").partitionBy("_xm").parquet(
-                epoch_folder(f"{out}/seen", epoch_id))
-            scored = fresh.withColumns(comfort_flags(profile=LIVE)).select(
-                "city", F.month("timestamp").cast("int").alias("month_no"),
-                comfort_tenths(LIVE).alias("tenths"), ideal_day(LIVE).alias("ideal"))
-            sums = scored.groupBy("city", "month_no").agg(
-                F.sum("tenths").alias("tenths_sum"), F.count_if("ideal").alias("ideal_days"),
-                F.count(F.lit(1)).alias("total_days"))
-            sums.write.mode("overwrite").parquet(epoch_folder(f"{out}/sums", epoch_id))
-            fresh.unpersist()
-        finally:
-            rows.unpersist()
-    return process
-
-
 def run_monthly(stream: DataFrame, out: str, checkpoint: str) -> None:
-    run_available(stream, monthly_batch(out), checkpoint)
+    def write(rows: DataFrame, epoch_id: int) -> None:
+        scored = rows.withColumns(comfort_flags(profile=LIVE)).select(
+            "city", F.month("timestamp").cast("int").alias("month_no"),
+            comfort_tenths(LIVE).alias("tenths"), ideal_day(LIVE).alias("ideal"))
+        sums = scored.groupBy("city", "month_no").agg(
+            F.sum("tenths").alias("tenths_sum"), F.count_if("ideal").alias("ideal_days"),
+            F.count(F.lit(1)).alias("total_days"))
+        sums.write.mode("overwrite").parquet(epoch_folder(f"{out}/sums", epoch_id))
+
+    rows = stream.select(*RAW_COLUMNS).where(has_scoring_inputs())
+    run_available(rows.withColumn("_k", row_digest(RAW_COLUMNS)).dropDuplicates(["_k"]), write, checkpoint)
 
 
 def current(spark: SparkSession, out: str) -> DataFrame:

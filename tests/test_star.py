@@ -74,6 +74,14 @@ def test_backfill_publishes_every_date_and_resumes(spark, scratch_dir, monkeypat
         r[0] for r in early.select("city").distinct().collect()}
     assert then.dim_weather.count() == early.select("weather_main", "weather_description").distinct().count()
 
+    # By default, too, a stop leaves the versions of earlier loads.
+    default = W.StarStore(spark, scratch_dir + "/default")
+    load_once = default.load
+    monkeypatch.setattr(default, "load", lambda *a, **k: load_once(*a, **k) if not default.versions.latest() else 1 / 0)
+    with pytest.raises(ZeroDivisionError):
+        W.backfill_star(default, rows)
+    assert 0 < default.versions.latest()["version"] < len(dates)
+
     # Stopped in its third load, then started again.
     stopped = W.StarStore(spark, scratch_dir + "/stopped")
     load, calls = stopped.load, []
