@@ -12,6 +12,7 @@ from pyspark.sql import Column, DataFrame, functions as F
 from ..functions.scoring import comfort_flags, comfort_tenths, ideal_day
 from ..schemas import SCORING_INPUTS
 from .base import has_scoring_inputs
+from .forecast import classify_fetches
 
 MILLION = 1_000_000
 # Scoring input and its place in a forecast slot.
@@ -84,6 +85,26 @@ def forecast_outlook(payloads: DataFrame) -> DataFrame:
         "comfort_score", "is_ideal_day")
 
 
+def fill_missing_days(payloads: DataFrame) -> DataFrame:
+    """Each city's days from its first to its last stored one, gaps filled from earlier forecasts.
+
+    A fetch that gives a daily row stores its run date; its other days are forecasts.  ``source``
+    tells a ``stored`` day from one taken from a ``forecast`` and one that is ``missing``.  Later
+    runs go before earlier ones, but no forecast before a stored day.
+    """
+    fetches = classify_fetches(forecast_days(payloads, ("payload", "error")), carry=("days",))
+    days = _scored(_unpacked(fetches.select("fetch_id", "city", "run_ts", "reject_reason", "days"))).where("lead_days >= 0")
+    stored = (F.col("lead_days") == 0) & F.col("reject_reason").isNull()
+    values = ["fetch_id", "lead_days", *SCORING_INPUTS, "comfort_score", "is_ideal_day"]
+    best = days.withColumn("stored", stored).groupBy("city", F.col("day").alias("date")).agg(
+        F.max_by(F.struct("stored", *values), F.struct("stored", "run_ts", "fetch_id")).alias("d"))
+    spans = best.where("d.stored").groupBy("city").agg(F.min("date").alias("first"), F.max("date").alias("last"))
+    calendar = spans.select("city", F.explode(F.sequence("first", "last")).alias("date"))
+    source = F.when(F.col("d.stored"), "stored").when(F.col("d").isNotNull(), "forecast").otherwise("missing")
+    return calendar.join(best, ["city", "date"], "left").select(
+        "city", "date", source.alias("source"), *[F.col(f"d.{c}").alias(c) for c in values])
+
+
 def recorded_days(daily: DataFrame) -> DataFrame:
     """Means of the scoring inputs per city and date of distinct complete readings, scored."""
     rows = daily.where(has_scoring_inputs()).dropDuplicates()

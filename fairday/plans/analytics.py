@@ -9,7 +9,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from ..operators import dashboard, monthly, observations, nearby
+from ..operators import comfort_map as maps, dashboard, monthly, observations, nearby
 from ..operators.base import in_year, scoring_base
 from ..sources.tables import read_table
 
@@ -38,6 +38,11 @@ def best_city_nearby(spark, root, neighbours: int = 3):
     return nearby.best_city_nearby(monthly_comfort_stats(spark, root), read_table(spark, root, "places"), neighbours)
 
 
+def comfort_map(spark, root, zooms: int = 6):
+    """Comfort of each part of the world per month, from the whole globe down to small areas."""
+    return maps.comfort_map(_base(spark, root), read_table(spark, root, "places"), zooms)
+
+
 def rank_months(spark, root):
     return monthly.rank_months(monthly.monthly_comfort_stats(_base(spark, root))).select(
         "city", "month", "avg_comfort_score", "ideal_day_pct", "total_days", "score_rank")
@@ -376,3 +381,20 @@ SELECT r.city, s.month, own.avg_comfort_score AS own_score, r.other AS best_city
 FROM reach r JOIN scores s ON s.city = r.other JOIN scores own ON own.city = r.city AND own.month = s.month
 QUALIFY row_number() OVER (PARTITION BY r.city, s.month
                            ORDER BY s.avg_comfort_score DESC, r.other <> r.city, r.km, r.other) = 1"""
+
+COMFORT_MAP_SQL = f"""
+WITH scores AS ({MONTHLY_COMFORT_STATS_SQL}),
+placed AS (
+  SELECT name AS city, arg_min(lat, location_id) AS lat, arg_min(lon, location_id) AS lon
+  FROM places WHERE NOT isnan(lat) AND NOT isnan(lon) GROUP BY name),
+cells AS (
+  SELECT CAST(zoom AS INTEGER) AS zoom, s.*,
+    CAST(least(floor((lon + 180) / (180 / 2 ** zoom)), 2 * 2 ** zoom - 1) AS INTEGER) AS x,
+    CAST(least(floor((lat + 90) / (180 / 2 ** zoom)), 2 ** zoom - 1) AS INTEGER) AS y
+  FROM scores s JOIN placed USING (city), range(6) z(zoom)
+  WHERE lat BETWEEN -90 AND 90 AND lon BETWEEN -180 AND 180)
+SELECT zoom, x, y, month, count(*) AS cities, CAST(sum(total_days) AS BIGINT) AS total_days,
+  sum(avg_comfort_score * total_days) / sum(total_days) AS avg_comfort_score,
+  sum(ideal_day_pct * total_days) / sum(total_days) AS ideal_day_pct,
+  first(city ORDER BY avg_comfort_score DESC, city) AS best_city
+FROM cells GROUP BY zoom, x, y, month"""

@@ -12,7 +12,7 @@ import logging
 from pyspark.sql import DataFrame, SparkSession, functions as F, types as T
 
 from ..functions.scoring import with_scores
-from ..operators import audit, forecast as FC, merge as M, outlook as O
+from ..operators import audit, city_names, forecast as FC, merge as M, outlook as O
 from ..operators.base import has_scoring_inputs
 from ..operators.locations import geocode
 from ..schemas import RAW_COLUMNS, RAW_FIELDS, SCORED_COLUMNS
@@ -131,6 +131,27 @@ def forecast_accuracy(spark, root):
     return O.forecast_accuracy(read_table(spark, root, "forecast_payloads"), read_table(spark, root, "daily_readings"))
 
 
+def fill_missing_days(spark, root):
+    """Each city's daily series, days without a stored row filled from the latest earlier forecast."""
+    return O.fill_missing_days(read_table(spark, root, "forecast_payloads"))
+
+
+def unify_city_names(spark, root, out: str | None = None):
+    """Every spelling of a city with the one name it goes by.
+
+    Also writes the location config with one entry per city (``config``, JSON) and the daily rows
+    under the unified names (``daily``).
+    """
+    target = _out(spark, out, "unified-cities")
+    places, daily = read_table(spark, root, "places"), read_table(spark, root, "daily_readings")
+    city_names.unify_city_names(places, read_table(spark, root, "forecast_payloads"), daily).write.parquet(f"{target}/names")
+    names = spark.read.parquet(f"{target}/names")
+    config = city_names.configured_cities(places).select(F.col("city").alias("name"), "lat", "lon")
+    config.write.option("ignoreNullFields", False).json(f"{target}/config")
+    city_names.with_unified_cities(daily, names).write.parquet(f"{target}/daily")
+    return names
+
+
 def reject_bad_payloads(spark, root):
     """Every fetch that yields no daily row, with the first reason it fails."""
     return FC.rejected_fetches(FC.classify_fetches(read_table(spark, root, "forecast_payloads")))
@@ -297,6 +318,20 @@ SELECT *, (4 * is_ideal_temp::INTEGER + 3 * is_low_rain::INTEGER + 2 * is_low_wi
   strftime(timestamp, '%B') AS month, CAST(year(timestamp) AS INTEGER) AS year, strftime(timestamp, '%A') AS day_of_week
 FROM f"""
 
+UNIFY_CITY_NAMES_SQL = r"""
+WITH named AS (
+  SELECT name, 0 AS f, 0 AS r FROM places
+  UNION ALL SELECT city, count(DISTINCT fetch_id), 0 FROM forecast_payloads GROUP BY city
+  UNION ALL SELECT city, 0, count(*) FROM (SELECT DISTINCT * FROM daily_readings) GROUP BY city),
+keyed AS (SELECT *, upper(trim(name, E' \t\r\n')) AS key FROM places)
+SELECT n.name, arg_min(k.name, k.location_id) AS city, min(k.location_id) AS location_id,
+  arg_min(k.lat, k.location_id) FILTER (WHERE k.lat IS NOT NULL AND k.lon IS NOT NULL AND NOT isnan(k.lat) AND NOT isnan(k.lon)) AS lat,
+  arg_min(k.lon, k.location_id) FILTER (WHERE k.lat IS NOT NULL AND k.lon IS NOT NULL AND NOT isnan(k.lat) AND NOT isnan(k.lon)) AS lon,
+  any_value(n.fetches) AS fetches, any_value(n.readings) AS readings
+FROM (SELECT name, CAST(sum(f) AS BIGINT) AS fetches, CAST(sum(r) AS BIGINT) AS readings FROM named
+      WHERE name IS NOT NULL GROUP BY name) n
+LEFT JOIN keyed k ON k.key = upper(trim(n.name, E' \t\r\n')) GROUP BY n.name"""
+
 LOCATE_CITIES_SQL = """
 WITH best AS (
   SELECT name, arg_max(lat, (importance, -gazetteer_id)) AS lat, arg_max(lon, (importance, -gazetteer_id)) AS lon

@@ -12,6 +12,7 @@ CASES = [
     (A.monthly_comfort_stats, A.MONTHLY_COMFORT_STATS_SQL),
     (A.rank_months, A.RANK_MONTHS_SQL),
     (A.best_month_per_city, A.BEST_MONTH_PER_CITY_SQL),
+    (A.comfort_map, A.COMFORT_MAP_SQL),
     (A.monthly_climate_means, A.MONTHLY_CLIMATE_MEANS_SQL),
     (A.monthly_ideal_days, A.MONTHLY_IDEAL_DAYS_SQL),
     (A.monthly_ideal_ratio, A.MONTHLY_IDEAL_RATIO_SQL),
