@@ -36,6 +36,8 @@ WINDOW = 256
 PIECE = 1 << 20
 TILE = 32_768
 KEY = ["k", "f"]
+#: Keys that hold more than one row in so many are joined apart; there are fewer of them than this.
+HOT = 1000
 
 
 def anchors(data: bytes, length: int) -> np.ndarray:
@@ -151,6 +153,17 @@ def _compare(length: int):
     return compare
 
 
+def _rows_of(rows: DataFrame, counts: DataFrame, keys: list[str], total: int) -> DataFrame:
+    """The ``rows`` whose key is in ``counts`` (keys and ``n``, their rows among ``total``).
+
+    The rows of very frequent keys stay in their tasks: those keys are few enough to broadcast.
+    """
+    often = F.col("n") * HOT > total
+    hot = F.broadcast(counts.where(often).select(*keys))
+    rest = rows.join(hot, keys, "left_anti").join(counts.where(~often).select(*keys), keys, "left_semi")
+    return rows.join(hot, keys, "left_semi").unionByName(rest)
+
+
 def repeated_spans(docs: DataFrame, length: int = 400) -> DataFrame:
     """Spans ``doc_id, start, end`` (bytes) that together cover all repeated strings; they may overlap."""
     if length < WINDOW + 32:
@@ -160,11 +173,12 @@ def repeated_spans(docs: DataFrame, length: int = 400) -> DataFrame:
     place = fresh_dir(spark, "anchors")
     texts.mapInPandas(_find_anchors(length), "doc_id long, pos int, end int, k long, f long").write.parquet(place)
     every = spark.read.parquet(place)
-    again = every.groupBy("k").count().where("count > 1").select("k")
-    shared = every.join(again, "k", "left_semi").checkpoint()
+    total = every.count()
+    again = every.groupBy("k").agg(F.count("*").alias("n")).where("n > 1").checkpoint()
+    shared = _rows_of(every, again, ["k"], total).checkpoint()
 
     kinds = shared.groupBy(*KEY).agg(F.count("*").alias("n"), F.min(F.struct("doc_id", "pos")).alias("one")).checkpoint()
-    copies = shared.join(kinds.where("n > 1").select(*KEY), KEY, "left_semi").select(
+    copies = _rows_of(shared, kinds.where("n > 1"), KEY, total).select(
         "doc_id", F.greatest(F.col("pos") - WINDOW + 1, F.lit(0)).alias("start"), "end")
 
     mixed = kinds.groupBy("k").agg(F.count("*").alias("kinds"), F.min("n").alias("least")).where("kinds > 1 and least = 1")

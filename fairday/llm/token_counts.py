@@ -4,7 +4,8 @@ A byte-pair tokenizer first cuts a text into pre-tokens and encodes each by itse
 count is the sum over its pre-tokens.  Here each document keeps those counts in the leaves of
 a segment tree, whose root is the document's count.  An edit re-encodes only from a few
 pre-tokens before it up to the first pre-token boundary after it where old and new text fall
-into step again, and then updates the sums above the leaves it touched.
+into step again, and then updates the sums above the leaves it touched.  Trees can be stored as
+columns and edited later.
 """
 
 from __future__ import annotations
@@ -13,10 +14,11 @@ import base64
 import os
 from bisect import bisect_right
 from collections.abc import Callable, Iterator
+from itertools import accumulate
 
 import pandas as pd
 import regex
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, functions as F
 
 #: The pre-token pattern of the byte-level vocabularies.
 PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
@@ -25,6 +27,8 @@ PERSONAL = r"[\w.+-]{1,64}@[\w-]{1,63}(?:\.[\w-]{1,63}){1,8}|(?<![\w.])\+?\d(?:[
 LEAF = 64
 #: Pre-tokens before an edit that may depend on it: a contraction reaches back two, white space one more.
 CONTEXT = 4
+#: Characters after a pre-token that can tell where it ends.
+REACH = 3
 MEMO_ENTRIES = 500_000
 
 _pretoken = regex.compile(PATTERN)
@@ -49,23 +53,36 @@ def token_counter(ranks_file: str) -> Callable[[str], int]:
 
 
 class TokenTree:
-    """One document's pre-tokens in leaves of about ``LEAF``, under a tree of (characters, tokens)."""
+    """One document's pre-tokens in leaves of about ``LEAF``, under a tree of (characters, tokens).
 
-    def __init__(self, text: str, count: Callable[[str], int]):
-        self.text, self.count, self.encoded = text, count, 0
-        pieces = _pretoken.findall(text)
-        self.leaves = [self._leaf(pieces[i:i + LEAF]) for i in range(0, len(pieces), LEAF)] or [([], [])]
+    A leaf keeps its own text, so an edit reads and writes only the leaves around it.  ``chars`` and
+    ``tokens``, the length and token count of each pre-token, rebuild a stored tree without encoding.
+    """
+
+    def __init__(self, text: str, count: Callable[[str], int], chars: list[int] | None = None,
+                 tokens: list[int] | None = None):
+        self.count, self.encoded = count, 0
+        if chars is None or tokens is None:
+            pieces = _pretoken.findall(text)
+            self.encoded = len(pieces)
+            chars, tokens = list(map(len, pieces)), list(map(count, pieces))
+        self.leaves = self._cut(text, chars, tokens, LEAF) or [("", [], [])]
         self._build()
 
-    def _leaf(self, pieces: list[str]) -> tuple[list[int], list[int]]:
-        self.encoded += len(pieces)
-        return list(map(len, pieces)), list(map(self.count, pieces))
+    @staticmethod
+    def _cut(text: str, chars: list[int], tokens: list[int], size: int) -> list[tuple[str, list[int], list[int]]]:
+        leaves, at = [], 0
+        for i in range(0, len(chars), size):
+            own = chars[i:i + size]
+            leaves.append((text[at:at + sum(own)], own, tokens[i:i + size]))
+            at += sum(own)
+        return leaves
 
     def _build(self) -> None:
         n = self.width = 1 << max(0, (len(self.leaves) - 1).bit_length())
         self.chars, self.tokens = [0] * (2 * n), [0] * (2 * n)
-        for i, (chars, tokens) in enumerate(self.leaves):
-            self.chars[n + i], self.tokens[n + i] = sum(chars), sum(tokens)
+        for i, (text, _, tokens) in enumerate(self.leaves):
+            self.chars[n + i], self.tokens[n + i] = len(text), sum(tokens)
         for i in range(n - 1, 0, -1):
             self._add_up(i)
 
@@ -77,6 +94,14 @@ class TokenTree:
     def total(self) -> int:
         return self.tokens[1]
 
+    @property
+    def text(self) -> str:
+        return "".join(leaf[0] for leaf in self.leaves)
+
+    def pretokens(self) -> tuple[list[int], list[int]]:
+        """Length and token count of every pre-token, as a stored tree keeps them."""
+        return [n for leaf in self.leaves for n in leaf[1]], [n for leaf in self.leaves for n in leaf[2]]
+
     def _find(self, at: int) -> tuple[int, int]:
         """The leaf that holds character ``at`` (the last one for the end), and where it starts."""
         i, start = 1, 0
@@ -89,73 +114,125 @@ class TokenTree:
 
     def edit(self, start: int, end: int, new: str) -> None:
         """Replaces the characters from ``start`` to ``end`` with ``new``."""
-        first, leaf_start = self._find(start)
+        last = self._find(end)[0]
+        first, base = self._find(start)
         # Back to a boundary that the edit cannot have moved.
-        bounds, at = [leaf_start], leaf_start
-        for n in self.leaves[first][0]:
-            at += n
-            bounds.append(at)
-        k = bisect_right(bounds, start) - 1 - CONTEXT
+        k = bisect_right(list(accumulate(self.leaves[first][1])), start - base) - CONTEXT
         while k < 0 and first:
             first -= 1
-            own = self.leaves[first][0]
-            at = bounds[0]
-            before = []
-            for n in reversed(own):
-                at -= n
-                before.append(at)
-            bounds = before[::-1] + bounds
-            k += len(own)
+            base -= len(self.leaves[first][0])
+            k += len(self.leaves[first][1])
         k = max(k, 0)
-        base = sum(self.leaves[first][0][:k])
-        head = (self.leaves[first][0][:k], self.leaves[first][1][:k])
-        begin = bounds[0] + base
-        shift = len(new) - (end - start)
-        self.text = self.text[:start] + new + self.text[end:]
-        # Old boundaries after the edit, leaf by leaf, until a new pre-token ends on one.
-        leaf, old_at, i = first, begin, k
-        chars, tokens = [], []
-        at, size = begin, len(self.text)
-        while at < size:
-            m = _pretoken.match(self.text, at)
-            chars.append(m.end() - at)
-            tokens.append(self.count(m[0]))
+        held = self.leaves[first:last + 1]
+        text = "".join(leaf[0] for leaf in held)
+        chars, tokens = ([n for leaf in held for n in leaf[part]] for part in (1, 2))
+        start, end, shift = start - base, end - base, len(new) - (end - start)
+        text = text[:start] + new + text[end:]
+        # Encode until a new pre-token ends on an old boundary after the edit.
+        at = old_at = sum(chars[:k])
+        i, more = k, 1
+        new_chars, new_tokens = [], []
+        while True:
+            whole = last >= len(self.leaves) - 1
+            if whole and at == len(text):
+                i = len(chars)
+                break
+            m = _pretoken.match(text, at) if at < len(text) else None
+            if not whole and (m is None or m.end() + REACH > len(text)):  # what follows may belong to it
+                held = self.leaves[last + 1:last + 1 + more]
+                text += "".join(leaf[0] for leaf in held)
+                for leaf in held:
+                    chars += leaf[1]
+                    tokens += leaf[2]
+                last, more = last + len(held), 2 * more
+                continue
+            new_chars.append(m.end() - at)
+            new_tokens.append(self.count(m[0]))
             self.encoded += 1
             at = m.end()
-            while leaf < len(self.leaves) and (old_at < end or old_at + shift < at):
-                if i < len(self.leaves[leaf][0]):
-                    old_at += self.leaves[leaf][0][i]
-                    i += 1
-                else:
-                    leaf, i = leaf + 1, 0
+            while i < len(chars) and (old_at < end or old_at + shift < at):
+                old_at += chars[i]
+                i += 1
             if old_at >= end and old_at + shift == at and at >= start + len(new):
                 break
-        else:
-            leaf, i = len(self.leaves), 0
-        tail = ([], [])
-        if leaf < len(self.leaves):
-            tail = (self.leaves[leaf][0][i:], self.leaves[leaf][1][i:])
-        merged = (head[0] + chars + tail[0], head[1] + tokens + tail[1])
-        self._put(first, min(leaf + 1, len(self.leaves)), merged)
-
-    def _put(self, first: int, last: int, leaf: tuple[list[int], list[int]]) -> None:
-        """Puts one leaf's worth in place of the leaves from ``first`` to ``last``; the rest stay, emptied."""
-        if len(leaf[0]) > 4 * LEAF * max(1, last - first):  # a long insertion: lay the leaves out anew
-            cut = [(leaf[0][i:i + LEAF], leaf[1][i:i + LEAF]) for i in range(0, len(leaf[0]), LEAF)]
-            self.leaves[first:last] = cut
+        self._put(first, last + 1, text, chars[:k] + new_chars + chars[i:], tokens[:k] + new_tokens + tokens[i:])
+
+    def _put(self, first: int, last: int, text: str, chars: list[int], tokens: list[int]) -> None:
+        """Lays pre-tokens out over the leaves from ``first`` to ``last``."""
+        if len(chars) > 4 * LEAF * (last - first):  # a long insertion needs more leaves
+            self.leaves[first:last] = self._cut(text, chars, tokens, LEAF)
             self._build()
             return
-        touched = range(first, max(last, first + 1))
-        step = -(-len(leaf[0]) // len(touched)) or 1
-        for j, i in enumerate(touched):
-            own = (leaf[0][j * step:(j + 1) * step], leaf[1][j * step:(j + 1) * step])
-            self.leaves[i] = own
-            self.chars[self.width + i], self.tokens[self.width + i] = sum(own[0]), sum(own[1])
-        above = {(self.width + i) // 2 for i in touched}
-        while above - {0}:
-            for i in above:
+        own = self._cut(text, chars, tokens, -(-len(chars) // (last - first)) or 1)
+        self.leaves[first:last] = own + [("", [], [])] * (last - first - len(own))
+        touched = {self.width + i for i in range(first, last)}
+        for i in touched:
+            leaf = self.leaves[i - self.width]
+            self.chars[i], self.tokens[i] = len(leaf[0]), sum(leaf[2])
+        while touched := {i // 2 for i in touched if i > 1}:
+            for i in touched:
                 self._add_up(i)
-            above = {i // 2 for i in above if i > 1}
+
+
+def _counter(tokenizer_dir: str | None, vocabulary: str) -> Callable[[], Callable[[str], int]]:
+    path = os.path.join(tokenizer_dir or os.environ["TOKENIZER_DIR"], vocabulary)
+    return lambda: token_counter(path)
+
+
+def token_trees(docs: DataFrame, tokenizer_dir: str | None = None, vocabulary: str = "byte_bpe_50k.tiktoken") -> DataFrame:
+    """``doc_id, text, n_tokens, chars, tokens``: counted documents, to be stored for later edits.
+
+    ``chars`` and ``tokens`` hold the length and token count of each pre-token.  A null text is empty.
+    """
+    counter = _counter(tokenizer_dir, vocabulary)
+
+    def build(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        count = counter()
+        for batch in batches:
+            trees = [TokenTree(text or "", count) for text in batch["text"]]
+            yield _stored(batch["doc_id"], trees).drop(columns="n_reencoded")
+
+    return docs.select("doc_id", "text").mapInPandas(build, TREE_SCHEMA)
+
+
+def edit_token_trees(trees: DataFrame, edits: DataFrame, tokenizer_dir: str | None = None,
+                     vocabulary: str = "byte_bpe_50k.tiktoken") -> DataFrame:
+    """Stored ``trees`` after ``edits`` (``doc_id, start, end, new``), with ``n_reencoded`` pre-tokens.
+
+    Places are characters of the stored text.  A null ``new`` deletes; places beyond the text mean its
+    end.  Where edits overlap, the one that starts first ends where the next one starts.  Of edits with
+    one start the longest replaces its span, and the others insert before it.  Documents without edits
+    stay as they are; edits without a document, or without a start and end, are ignored.
+    """
+    counter = _counter(tokenizer_dir, vocabulary)
+    valid = edits.where("start >= 0 and end >= start")
+    own = valid.groupBy("doc_id").agg(F.sort_array(F.collect_list(F.struct("start", "end", "new")), asc=False).alias("edits"))
+
+    def apply(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        count = counter()
+        for batch in batches:
+            done = []
+            for text, chars, tokens, edits in zip(*(batch[c] for c in ("text", "chars", "tokens", "edits"))):
+                tree, limit = TokenTree(text, count, list(chars), list(tokens)), len(text)
+                for e in edits if edits is not None else ():
+                    start = min(e["start"], limit)
+                    tree.edit(start, max(start, min(e["end"], limit)), e["new"] or "")
+                    limit = start
+                done.append(tree)
+            yield _stored(batch["doc_id"], done)
+
+    return trees.select("doc_id", "text", "chars", "tokens").join(own, "doc_id", "left").mapInPandas(
+        apply, TREE_SCHEMA + ", n_reencoded long")
+
+
+TREE_SCHEMA = "doc_id long, text string, n_tokens long, chars array<int>, tokens array<int>"
+
+
+def _stored(ids: pd.Series, trees: list[TokenTree]) -> pd.DataFrame:
+    rows = [(tree.text, tree.total, *tree.pretokens(), tree.encoded) for tree in trees]
+    out = pd.DataFrame(rows, columns=["text", "n_tokens", "chars", "tokens", "n_reencoded"])
+    out.insert(0, "doc_id", ids.array)
+    return out
 
 
 def count_tokens_after_masking(docs: DataFrame, tokenizer_dir: str | None = None, pattern: str = PERSONAL,
@@ -167,10 +244,10 @@ def count_tokens_after_masking(docs: DataFrame, tokenizer_dir: str | None = None
     n_pretokens`` and ``n_reencoded``, the pre-tokens that the edits had encoded again.  A null
     or empty text has no tokens.  Repeated rows each get a row; other columns are ignored.
     """
-    folder = tokenizer_dir or os.environ["TOKENIZER_DIR"]
+    counter = _counter(tokenizer_dir, vocabulary)
 
     def recount(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        count, personal = token_counter(os.path.join(folder, vocabulary)), regex.compile(pattern)
+        count, personal = counter(), regex.compile(pattern)
         for batch in batches:
             rows = []
             for text in batch["text"]:

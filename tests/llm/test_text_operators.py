@@ -8,6 +8,7 @@ import random
 from collections import Counter, defaultdict
 
 import pytest
+import regex
 import xxhash
 from hypothesis import given, settings, strategies as st
 
@@ -146,6 +147,51 @@ def test_edited_trees_count_like_new_ones(count, text, edits):
         assert tree.text == text and tree.total == token_counts.TokenTree(text, count).total
 
 
+def test_edits_of_long_runs_and_many_places_count_like_new_trees(count):
+    text = "ab " * 3000 + "x" * 4000 + " " * 900 + "it's 12 " * 500
+    tree = token_counts.TokenTree(text, count)
+    r = random.Random(2)
+    for start in sorted(r.sample(range(len(text)), 150), reverse=True):
+        end, new = start + r.choice([0, 1, 5, 700]), r.choice(["", "'", " ", "re", "zz " * 400])
+        text = text[:start] + new + text[end:]
+        tree.edit(start, min(end, len(tree.text)), new)
+    fresh = token_counts.TokenTree(text, count)
+    assert tree.text == text and tree.pretokens() == fresh.pretokens() and tree.total == fresh.total
+
+
+def test_an_edit_encodes_only_what_is_near(count):
+    tree = token_counts.TokenTree("one two three " * 50_000, count)
+    before = tree.encoded
+    for start in range(0, 600_000, 6_000):
+        tree.edit(start, start + 5, "four")
+    assert tree.encoded - before < 100 * 12
+
+
+def test_masked_counts_equal_counting_the_masked_texts(spark, count):
+    # Made-up addresses and numbers.
+    texts = {1: "write to a.b@example.com, or call +1 (555) 010-9999 now", 2: "no data", 3: None, 4: "",
+             5: "x@example.org " * 300 + "12345678901"}
+    docs = make_docs(spark, texts)
+    tokens = lambda text: token_counts.TokenTree(text, count).total
+    masked = {i: regex.sub(token_counts.PERSONAL, "[removed]", t or "") for i, t in texts.items()}
+    got = {r["doc_id"]: r for r in token_counts.count_tokens_after_masking(docs).collect()}
+    assert {i: (r["n_tokens"], r["n_tokens_after"]) for i, r in got.items()} == {
+        i: (tokens(t or ""), tokens(masked[i])) for i, t in texts.items()}
+    assert got[1]["n_edits"] == 2 and got[5]["n_edits"] == 301
+
+
+def test_stored_trees_take_later_edits(spark, count):
+    trees = token_counts.token_trees(make_docs(spark, {1: "one two three", 2: None, 3: "stays"})).checkpoint()
+    edits = spark.createDataFrame([(1, 4, 7, "2"), (1, 0, 5, None), (1, 99, 99, " four"), (2, 0, 9, "new"), (7, 0, 1, "x")],
+                                  "doc_id long, start int, end int, new string")
+    got = token_counts.edit_token_trees(trees, edits).collect()
+    assert {r["doc_id"]: r["text"] for r in got} == {1: "2 three four", 2: "new", 3: "stays"}
+    for r in got:
+        fresh = token_counts.TokenTree(r["text"], count)
+        assert (r["n_tokens"], r["chars"], r["tokens"]) == (fresh.total, *fresh.pretokens())
+        assert r["n_reencoded"] == 0 or r["doc_id"] != 3
+
+
 def test_benchmark_items_are_found_when_retold(spark):
     items = {i: prose(1000 + i, 30, "klmnopqrstu") for i in range(12)}
     retold = items[3].split()
