@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 
 from fairday.functions.timestamps import parse_double_text
 from fairday.operators.observations import preview_rows
-from fairday.plans.ingest import extract_and_land, read_quarantine
+from fairday.plans.ingest import extract_and_land, read_quarantine, score_landed_raw_files
 from fairday.plans.warehouse import HistoryStore, merge_report
 from fairday.schemas import RAW_COLUMNS, RAW_SCHEMA, SCORED_COLUMNS, SCORED_SCHEMA
 from fairday.sources.landed import csv_fields, csv_records
@@ -105,3 +105,17 @@ def test_preview_is_in_key_order(spark):
     rows = [_reading("Rome", june, 1.0, june), _reading("Oslo", july, 2.0, july), _reading("Oslo", june, 3.0, june)]
     top = preview_rows(spark.createDataFrame(rows, RAW_SCHEMA), 2).orderBy("position").collect()
     assert [(r["position"], r["temp_C"]) for r in top] == [(1, 3.0), (2, 2.0)]
+
+
+def test_scoring_a_date_again_drops_cities_without_a_file(spark, scratch_dir):
+    header = "city,timestamp,temp_C,rain_1d,wind_speed,humidity\n"
+    at = dt.datetime(2025, 6, 1)
+    files = [(f"landing/raw/2025-06-0{day}/{city}.csv", f"{header}{city},2025-06-0{day}T06:00:00,20,0,1,50\n", at)
+             for day, city in ((1, "oslo"), (1, "rome"), (2, "rome"))]
+    for i, landed in enumerate((files, files[:1])):  # the second time, one city's file is gone
+        root = f"{scratch_dir}/tables{i}"
+        spark.createDataFrame(landed, "path string, content string, modified_at timestamp_ntz").write.parquet(
+            f"{root}/landed_files.parquet")
+        score_landed_raw_files(spark, root, out=f"{scratch_dir}/scored")
+    held = spark.read.parquet(f"{scratch_dir}/scored")
+    assert sorted((r["city"], str(r["run_date"])) for r in held.collect()) == [("oslo", "2025-06-01"), ("rome", "2025-06-02")]
