@@ -12,7 +12,7 @@ from __future__ import annotations
 
 import datetime as dt
 
-from pyspark.sql import DataFrame, functions as F
+from pyspark.sql import Column, DataFrame, functions as F
 
 from ..functions.scoring import ARCHIVE, LEGACY, comfort_tenths, with_scores
 from ..functions.values import city_from_timezone, null_if_nan, weather_label
@@ -42,15 +42,19 @@ def _measures() -> dict:
 
 def harmonize_archive(archive: DataFrame, places: DataFrame, run_ts: dt.datetime = DEFAULT_EXPORT_TS) -> DataFrame:
     cities = places.select("location_id", F.col("name").alias("city"))
-    rows = archive.join(cities, "location_id", "left")
+    return score_archive(archive.join(cities, "location_id", "left"), F.lit(run_ts)).select(*SCORED_COLUMNS)
+
+
+def score_archive(rows: DataFrame, extracted_at: Column, *carry: str) -> DataFrame:
+    """Archive rows with their ``city`` in the scored layout, after the ``carry`` columns."""
     label = weather_label("weather_code")
     out = rows.select(
-        "city", F.col("time").cast("timestamp_ntz").alias("timestamp"), "sunrise", "sunset",
+        *carry, "city", F.col("time").cast("timestamp_ntz").alias("timestamp"), "sunrise", "sunset",
         *[c.alias(n) for n, c in _measures().items()],
         *[F.lit(0.0).alias(n) for n in PLACEHOLDER_MEASURES],
         label.alias("weather_main"), F.lower(label).alias("weather_description"),
-        F.lit(None).cast("string").alias("summary"), F.lit(run_ts).cast("timestamp_ntz").alias("extracted_at"))
-    return with_scores(out, ARCHIVE).select(*SCORED_COLUMNS)
+        F.lit(None).cast("string").alias("summary"), extracted_at.cast("timestamp_ntz").alias("extracted_at"))
+    return with_scores(out, ARCHIVE)
 
 
 def harmonize_legacy_archive(archive: DataFrame, places: DataFrame) -> DataFrame:

@@ -225,6 +225,12 @@ def skipped_raw_files(files: DataFrame) -> DataFrame:
     return s.where((F.col("data_lines") == 0) | ~F.col("has_city")).select("path", "data_lines", "has_city")
 
 
+def scored_raw_rows(files: DataFrame) -> DataFrame:
+    """Complete rows of landed raw files, scored, with the run date of their folder."""
+    rows = L.csv_rows(files, RAW_FIELDS, carry=("run_date",)).where(F.col("_has_city"))
+    return with_scores(rows.where(has_scoring_inputs()), ts="timestamp").select(*SCORED_COLUMNS, "run_date")
+
+
 def score_landed_raw_files(spark, root, first: str | None = None, last: str | None = None,
                            out: str | None = None):
     """Score landed raw files of a date range, catching up dates that were never scored."""
@@ -232,8 +238,7 @@ def score_landed_raw_files(spark, root, first: str | None = None, last: str | No
     files = raw_files_of(read_table(spark, root, "landed_files"),
                          dt.date.fromisoformat(first) if first else None,
                          dt.date.fromisoformat(last) if last else None)
-    rows = L.csv_rows(files, RAW_FIELDS, carry=("run_date",)).where(F.col("_has_city"))
-    scored = with_scores(rows.where(has_scoring_inputs()), ts="timestamp").select(*SCORED_COLUMNS, "run_date")
+    scored = scored_raw_rows(files)
     write_day_partitions(scored, target, key=None)  # files may be gone since the last run
     return scored.select(*SCORED_COLUMNS)
 

@@ -12,13 +12,14 @@ import datetime as dt
 from pyspark.sql import DataFrame, SparkSession, functions as F
 
 from ..functions.scoring import with_scores
-from ..operators import agreement, archive as AR, merge as M, monthly, star as S
+from ..operators import agreement, archive as AR, archive_import, merge as M, monthly, star as S
 from ..operators.base import has_scoring_inputs
-from ..schemas import MEASURES, SCORED_COLUMNS, SCORED_SCHEMA
+from ..schemas import MEASURES, SCORED_COLUMNS, SCORED_FIELDS, SCORED_SCHEMA
 from ..session import fresh_dir
-from ..sources.sinks import VersionedTables, write_day_partitions
+from ..sources.landed import read_csv_files, select_files
+from ..sources.sinks import VersionedTables, write_csv, write_day_partitions
 from ..sources.tables import read_table
-from .ingest import SCORE_DAILY_READINGS_SQL, extract_and_land
+from .ingest import SCORE_DAILY_READINGS_SQL, extract_and_land, raw_files_of, scored_raw_rows
 
 
 class StarIntegrityError(RuntimeError):
@@ -50,6 +51,35 @@ def harmonize_archive(spark, root, run_ts: dt.datetime = AR.DEFAULT_EXPORT_TS, o
     return spark.read.parquet(target).select(*SCORED_COLUMNS)
 
 
+def imported_archive(spark: SparkSession, root: str, max_km: float = 25.0) -> DataFrame:
+    files = select_files(read_table(spark, root, "landed_files"), "archive", ("",))
+    return archive_import.import_archive_exports(
+        files, read_table(spark, root, "places"), read_table(spark, root, "gazetteer"), max_km)
+
+
+def import_archive_exports(spark, root, max_km: float = 25.0, out: str | None = None):
+    """Landed archive exports as scored history, locations named by the nearest place within ``max_km``."""
+    target = out or fresh_dir(spark, "imported-history")
+    rows = imported_archive(spark, root, max_km)
+    rows.write.mode("errorifexists").partitionBy("year").parquet(target)
+    return spark.read.schema(rows.schema).parquet(target).select(*rows.columns)
+
+
+def rebuild_ready_table(spark, root, out: str | None = None):
+    """The merged table made anew from the landed files alone, handed on as CSV and read back from it.
+
+    Archive exports are the history; scored files and raw files that were never scored are the new rows.
+    """
+    target = out or fresh_dir(spark, "ready")
+    landed = read_table(spark, root, "landed_files")
+    scored = M.with_keys(M.landed_scored_rows(landed)).select(*SCORED_COLUMNS)
+    new = scored.unionByName(scored_raw_rows(raw_files_of(landed)).select(*SCORED_COLUMNS))
+    history = imported_archive(spark, root).select(*SCORED_COLUMNS)
+    named = F.col("city") != ""
+    write_csv(M.merge_history(history.where(named), new.where(named), with_seq=False), target)
+    return read_csv_files(spark, target, SCORED_FIELDS, line_breaks=True)
+
+
 def harmonize_legacy_archive(spark, root):
     return AR.harmonize_legacy_archive(read_table(spark, root, "archive_days"), read_table(spark, root, "places"))
 

@@ -12,6 +12,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, functions as F, types as T
 
 from ..functions.timestamps import parse_bool_text, parse_double_text, parse_int_text, parse_iso_timestamp
+from ..functions.values import null_if_nan
 
 LINE_BREAK = r"\r?\n"
 
@@ -109,6 +110,7 @@ def csv_file_summary(files: DataFrame) -> DataFrame:
 
 # Archive export: the data header starts with these fields; unit suffixes are dropped.
 ARCHIVE_HEADER_START = "location_id,time"
+LOCATION_HEADER_START = "location_id,latitude,longitude"
 ARCHIVE_FIELDS: list[tuple[str, T.DataType]] = [
     ("location_id", T.IntegerType()), ("time", T.DateType()), ("weather_code", T.IntegerType()),
     ("temperature_2m_mean", T.DoubleType()), ("temperature_2m_max", T.DoubleType()),
@@ -119,22 +121,25 @@ ARCHIVE_FIELDS: list[tuple[str, T.DataType]] = [
 ]
 
 
-def _archive_lines(files: DataFrame) -> DataFrame:
+def _archive_lines(files: DataFrame, carry: tuple[str, ...] = ()) -> DataFrame:
     lines = F.split(F.col("content"), LINE_BREAK)
     flags = F.transform(lines, lambda l: F.startswith(l, F.lit(ARCHIVE_HEADER_START)))
-    return files.select("path", lines.alias("_lines"),
+    return files.select("path", *carry, lines.alias("_lines"),
                         F.array_position(flags, F.lit(True)).cast("int").alias("_h"))
 
 
-def archive_rows(files: DataFrame) -> DataFrame:
-    """Daily rows of archive export files, whatever the length of the location preamble."""
-    f = _archive_lines(files).where(F.col("_h") > 0)
+def archive_rows(files: DataFrame, carry: tuple[str, ...] = ()) -> DataFrame:
+    """Daily rows of archive export files, whatever the length of the location preamble.
+
+    The ``carry`` columns of the file row come after the path.
+    """
+    f = _archive_lines(files, carry).where(F.col("_h") > 0)
     header = F.element_at("_lines", F.col("_h"))
     names = F.transform(F.split(header, ","), lambda x: F.trim(F.regexp_replace(x, r"\s*\([^)]*\)\s*$", "")))
-    f = f.select("path", "_lines", "_h", names.alias("_names"))
+    f = f.select("path", *carry, "_lines", "_h", names.alias("_names"))
     f = f.withColumns({f"_i_{n}": F.array_position("_names", n).cast("int") for n, _ in ARCHIVE_FIELDS})
     f = f.withColumn("_width", F.size("_names"))
-    body = f.select("path", "_width", *[f"_i_{n}" for n, _ in ARCHIVE_FIELDS],
+    body = f.select("path", *carry, "_width", *[f"_i_{n}" for n, _ in ARCHIVE_FIELDS],
                     F.explode(F.expr("slice(_lines, _h + 1, size(_lines))")).alias("_line"))
     body = body.withColumn("_v", F.split("_line", ",")).where(F.size("_v") == F.col("_width"))
 
@@ -149,7 +154,29 @@ def archive_rows(files: DataFrame) -> DataFrame:
             return parse_iso_timestamp(raw)
         return raw.try_cast("double")
 
-    return body.select("path", *[pick(n, t).alias(n) for n, t in ARCHIVE_FIELDS])
+    return body.select("path", *carry, *[pick(n, t).alias(n) for n, t in ARCHIVE_FIELDS])
+
+
+def archive_locations(files: DataFrame) -> DataFrame:
+    """``path, location_id, lat, lon`` from the location block of archive export files.
+
+    The block runs from its own header to a blank line or the data header.  Of several lines for
+    one id the first counts; coordinates that are not numbers are null.
+    """
+    lines = F.split(F.col("content"), LINE_BREAK)
+    f = files.select("path", lines.alias("_lines"))
+    f = f.withColumn("_from", F.array_position(
+        F.transform("_lines", lambda l: F.startswith(l, F.lit(LOCATION_HEADER_START))), True).cast("int"))
+    f = f.where(F.col("_from") > 0).select("path", F.expr("slice(_lines, _from + 1, size(_lines))").alias("_lines"))
+    ends = F.transform("_lines", lambda l: (F.trim(l) == "") | F.startswith(l, F.lit(ARCHIVE_HEADER_START)))
+    f = f.withColumn("_end", F.array_position(ends, True).cast("int"))
+    block = F.expr("if(_end > 0, slice(_lines, 1, _end - 1), _lines)")
+    rows = f.select("path", F.posexplode(block).alias("_at", "_line")).withColumn("_v", F.split("_line", ","))
+    lat, lon = (null_if_nan(F.trim(F.get("_v", F.lit(i))).try_cast("double")) for i in (1, 2))
+    rows = rows.select("path", F.trim(F.get("_v", F.lit(0))).try_cast("int").alias("location_id"),
+                       F.struct("_at", lat.alias("lat"), lon.alias("lon")).alias("_point"))
+    first = rows.where(F.col("location_id").isNotNull()).groupBy("path", "location_id").agg(F.min("_point").alias("_p"))
+    return first.select("path", "location_id", "_p.lat", "_p.lon")
 
 
 def archive_line_audit(files: DataFrame) -> DataFrame:
@@ -196,14 +223,16 @@ def files_from_folder(spark, root: str, pattern: str = "*") -> DataFrame:
                      F.col("_metadata.file_modification_time").cast("timestamp_ntz").alias("modified_at"))
 
 
-def read_csv_files(spark, paths: list[str] | str, fields: list[tuple[str, T.DataType]]) -> DataFrame:
+def read_csv_files(spark, paths: list[str] | str, fields: list[tuple[str, T.DataType]],
+                   line_breaks: bool = False) -> DataFrame:
     """Large CSV files sharing one known header, read with Spark's splittable CSV reader.
 
     Use this instead of the whole-file readers when single files are too large to hold as
     one row.  Columns are matched by header name and typed like the landed-file readers;
-    a wanted column missing from the header is NULL.
+    a wanted column missing from the header is NULL.  With ``line_breaks``, quoted text may hold
+    line breaks, and each file is then read by one task.
     """
-    raw = spark.read.option("header", True).option("multiLine", False).csv(paths)
+    raw = spark.read.options(header=True, multiLine=line_breaks, escape='"').csv(paths)
     present = set(raw.columns)
     return raw.select(*[(_typed(F.nullif(F.col(f"`{n}`"), F.lit("")), t) if n in present
                          else F.lit(None).cast(t)).alias(n) for n, t in fields])

@@ -72,6 +72,18 @@ def write_snapshot(df: DataFrame, path: str, skip_empty: bool = False, partition
     return True
 
 
+def write_csv(df: DataFrame, path: str, rows_per_file: int = 1_000_000) -> None:
+    """Write ``df`` as new CSV files with a header line, in which every value survives but empty text.
+
+    Quoted text may hold line breaks, so a file can't be split by its readers; ``rows_per_file``
+    bounds what one of them has to read.
+    """
+    df.write.mode("errorifexists").options(
+        header=True, quoteAll=True, escape='"', emptyValue="", ignoreLeadingWhiteSpace=False,
+        ignoreTrailingWhiteSpace=False, timestampNTZFormat="yyyy-MM-dd HH:mm:ss.SSSSSS",
+        maxRecordsPerFile=rows_per_file).csv(path)
+
+
 MARKER_SCHEMA = T.StructType([
     T.StructField("version", T.LongType()),
     T.StructField("label", T.StringType()),
