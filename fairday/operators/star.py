@@ -23,7 +23,7 @@ DIM_DATE_SCHEMA = "date_id bigint, date_value date, year int, month string, day_
 DIM_WEATHER_SCHEMA = "weather_id bigint, weather_main string, weather_description string"
 FACT_KEYS = ["fact_id", "city_id", "date_id", "weather_id"]
 FACT_SCHEMA = ", ".join([f"{k} bigint" for k in FACT_KEYS]
-                        + [f"{c} {FIELD_TYPES[c].simpleString()}" for c in FACT_MEASURES] + ["_year int"])
+                        + [f"{c} {FIELD_TYPES[c].simpleString()}" for c in FACT_MEASURES] + ["_timestamp timestamp_ntz", "_year int"])
 TABLE_SCHEMAS = {"dim_city": DIM_CITY_SCHEMA, "dim_date": DIM_DATE_SCHEMA, "dim_weather": DIM_WEATHER_SCHEMA,
                  "weather_facts": FACT_SCHEMA}
 
@@ -33,7 +33,7 @@ class Star:
     dim_city: DataFrame
     dim_date: DataFrame
     dim_weather: DataFrame
-    facts: DataFrame  # fact_id, city_id, date_id, weather_id, the measures and _year (partition of the date)
+    facts: DataFrame  # fact_id, city_id, date_id, weather_id, the measures, _timestamp and _year (partition of the date)
 
     @staticmethod
     def empty(spark) -> "Star":
@@ -85,26 +85,59 @@ def grow_dimensions(rows: DataFrame, star: Star) -> tuple[DataFrame, DataFrame,
     return dim_city, dim_date, dim_weather
 
 
-def new_fact_rows(rows: DataFrame, dim_city: DataFrame, dim_date: DataFrame, dim_weather: DataFrame,
-                  facts: DataFrame) -> DataFrame:
-    """Facts for rows whose (city, date) has none yet, numbered by date, city and timestamp.
+def with_fact_keys(rows: DataFrame, dim_city: DataFrame, dim_date: DataFrame, dim_weather: DataFrame) -> DataFrame:
+    """Rows with the ids of their city, date and condition.
 
     The weather id is joined with plain equality, so a row with a NULL label gets none.
     """
     r = _dated(rows).withColumn("_year", F.year("date_value").cast("int"))
     cities = dim_city.select(F.col("city_name").alias("city"), "city_id")
     days = dim_date.select("date_value", "date_id")
-    conds = dim_weather
-    keyed = (r.join(cities, "city").join(days, "date_value")
-             .join(conds, ["weather_main", "weather_description"], "left"))
+    return (r.join(cities, "city").join(days, "date_value")
+            .join(dim_weather, ["weather_main", "weather_description"], "left"))
+
+
+def number_facts(keyed: DataFrame, last_id: int) -> DataFrame:
+    """Facts of rows with their ids, numbered above ``last_id`` by date, city and timestamp."""
+    hashed = keyed.withColumn("_h", row_hash(keyed, ["city", "timestamp", *FACT_MEASURES, "weather_main",
+                                                     "weather_description"]))
+    numbered = _new_ids(hashed, ["date_value", "city", "timestamp", "_h"], "fact_id", last_id)
+    return numbered.select(*FACT_KEYS, *FACT_MEASURES, F.col("timestamp").alias("_timestamp"), "_year")
+
+
+def new_fact_rows(rows: DataFrame, dim_city: DataFrame, dim_date: DataFrame, dim_weather: DataFrame,
+                  facts: DataFrame) -> DataFrame:
+    """Facts for rows whose (city, date) has none yet, numbered by date, city and timestamp."""
+    keyed = with_fact_keys(rows, dim_city, dim_date, dim_weather)
+    r = _dated(rows).withColumn("_year", F.year("date_value").cast("int"))
     # Only fact segments of the years being loaded can hold these city-days (partition pruning).
     years = [row[0] for row in r.select("_year").distinct().collect()]
     loaded = facts.where(F.col("_year").isin(years)).select("city_id", "date_id").distinct()
     fresh = keyed.join(loaded, ["city_id", "date_id"], "left_anti")
-    fresh = fresh.withColumn("_h", row_hash(fresh, ["city", "timestamp", *FACT_MEASURES, "weather_main",
-                                                    "weather_description"]))
-    fresh = _new_ids(fresh, ["date_value", "city", "timestamp", "_h"], "fact_id", _max_id(facts, "fact_id"))
-    return fresh.select(*FACT_KEYS, *FACT_MEASURES, "_year")
+    return number_facts(fresh, _max_id(facts, "fact_id"))
+
+
+def first_run_rows(rows: DataFrame) -> DataFrame:
+    """Of each city and date, the rows extracted on the day that first brought any.
+
+    Loading them at once gives the facts that loading every extraction day in turn would give,
+    since a city-day that has facts takes no more.
+    """
+    r = _dated(rows).withColumn("_run", F.to_date("extracted_at"))
+    first = r.groupBy("city", "date_value").agg(F.min("_run").alias("_run"))
+    return r.join(first, ["city", "date_value", "_run"], "left_semi").select(*rows.columns)
+
+
+def corrections(star: Star, merged: DataFrame) -> DataFrame:
+    """Rows of ``merged`` that the facts lack or hold in an earlier version, with the ``fact_id`` they replace.
+
+    ``merged`` has one row per city and timestamp.
+    """
+    held = star.facts.join(star.dim_city, "city_id").select(
+        F.col("city_name").alias("city"), F.col("_timestamp").alias("timestamp"), "fact_id",
+        F.col("extracted_at").alias("_held"))
+    late = F.col("fact_id").isNull() | (F.coalesce(F.col("_held") < F.col("extracted_at"), F.col("extracted_at").isNotNull()))
+    return _dated(merged).join(held, ["city", "timestamp"], "left").where(late).drop("_held")
 
 
 def ids_by_date(rows: DataFrame, star: Star) -> DataFrame:

@@ -361,6 +361,67 @@ class StarStore:
         return loaded
 
 
+    def correct(self, merged: DataFrame, label: str = "correction") -> DataFrame:
+        """Bring the facts up to ``merged`` (one row per city and timestamp) and report what changed.
+
+        Returns ``city, date_value, facts, added, replaced`` per changed city-day.  Ids of cities,
+        dates and conditions stay, as do all facts that ``merged`` does not change.  Years without a
+        change keep their files.  The corrected star is published whole, or not at all if its audit
+        fails; without a change no version is published.
+        """
+        star, marker = self.current()
+        version = (marker["version"] + 1) if marker else 1
+        fix_path = self.versions.new_folder(version, "corrections")
+        S.corrections(star, merged).write.parquet(fix_path)
+        fixes = self.spark.read.parquet(fix_path)
+        years = [r[0] for r in fixes.select(F.year("date_value")).distinct().collect()]
+        days = fixes.groupBy("city", "date_value").agg(
+            F.count_if(F.col("fact_id").isNull()).alias("added"), F.count("fact_id").alias("replaced"))
+        if years:
+            paths: dict[str, list[str]] = {}
+            for name, df in zip(("dim_city", "dim_date", "dim_weather"), S.grow_dimensions(fixes, star)):
+                paths[name] = [self.versions.new_folder(version, name)]
+                df.write.parquet(paths[name][0])
+            dims = [self.spark.read.schema(S.TABLE_SCHEMAS[n]).parquet(p[0]) for n, p in paths.items()]
+            facts = S.number_facts(S.with_fact_keys(fixes.drop("fact_id"), *dims), S._max_id(star.facts, "fact_id"))
+            kept = star.facts.where(F.col("_year").isin(years)).join(fixes.select("fact_id"), "fact_id", "left_anti")
+            segment = f"{self.facts_root}/_segment=v{version:08d}"
+            kept.unionByName(facts).write.mode("overwrite").partitionBy("_year").parquet(segment)
+            corrected = S.Star(*dims, self.read_facts([segment]))
+            blocking = S.blocking_violations(S.integrity_violations(corrected)).limit(20).collect()
+            if blocking:
+                raise StarIntegrityError(f"star version {version} not published: {[tuple(r) for r in blocking]}")
+            old = self.year_folders(marker["tables"]["weather_facts"]) if marker else {}
+            paths["weather_facts"] = [p for p, year in old.items() if year not in years] + [segment]
+            self.versions.publish(version, paths, label)
+            star = S.Star(*dims, self.read_facts(paths["weather_facts"]))
+        counts = (star.facts.where(F.col("_year").isin(years)).groupBy("city_id", "date_id").agg(F.count(F.lit(1)).alias("facts"))
+                  .join(star.dim_city.withColumnRenamed("city_name", "city"), "city_id")
+                  .join(star.dim_date.select("date_id", "date_value"), "date_id"))
+        return days.join(counts, ["city", "date_value"]).select("city", "date_value", "facts", "added", "replaced")
+
+    def year_folders(self, segments: list[str]) -> dict[str, int]:
+        """The year folders of fact ``segments``, which may be such folders themselves."""
+        files = self.read_facts(segments).select("_year", F.regexp_extract(
+            "_metadata.file_path", r"/(_segment=[^/]+/_year=[^/]+)/[^/]+$", 1).alias("folder"))
+        return {f"{self.facts_root}/{r['folder']}": r["_year"] for r in files.distinct().collect()}
+
+
+def correct_loaded_star(spark, root, out: str | None = None):
+    """City-days whose facts change when corrections and reruns reach a star loaded by daily runs.
+
+    Daily runs give a city-day the facts of its first extraction day and never change them.
+    """
+    store = StarStore(spark, out or fresh_dir(spark, "star"))
+    rows = scored_daily(spark, root).persist()
+    try:
+        nothing = rows.limit(0)
+        store.load(M.merge_history(nothing, S.first_run_rows(rows), with_seq=False), "daily runs")
+        return store.correct(M.merge_history(nothing, rows, with_seq=False))
+    finally:
+        rows.unpersist()
+
+
 def merged_rows(spark: SparkSession, root: str) -> DataFrame:
     return M.merge_history(archive_history(spark, root), scored_daily(spark, root), with_seq=False)
 
