@@ -1,10 +1,10 @@
 """Main text of web pages, by two passes over their text blocks.
 
-The page is cut into blocks at block-level tags.  The first pass judges each block by itself:
-parts of the page that never hold the article (menus, footers, forms, comments) and blocks
-made of links are boilerplate; long blocks with the stop words of running text are content.
-Short blocks, such as headings, say too little.  The second pass gives them the label of the
-nearest decided blocks around them.
+The page is cut into blocks at block-level tags.  Parts that never hold the article (menus, footers,
+forms, comments) are left out.  The first pass judges each other block by itself: blocks made of
+links are boilerplate; long blocks with the stop words of running text are content.  Short blocks,
+such as headings, and long ones without stop words, such as tables, say too little.  The second pass
+gives them the label of the nearest decided block.
 """
 
 from __future__ import annotations
@@ -152,36 +152,41 @@ def blocks(page: str) -> list[tuple[str, int, bool, bool]]:
 
 def classify(found: list[tuple[str, int, bool, bool]], long_words: int = 12, least_stop: float = 0.1,
              most_linked: float = 0.35) -> list[int]:
-    """GOOD or BAD for each block."""
+    """GOOD or BAD for each block.
+
+    Page furniture, and what lies outside the article where the page marks one, is BAD and says
+    nothing of the blocks next to it.  All other blocks are judged by their text alone.
+    """
     has_article = any(article and not furniture for _, _, furniture, article in found)
+    out = [BAD] * len(found)
+    inner = [i for i, (_, _, furniture, article) in enumerate(found) if not furniture and (article or not has_article)]
     first: list[int | None] = []
-    for text, linked, furniture, article in found:
+    for text, linked, _, _ in (found[i] for i in inner):
         words = _WORD.findall(text.lower())
-        stop = sum(w in STOP_WORDS for w in words) / max(len(words), 1)
-        if furniture or has_article and not article or linked > most_linked * len(text.replace(" ", "")):
+        if linked > most_linked * len(text.replace(" ", "")):
             first.append(BAD)
-        elif len(words) >= long_words:
-            first.append(GOOD if article or stop >= least_stop else BAD)
+        elif len(words) >= long_words and sum(w in STOP_WORDS for w in words) >= least_stop * len(words):
+            first.append(GOOD)
         else:
             first.append(UNSURE)
-    before, after, last = [], [], None
-    for label in first:
-        before.append(last)
-        last = label if label is not UNSURE else last
-    last = None
-    for label in reversed(first):
-        after.append(last)
-        last = label if label is not UNSURE else last
-    after.reverse()
-    out = []
-    for i, (label, block) in enumerate(zip(first, found)):
-        if label is UNSURE:  # inside an article, only its own blocks are neighbours that count
-            near = {x for x in (before[i], after[i]) if x is not None}
-            label = GOOD if block[3] or near == {GOOD} or not near or (len(near) == 2 and after[i] == GOOD) else BAD
-        out.append(label)
+    for i, label in zip(inner, inherit(first)):
+        out[i] = label
     return out
 
 
+def inherit(labels: list[int | None]) -> list[int]:
+    """Gives undecided blocks the label of the nearest decided one; GOOD if two are equally near, or none is."""
+    near: list[tuple[float, int]] = [(float("inf"), -GOOD)] * len(labels)
+    for order in (range(len(labels)), reversed(range(len(labels)))):
+        last = None
+        for i in order:
+            if labels[i] is not UNSURE:
+                last = i
+            if last is not None:
+                near[i] = min(near[i], (abs(i - last), -labels[last]))
+    return [-label for _, label in near]
+
+
 def main_text(page: str | None) -> str:
     """The content blocks in page order, with an empty line between them."""
     if not page:

@@ -5,6 +5,7 @@ from __future__ import annotations
 import hashlib
 import os
 import random
+import re
 from collections import Counter, defaultdict
 
 import pytest
@@ -296,6 +297,26 @@ def test_text_is_kept_where_tags_are_left_out_or_classes_tell_of_layout(page):
     assert main_text.main_text(page.format(text)) == text
 
 
+def test_text_alone_finds_the_article(spark):
+    pages = spark.read.parquet(f"{os.environ['TEST_DATA_DIR']}/sf0.01/pages.parquet").collect()
+    assert any("<article>" in page["html"] for page in pages)
+    for page in pages:
+        bare = re.sub(r"</?(?:article|main)\b[^>]*>", "", page["html"])
+        assert main_text.main_text(bare) == main_text.main_text(page["html"]) != ""
+
+
+def test_undecided_blocks_follow_the_nearest_decided_one():
+    prose = "It was the best of times, it was the worst of times, as they say."
+    table = "17 | 18 | 19 north south east west red green blue black white grey pink brown"
+    link = "<div><a href=/x>Somewhere else on this site</a></div>"
+    page = f"{link}<div>You are here</div><div>-</div><div>Heading</div><div>{table}</div><div>{prose}</div><div>End</div>{link}<div>Top</div>"
+    assert main_text.main_text(page) == "\n\n".join(["Heading", table, prose, "End"])
+    assert main_text.main_text(f"<div>{table}</div><div>End</div>") == f"{table}\n\nEnd"
+    good, bad, unsure = main_text.GOOD, main_text.BAD, main_text.UNSURE
+    assert main_text.inherit([unsure, bad, unsure, good, unsure, unsure, unsure, bad]) == [bad, bad, good, good, good, good, bad, bad]
+    assert main_text.inherit([unsure]) == [good] and main_text.inherit([]) == []
+
+
 def test_lists_inside_page_furniture_stay_furniture():
     inner = "<ul><li>It was the best of times, it was the worst of times, as they say.</ul>"
     assert main_text.main_text(f"<ul><li class=menu>Menu{inner}<p>It is the end of the menu that we have on the page.</ul>") == ""
