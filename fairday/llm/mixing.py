@@ -12,6 +12,8 @@ sums, so a source that holds a third of all text is not gathered in one task.
 
 from __future__ import annotations
 
+from typing import NamedTuple
+
 from pyspark.sql import Column, DataFrame, Window, functions as F
 
 from ..session import shared_root
@@ -69,13 +71,22 @@ def source_targets(sizes: DataFrame, weights: tuple[float, ...], share: float, m
     return sources.select("source", "place", "n", "source_size", target.alias("target"))
 
 
+class Mix(NamedTuple):
+    documents: DataFrame
+    schedule: DataFrame
+    pieces: DataFrame
+
+
 def mix(docs: DataFrame, weights: tuple[float, ...] = (3, 1, 2), share: float = 1.5, most: float = 2.0,
-        slot_words: int = 128, seed: int = 7) -> tuple[DataFrame, DataFrame]:
-    """The mix as documents and as a schedule.
+        slot_words: int = 128, seed: int = 7) -> Mix:
+    """The mix as documents, as a schedule and as the pieces of documents that make up its blocks.
 
     The first table has a row for each document: ``doc_id, size`` (its words), ``source_size,
     target`` (its source's) and ``taken``, the words that the mix takes from it, repeats counted.
     The second is the schedule: ``slot, place`` (the source's), ``block`` and ``n_words``.
+    The third has the blocks' pieces: ``doc_id, source, size, start`` (words of the source before the
+    document), ``place, block, at`` (words of the block before the piece), ``offset`` (words of the
+    document before it) and ``words``.
 
     A source's taken words are within about one slot of its target.  ``slot_words`` is the
     slot's greatest length.  A null text has no words.  Rows without a source form one.  Rows
@@ -93,14 +104,16 @@ def mix(docs: DataFrame, weights: tuple[float, ...] = (3, 1, 2), share: float =
     # Documents: shuffled by hash within their source, laid end to end.
     named = sources.withColumnRenamed("source", "_source")
     doc = sizes.join(named, F.col("source").eqNullSafe(F.col("_source"))).select(
-        "doc_id", "place", "size", "source_size", "target", "n", F.xxhash64(F.lit(seed), "doc_id").alias("_h"))
+        "doc_id", "source", "place", "size", "source_size", "target", "n", F.xxhash64(F.lit(seed), "doc_id").alias("_h"))
     doc = doc.withColumn("_chunk", F.pmod("_h", F.ceil(F.col("n") / CHUNK).cast("long")))
     laid = total_before(doc.where("size > 0"), "place", "_chunk", ["_h", "doc_id", "size"], F.col("size"), "start")
     edge = lambda b: F.ceil(b * F.lit(length))
-    pieces = laid.select("doc_id", "place", "size", "start", F.explode(F.sequence(
+    pieces = laid.select("doc_id", "source", "place", "size", "start", F.explode(F.sequence(
         F.floor(F.col("start") / length), F.floor((F.col("start") + F.col("size")) / length))).alias("block"))
-    pieces = pieces.withColumn("words", F.least(F.col("start") + F.col("size"), edge(F.col("block") + 1))
-                               - F.greatest(F.col("start"), edge(F.col("block")))).where("words > 0")
+    begin = F.greatest(F.col("start"), edge(F.col("block")))
+    pieces = pieces.withColumns({
+        "at": begin - edge(F.col("block")), "offset": begin - F.col("start"),
+        "words": F.least(F.col("start") + F.col("size"), edge(F.col("block") + 1)) - begin}).where("words > 0")
 
     # Slots: each point is looked up among the sources of its cell.
     before = Window.orderBy("place").rowsBetween(Window.unboundedPreceding, -1)
@@ -129,19 +142,37 @@ def mix(docs: DataFrame, weights: tuple[float, ...] = (3, 1, 2), share: float =
     mixed = doc.join(taken, same, "left").select(
         "doc_id", "size", "source_size", "target", F.coalesce("taken", F.lit(0)).cast("long").alias("taken"))
     lengths = pieces.groupBy("place", "block").agg(F.sum("words").alias("n_words"))
-    return mixed, schedule.join(lengths, ["place", "block"]).select("slot", "place", "block", "n_words")
+    return Mix(mixed, schedule.join(lengths, ["place", "block"]).select("slot", "place", "block", "n_words"), pieces)
 
 
 def mix_documents(docs: DataFrame, **options) -> DataFrame:
     """``doc_id, size, source_size, target, taken`` of every document; see ``mix``."""
-    return mix(docs, **options)[0]
+    return mix(docs, **options).documents
 
 
-def take_mix(docs: DataFrame, **options) -> DataFrame:
-    """The documents that the mix takes words from, with ``taken``, ``size`` and ``target`` added.
+def take_mix(docs: DataFrame, slot_words: int = 512, **options) -> DataFrame:
+    """The texts of the mix: a row for each piece of a document in each slot that takes it.
 
-    A column with one of these names is replaced.  Rows without an id are left out, as their share
-    cannot be told apart.
+    Pieces have all columns of ``docs``, their own part of ``text`` (white space before its words
+    included), ``slot``, ``at`` (words of the slot before it) and ``n_words``.  Sorting by slot and
+    ``at`` gives the mix.  A column of ``docs`` with one of these names is replaced.  Rows without an
+    id are left out, as their pieces cannot be told apart.  Rows equal in id, source and size each
+    give the pieces of one of them.
     """
-    shares = mix(docs, **options)[0].select("doc_id", "size", "target", "taken").where("taken > 0").distinct()
-    return docs.drop("size", "target", "taken").join(shares, "doc_id")
+    made = mix(docs, slot_words=slot_words, **options)
+    parts = made.schedule.drop("n_words").join(made.pieces, ["place", "block"]).groupBy(
+        "doc_id", "source", "size", "start").agg(
+        F.collect_list(F.struct("slot", "at", "offset", F.col("words").alias("n_words"))).alias("_parts"))
+    parts = parts.groupBy("doc_id", F.col("source").alias("_source"), F.col("size").alias("_size")).agg(
+        F.min_by("_parts", "start").alias("_parts"))
+    added = ("slot", "at", "n_words")
+    named = docs.drop(*added).join(parts, "doc_id").where(F.col("source").eqNullSafe(F.col("_source")))
+    # Exploding a list of one keeps Spark from splitting the text again for every piece.
+    words = F.regexp_extract_all("text", F.lit(rf"([\x20\x09-\x0D]*{WORD})"))
+    split = named.withColumn("_words", F.explode(F.array(words))).where(F.size("_words") == F.col("_size"))
+    cut = F.transform("_parts", lambda p: F.struct(
+        *[p[c].alias(c) for c in added],
+        F.array_join(F.slice("_words", p["offset"].cast("int") + 1, p["n_words"].cast("int")), "").alias("_text")))
+    others = [c for c in docs.columns if c not in added]
+    pieces = split.select(*[c for c in others if c != "text"], F.inline(cut)).withColumnRenamed("_text", "text")
+    return pieces.select(*others, *added)
