@@ -31,7 +31,7 @@ def drop_benchmark_leaks(spark: SparkSession, docs: DataFrame, sf_dir: str) -> D
 
 
 def mix_sources(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    return mixing.take_mix(docs)
+    return mixing.take_mix(docs).withColumn("n_chars", F.char_length("text").cast("long"))
 
 
 STAGES = [
@@ -44,7 +44,7 @@ STAGES = [
 
 
 def run(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """Applies all stages to ``documents`` and returns the mix."""
+    """Applies all stages to ``documents`` and returns the mix: the texts of its slots, piece by piece."""
     docs = read_table(spark, sf_dir, "documents")
     for name, stage in STAGES:
         place = fresh_dir(spark, f"corpus-{name.replace(' ', '-')}")
