@@ -371,6 +371,8 @@ class StarStore:
         """
         star, marker = self.current()
         version = (marker["version"] + 1) if marker else 1
+        if not star.facts.where(F.col("_timestamp").isNull()).isEmpty():
+            raise ValueError("facts loaded without their timestamp can't be corrected; load the star anew")
         fix_path = self.versions.new_folder(version, "corrections")
         S.corrections(star, merged).write.parquet(fix_path)
         fixes = self.spark.read.parquet(fix_path)
