@@ -67,7 +67,11 @@ def _scored(days: DataFrame) -> DataFrame:
 
 
 def _unpacked(fetches: DataFrame) -> DataFrame:
-    days = fetches.select(*[c for c in fetches.columns if c != "days"], F.inline("days"))
+    """One row for each date, or one without a date, which scoring leaves out.
+
+    Before a plain ``inline`` Spark filters on the size of ``days``, and works payloads out anew for that.
+    """
+    days = fetches.select(*[c for c in fetches.columns if c != "days"], F.inline_outer("days"))
     return days.withColumn("lead_days", F.date_diff("day", F.to_date("run_ts")))
 
 

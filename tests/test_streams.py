@@ -6,6 +6,7 @@ import datetime as dt
 import json
 import random
 
+from fairday.operators.outlook import scored_forecast_days
 from fairday.plans.analytics import monthly_comfort_stats
 from fairday.sources.sinks import read_if_written
 from fairday.sources.tables import read_table
@@ -61,6 +62,28 @@ def test_outlook_changes_do_not_depend_on_batches(spark, scratch_dir):
         assert sorted(got) == sorted(want), name
 
 
+def test_outlook_changes_cross_the_turn_of_a_year_and_take_payloads_apart_once(spark, scratch_dir, capsys):
+    payloads = []
+    for i, temp in enumerate([10.0, 25.0, 10.0], 1):  # made-up fetches, each a batch
+        run = dt.datetime(2025, 12, 28 + i, 6)
+        slots = [{"dt_txt": f"{day} 09:00:00", "main": {"temp": temp, "humidity": 50}, "wind": {"speed": 2}}
+                 for day in ("2025-12-31", "2026-01-01")]
+        payloads.append((i, "Oslo", run, json.dumps({"list": slots}), None, run))
+        spark.createDataFrame(payloads[-1:], PAYLOADS).coalesce(1).write.mode("append").parquet(f"{scratch_dir}/landing")
+        outlook.run_changes(read_landed(spark, f"{scratch_dir}/landing", spark.createDataFrame([], PAYLOADS).schema),
+                            f"{scratch_dir}/changes", f"{scratch_dir}/checkpoint")
+    got = {(r.forecast_date, r.fetch_id, r.old_score, r.new_score) for r in outlook.changes(spark, f"{scratch_dir}/changes").collect()}
+    days = dt.date(2025, 12, 31), dt.date(2026, 1, 1)
+    assert got == {(day, *change) for day in days for change in ((2, 0.6, 1.0), (3, 1.0, 0.6))}
+
+    spark.createDataFrame(payloads, PAYLOADS).write.parquet(f"{scratch_dir}/stored")
+    scored = scored_forecast_days(spark.read.parquet(f"{scratch_dir}/stored"))
+    capsys.readouterr()
+    scored.explain()
+    plan = capsys.readouterr().out
+    assert plan.count("dt_txt") == 1  # slots are taken apart once, not again for a filter
+
+
 def test_a_late_repeat_counts_once_and_batches_read_no_earlier_output(spark, scratch_dir):
     daily = read_table(spark, data_dir("sf0.001"), "daily_readings")
     landing, out, before = f"{scratch_dir}/landing", f"{scratch_dir}/out", spark.conf.get(STATE_STORE, None)
