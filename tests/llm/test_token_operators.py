@@ -8,6 +8,7 @@ import random
 from collections import Counter, defaultdict
 
 import numpy as np
+import pyarrow.parquet as pq
 import pytest
 import sentencepiece
 from pyspark.sql import functions as F
@@ -135,6 +136,20 @@ def test_alignment_matches_a_plain_version(spark, library, texts):
                               [len(a) for a, _ in g], [len(b) for _, b in g])
 
 
+def test_few_blocks_are_read_at_once(spark, texts, monkeypatch, tmp_path):
+    columns = ["doc_id", "n_a", "n_b", "n_groups", "n_links", "n_best", "count_sum"]
+    docs = make_docs(spark, texts).coalesce(1)
+    want = Counter(map(tuple, alignment.link_support(docs).select(columns).collect()))
+    monkeypatch.setattr(alignment, "BLOCK_TOKENS", 100)
+    monkeypatch.setattr(alignment, "fresh_dir", lambda *_: str(tmp_path / "blocks"))
+    assert Counter(map(tuple, alignment.link_support(docs).select(columns).collect())) == want
+    stored = [pq.ParquetFile(f).metadata for f in (tmp_path / "blocks").glob("*.parquet")]
+    sizes = [m.row_group(i).num_rows for m in stored for i in range(m.num_row_groups)]
+    assert sum(sizes) > 8 == max(sizes)
+    monkeypatch.undo()
+    assert {tuple(r) for r in alignment.link_support(docs.where("text is null")).select(columns[1:]).collect()} == {(0,) * 6}
+
+
 def test_wide_groups_give_the_same_links(monkeypatch):
     r = np.random.default_rng(1)
     a_sizes, b_sizes = r.integers(1, 12, 50), r.integers(1, 12, 50)
