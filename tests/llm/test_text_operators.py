@@ -244,6 +244,25 @@ def test_long_items_are_found(spark):
     assert [(r["doc_id"], r["item_id"], r["common_share"]) for r in found] == [(5, 1, 1.0)]
 
 
+def test_each_text_is_read_once_for_a_whole_benchmark(spark):
+    items = {i: prose(1000 + i, 30, "klmnopqrstu") for i in range(12)}
+    texts = {i: prose(i, 200, "klmnopqrstu") for i in range(60)} | {60: None, 61: ""}
+    texts[7] += " " + items[2] + " " + prose(7, 50)
+    texts[9] += " " + items[3] + " " + prose(9, 50)
+    read = spark.sparkContext.accumulator(0)
+
+    def counted(batches):
+        for batch in batches:
+            read.add(len(batch))
+            yield batch
+
+    docs = make_docs(spark, texts).mapInPandas(counted, SCHEMA)
+    benchmark = spark.createDataFrame([*items.items()], "item_id long, text string")
+    found = decontaminate.find_leaks(docs, benchmark, most_common_share=0.05, block_items=5).collect()
+    assert {(r["doc_id"], r["item_id"]) for r in found} == {(7, 2), (9, 3)}
+    assert read.value == len(texts)
+
+
 def test_insults_and_junk_are_graded_down(spark):
     good = {i: prose(i, 80) for i in range(300)}
     toxic = {300 + i: prose(i, 40) + " vile brute " + prose(i + 9, 40) for i in range(60)}  # made-up insults
